@@ -70,3 +70,35 @@ def pending_days(
         .select(F.col("cal_date").alias("trade_date"))
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+SSE_CALENDAR_CTE = """sse AS (
+  SELECT DISTINCT exchange, try_strptime(cal_date, '%Y%m%d')::DATE AS cal_date, is_open
+  FROM trade_calendar WHERE exchange = 'SSE'
+)"""
+
+OPEN_DAYS_SQL = f"""WITH {SSE_CALENDAR_CTE}
+SELECT DISTINCT cal_date AS trade_date FROM sse WHERE is_open > 0 AND cal_date > DATE '2005-01-01'"""
+
+CALENDAR_BOUNDS_SQL = f"""WITH {SSE_CALENDAR_CTE}
+SELECT min(cal_date) FILTER (WHERE is_open > 0 AND cal_date > DATE '2005-01-01') AS first_open,
+       max(cal_date) FILTER (WHERE is_open > 0) AS last_open
+FROM sse"""
+
+INGEST_CALENDAR_SQL = f"""WITH {SSE_CALENDAR_CTE}
+SELECT exchange, cal_date, is_open FROM sse
+WHERE cal_date BETWEEN DATE '1990-12-19' AND DATE '2025-12-31'"""
+
+BENCHMARK_MARK_SQL = """
+SELECT coalesce(max(try_strptime(trade_date, '%Y%m%d')::DATE), DATE '2005-01-01') AS mark
+FROM index_daily
+WHERE ts_code = '000001.SH' AND regexp_full_match(trade_date, '[0-9]{8}')
+  AND close IS NOT NULL AND NOT isnan(close) AND close > 0
+  AND pre_close IS NOT NULL AND NOT isnan(pre_close) AND pre_close > 0
+"""
+
+PENDING_DAYS_SQL = f"""WITH {SSE_CALENDAR_CTE}, mark AS ({BENCHMARK_MARK_SQL})
+SELECT DISTINCT cal_date AS trade_date FROM sse, mark
+WHERE is_open > 0 AND cal_date > mark.mark AND cal_date <= DATE '2026-01-08'"""

@@ -141,3 +141,82 @@ def bar_conflicts(landed: DataFrame) -> DataFrame:
         )
         .where(F.col("n_versions") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed extracts, used to test the
+# operators above. Fragments are composed into whole queries.
+
+LANDED_DATE_SQL = "CASE WHEN regexp_full_match(trade_date, '[0-9]{8}') THEN try_strptime(trade_date, '%Y%m%d')::DATE END"
+
+REJECTION_SQL = f"""CASE
+    WHEN {LANDED_DATE_SQL} IS NULL THEN 'bad_date'
+    WHEN close IS NULL OR isnan(close) OR close <= 0 THEN 'bad_close'
+    WHEN pre_close IS NULL OR isnan(pre_close) OR pre_close <= 0 THEN 'bad_pre_close'
+  END"""
+
+_NAN_AS_NULL = ",\n    ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in BAR_VALUES)
+
+
+def clean_bars_ctes(table: str, prefix: str = "") -> str:
+    """CTEs ``<prefix>valid`` and ``<prefix>clean`` over a landed bar table."""
+    return f"""{prefix}valid AS (
+  SELECT ts_code, {LANDED_DATE_SQL} AS trade_date,
+    {_NAN_AS_NULL},
+    ingest_seq, landed_at
+  FROM {table}
+  WHERE ({REJECTION_SQL}) IS NULL
+),
+{prefix}clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ts_code, trade_date ORDER BY ingest_seq) AS rn
+    FROM {prefix}valid
+  ) WHERE rn = 1
+)"""
+
+
+CLEAN_BARS_CTES = clean_bars_ctes("daily_bars")
+
+QUARANTINE_BARS_SQL = f"""
+SELECT ts_code, trade_date, ingest_seq, reason FROM (
+  SELECT ts_code, trade_date, ingest_seq, {REJECTION_SQL} AS reason,
+         row_number() OVER (PARTITION BY ingest_seq) AS rn
+  FROM daily_bars
+) WHERE reason IS NOT NULL AND rn = 1
+"""
+
+DEDUPE_BARS_SQL = f"""
+WITH {CLEAN_BARS_CTES}
+SELECT ts_code, trade_date, {", ".join(BAR_VALUES)}, ingest_seq FROM clean
+"""
+
+SCAN_BARS_SQL = f"""
+WITH {CLEAN_BARS_CTES}
+SELECT ts_code, trade_date, {", ".join(BAR_VALUES)} FROM clean
+"""
+
+LATE_BAR_REPORT_SQL = f"""
+WITH {CLEAN_BARS_CTES},
+rows AS (SELECT DISTINCT ts_code, trade_date, ingest_seq, landed_at FROM valid)
+SELECT r.ts_code, r.trade_date, r.ingest_seq, r.landed_at,
+       date_diff('day', r.trade_date, r.landed_at::DATE)::INTEGER AS days_late
+FROM rows r
+WHERE EXISTS (
+  SELECT 1 FROM valid o
+  WHERE o.ts_code = r.ts_code AND o.trade_date > r.trade_date AND o.ingest_seq < r.ingest_seq
+)
+"""
+
+BAR_CONFLICTS_SQL = f"""
+WITH {CLEAN_BARS_CTES},
+versions AS (
+  SELECT ts_code, trade_date, {", ".join(BAR_VALUES)},
+         min(ingest_seq) AS min_seq, max(ingest_seq) AS max_seq
+  FROM valid
+  GROUP BY ALL
+)
+SELECT ts_code, trade_date, count(*) AS n_versions,
+       arg_min(close, min_seq) AS kept_close, arg_max(close, max_seq) AS latest_close
+FROM versions
+GROUP BY ts_code, trade_date
+HAVING count(*) >= 2
+"""

@@ -48,3 +48,17 @@ def flow_coverage(days: DataFrame, flows: DataFrame) -> DataFrame:
     return days.join(present, "trade_date", "left").select(
         "trade_date", F.coalesce(F.col("_present"), F.lit(False)).alias("has_flow")
     )
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+BACKFILL_FLOWS_CTE = """flows AS (
+  SELECT trade_date, ggt_ss, ggt_sz, hgt, sgt, north_money, south_money FROM (
+    SELECT try_strptime(trade_date, '%Y%m%d')::DATE AS trade_date, ggt_ss, ggt_sz, hgt, sgt,
+           north_money, south_money,
+           row_number() OVER (PARTITION BY trade_date ORDER BY ingest_seq) AS rn
+    FROM hsgt_flows
+  ) WHERE rn = 1 AND trade_date BETWEEN DATE '2014-01-01' AND DATE '2025-12-31'
+)"""
+
+BACKFILL_FLOWS_SQL = f"WITH {BACKFILL_FLOWS_CTE}\nSELECT * FROM flows"

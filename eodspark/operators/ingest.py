@@ -67,3 +67,67 @@ __all__ = [
     "tracked_index_rows",
     "valid_bars",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+
+def _index_ctes() -> str:
+    from eodspark.operators.calendar import SSE_CALENDAR_CTE
+    from eodspark.operators.cleaning import clean_bars_ctes
+
+    codes = ", ".join(f"'{c}'" for c in TRACKED_INDICES)
+    return f"""tracked AS (SELECT * FROM index_daily WHERE ts_code IN ({codes})),
+{clean_bars_ctes("tracked", "i_")},
+{SSE_CALENDAR_CTE},
+index_bars AS (
+  SELECT {", ".join(BAR_COLUMNS)} FROM i_clean
+  WHERE trade_date BETWEEN (SELECT min(cal_date) FROM sse WHERE is_open = 1 AND cal_date > DATE '2005-01-01')
+                       AND DATE '2025-12-31'
+)"""
+
+
+INDEX_BARS_CTES = _index_ctes()
+
+BACKFILL_INDEX_BARS_SQL = f"WITH {INDEX_BARS_CTES}\nSELECT * FROM index_bars"
+
+INDEX_CLOSE_SERIES_SQL = f"WITH {INDEX_BARS_CTES}\nSELECT trade_date, close FROM index_bars WHERE ts_code = '000300.SH'"
+
+
+def _append_index_sql() -> str:
+    from eodspark.operators.cleaning import clean_bars_ctes
+
+    codes = ", ".join(f"'{c}'" for c in TRACKED_INDICES)
+    return f"""WITH tracked AS (SELECT * FROM index_daily WHERE ts_code IN ({codes})),
+before AS (SELECT * FROM tracked WHERE landed_at < TIMESTAMP '2008-01-01 00:00:00'),
+since AS (SELECT * FROM tracked WHERE landed_at >= TIMESTAMP '2008-01-01 00:00:00'),
+{clean_bars_ctes("before", "b_")},
+{clean_bars_ctes("since", "n_")}
+SELECT {", ".join(BAR_COLUMNS)}, ingest_seq FROM b_clean
+UNION ALL
+SELECT {", ".join(BAR_COLUMNS)}, ingest_seq FROM n_clean n
+WHERE n.ts_code IN (SELECT ts_code FROM b_clean)
+  AND NOT EXISTS (SELECT 1 FROM b_clean b WHERE b.ts_code = n.ts_code AND b.trade_date = n.trade_date)"""
+
+
+APPEND_INDEX_BARS_SQL = _append_index_sql()
+
+
+def _new_listings_sql() -> str:
+    from eodspark.operators.cleaning import CLEAN_BARS_CTES
+    from eodspark.operators.universe import LISTED_INSTRUMENTS_SQL
+
+    return f"""WITH {CLEAN_BARS_CTES},
+listed AS ({LISTED_INSTRUMENTS_SQL}),
+new_codes AS (
+  SELECT DISTINCT ts_code FROM valid WHERE landed_at >= TIMESTAMP '2025-07-01 00:00:00'
+  EXCEPT
+  SELECT DISTINCT ts_code FROM valid WHERE landed_at < TIMESTAMP '2025-07-01 00:00:00'
+)
+SELECT {", ".join("c." + x for x in BAR_COLUMNS)} FROM clean c
+JOIN new_codes USING (ts_code)
+LEFT JOIN listed l USING (ts_code)
+WHERE c.trade_date >= coalesce(l.list_date, DATE '2005-01-01')"""
+
+
+BACKFILL_NEW_LISTINGS_SQL = _new_listings_sql()

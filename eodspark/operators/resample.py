@@ -57,3 +57,36 @@ def nday_bars(bars: DataFrame, n: int = 10) -> DataFrame:
     first = F.min("trade_date").over(Window.partitionBy("ts_code"))
     bucket = F.floor(F.datediff(F.col("trade_date"), first) / F.lit(n)).cast("long")
     return rollup(bars, bucket)
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+
+def _rollup_sql(bucket: str) -> str:
+    from eodspark.operators.universe import CLEAN_LISTED_CTES
+
+    return f"""WITH {CLEAN_LISTED_CTES},
+bucketed AS (
+  SELECT *, {bucket} AS bucket FROM (
+    SELECT *, min(trade_date) OVER (PARTITION BY ts_code) AS first_day FROM clean_listed
+  )
+),
+rolled AS (
+  SELECT ts_code,
+    arg_min(open, trade_date) FILTER (WHERE open IS NOT NULL) AS open,
+    max(high) AS high, min(low) AS low,
+    arg_max(close, trade_date) AS close,
+    arg_min(pre_close, trade_date) FILTER (WHERE pre_close IS NOT NULL) AS pre_close,
+    sum(change) AS change, sum(vol) AS vol, sum(amount) AS amount,
+    max(trade_date) AS trade_date
+  FROM bucketed GROUP BY ts_code, bucket
+)
+SELECT ts_code, trade_date, open, high, low, close, pre_close, change,
+  round_even((close - pre_close) / nullif(pre_close, 0) * 10000.0::DOUBLE, 0) / 10000.0::DOUBLE * 100.0::DOUBLE AS pct_chg,
+  vol, amount
+FROM rolled"""
+
+
+WEEKLY_BARS_SQL = _rollup_sql("date_trunc('week', trade_date)")
+MONTHLY_BARS_SQL = _rollup_sql("date_trunc('month', trade_date)")
+NDAY_BARS_SQL = _rollup_sql("floor(date_diff('day', first_day, trade_date) / 10)")

@@ -179,3 +179,128 @@ __all__ = [
     "sentiment_trailing_means",
     "trailing_mean",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+
+def _r_sql(expr: str, places: int) -> str:
+    scale = f"{10**places}.0::DOUBLE"
+    return f"(round_even(({expr}) * {scale}, 0) / {scale})"
+
+
+def _div(a: str, b: str) -> str:
+    return f"(({a})::DOUBLE / nullif(({b})::DOUBLE, 0))"
+
+
+def sentiment_ctes(compat: bool = False) -> str:
+    """CTEs ``breadth``, ``basic`` and ``scored`` over the landed extracts."""
+    from eodspark.operators.calendar import SSE_CALENDAR_CTE
+    from eodspark.operators.flows import BACKFILL_FLOWS_CTE
+    from eodspark.operators.indicators import indicator_ctes, stock_signal_ctes
+    from eodspark.operators.ingest import INDEX_BARS_CTES
+
+    stock = stock_signal_ctes(compat=compat)
+    index_ctes = indicator_ctes("index_bars", "x_")
+    def fill(c: str) -> str:
+        return f"coalesce({c}, 0.0)" if compat else c
+
+    sse = SSE_CALENDAR_CTE.replace("sse AS", "sse2 AS", 1)
+    index_part = INDEX_BARS_CTES.replace(SSE_CALENDAR_CTE, sse).replace("FROM sse WHERE", "FROM sse2 WHERE")
+    trailing = ",\n    ".join(
+        f"CASE WHEN count({x}) OVER w = 5 THEN sum({x}) OVER w / 5.0::DOUBLE END AS {x}_5"
+        for x in TRAILING_INPUTS
+    )
+    return f"""{stock},
+{index_part},
+{index_ctes},
+{BACKFILL_FLOWS_CTE},
+days AS (
+  SELECT DISTINCT cal_date AS trade_date FROM sse2 WHERE is_open > 0 AND cal_date > DATE '2005-01-01'
+),
+breadth AS (
+  SELECT trade_date, sum(rise)::BIGINT AS rise, sum(fall)::BIGINT AS fall,
+    sum(rise_limit)::BIGINT AS rise_limit, sum(fall_limit)::BIGINT AS fall_limit,
+    count(*) FILTER (WHERE rise_limit_count > 1) AS rise_limit_count,
+    count(*) FILTER (WHERE ema24_up > 0) AS ema24_up,
+    count(*) FILTER (WHERE ma120_up > 0) AS ma120_up
+  FROM s_enriched GROUP BY trade_date
+),
+bench AS (
+  SELECT trade_date, {_r_sql(fill("close"), 2)} AS close, {_r_sql(fill("pct_chg"), 2)} AS pct_chg,
+         {fill("vol")} AS vol, {fill("ema24")} AS ema24, {fill("ma120")} AS ma120, {fill("ma250")} AS ma250
+  FROM x_ind WHERE ts_code = '000001.SH'
+),
+basic AS (
+  SELECT b.trade_date, k.close, k.pct_chg, k.vol, k.ema24, k.ma120, k.ma250,
+         b.rise, b.fall, b.rise_limit, b.fall_limit, b.rise_limit_count, b.ema24_up, b.ma120_up,
+         CASE WHEN f.trade_date IS NULL THEN 0.0 ELSE f.north_money END AS north_money
+  FROM breadth b JOIN bench k USING (trade_date) LEFT JOIN flows f USING (trade_date)
+  WHERE b.trade_date IN (SELECT trade_date FROM days)
+),
+means AS (
+  SELECT *,
+    {trailing}
+  FROM basic WINDOW w AS (ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+),
+factors AS (
+  SELECT trade_date,
+    {_r_sql("pct_chg / 1.5::DOUBLE", 2)} * 5.0 AS pct_chg_v,
+    {_r_sql(_div("vol", "vol_5"), 2)} * 3.0 AS vol_v,
+    CASE WHEN close > ema24 THEN 5.0 WHEN close <= ema24 THEN -5.0 END AS ema24_on_v,
+    CASE WHEN close > ma120 THEN 4.0 WHEN close <= ma120 THEN -4.0 END AS ma120_on_v,
+    CASE WHEN close > ma250 THEN 3.0 WHEN close <= ma250 THEN -3.0 END AS ma250_on_v,
+    {_r_sql(_div("rise - fall", "rise + fall"), 2)} * 3.0 AS rise_fall_v,
+    {_r_sql(_div("rise_limit - fall_limit", "rise_limit + fall_limit"), 2)} * 3.0 AS rise_limit_fall_limit_v,
+    {_r_sql(_div("rise_limit_count", "rise_limit_count_5"), 2)} * 3.0 AS rise_limit_count_v,
+    {_r_sql(_div("ema24_up", "ema24_up_5"), 2)} * 4.0 AS ema24_up_v,
+    {_r_sql(_div("ma120_up", "ma120_up_5"), 2)} * 3.0 AS ma120_up_v,
+    {_r_sql(_div("abs(north_money)", "abs(north_money_5)"), 2)} AS north_money_v1,
+    north_money, north_money_5
+  FROM means
+),
+northbound AS (
+  SELECT * EXCLUDE (north_money, north_money_5, signed),
+    CASE WHEN north_money_5 = 0 THEN 4.0 * sign(north_money)
+         WHEN signed > 4.0 THEN 4.0 WHEN signed < -4.0 THEN -4.0 ELSE signed END AS north_money_v
+  FROM (
+    SELECT *, CASE WHEN north_money > 0 THEN 3.0 * north_money_v1 ELSE -(3.0 * north_money_v1) END AS signed
+    FROM factors
+  )
+),
+summed AS (
+  SELECT *, {_r_sql(
+        "(coalesce(pct_chg_v, 0) + coalesce(vol_v, 0) + coalesce(ema24_on_v, 0) + coalesce(ma120_on_v, 0)"
+        " + coalesce(ma250_on_v, 0) + coalesce(rise_fall_v, 0) + coalesce(rise_limit_fall_limit_v, 0)"
+        " + coalesce(rise_limit_count_v, 0) + coalesce(ema24_up_v, 0) + coalesce(ma120_up_v, 0)"
+        " + coalesce(north_money_v, 0)) / 11.0::DOUBLE", 1)} AS v
+  FROM northbound
+),
+scored AS (
+  SELECT *, {_r_sql("CASE WHEN count(v) OVER w = 5 THEN sum(v) OVER w / 5.0::DOUBLE END", 1)} AS v_5
+  FROM summed WINDOW w AS (ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+)"""
+
+
+SENTIMENT_CTES = sentiment_ctes()
+_SCORE_COLUMNS = ", ".join(FACTOR_COLUMNS + ["v", "v_5"])
+
+MARKET_BREADTH_SQL = f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT * FROM breadth"
+SENTIMENT_BASIC_SQL = f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT * FROM basic"
+SENTIMENT_TRAILING_MEANS_SQL = (
+    f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT trade_date, "
+    + ", ".join(f"{x}_5" for x in TRAILING_INPUTS)
+    + " FROM means"
+)
+SENTIMENT_INDEX_SQL = f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT trade_date, {_SCORE_COLUMNS} FROM scored"
+SENTIMENT_INDEX_COMPAT_SQL = (
+    f"WITH RECURSIVE {sentiment_ctes(compat=True)}\nSELECT trade_date, {_SCORE_COLUMNS} FROM scored"
+)
+HOT_DAYS_SQL = f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT trade_date, v FROM scored WHERE v > 4"
+OVERLAY_SERIES_SQL = (
+    f"WITH RECURSIVE {SENTIMENT_CTES}\n"
+    "SELECT b.trade_date, b.close, s.v_5, b.north_money FROM basic b JOIN scored s USING (trade_date)"
+)
+EXPORT_SENTIMENT_REPORT_SQL = (
+    f"WITH RECURSIVE {SENTIMENT_CTES}\nSELECT strftime(trade_date, '%Y%m%d') AS trade_date, v, v_5 FROM scored"
+)

@@ -66,3 +66,44 @@ def bars_from_listing(bars: DataFrame, instruments: DataFrame, end_date: dt.date
 def cross_section(bars: DataFrame, date: dt.date) -> DataFrame:
     """All rows of one trading date."""
     return bars.where(F.col("trade_date") == F.lit(date))
+
+
+# Reference SQL (DuckDB dialect) for the operators above.
+
+LISTED_INSTRUMENTS_SQL = """
+SELECT ts_code, symbol, name, area, industry,
+       CASE WHEN regexp_full_match(list_date, '[0-9]{8}') THEN try_strptime(list_date, '%Y%m%d')::DATE END AS list_date
+FROM stock_list WHERE list_status = 'L'
+"""
+
+
+def clean_listed_ctes() -> str:
+    """CTEs ``valid``, ``clean``, ``listed`` and ``clean_listed``."""
+    from eodspark.operators.cleaning import CLEAN_BARS_CTES
+
+    return f"""{CLEAN_BARS_CTES},
+listed AS ({LISTED_INSTRUMENTS_SQL}),
+clean_listed AS (
+  SELECT {", ".join(BAR_COLUMNS)} FROM clean WHERE ts_code IN (SELECT ts_code FROM listed)
+)"""
+
+
+CLEAN_LISTED_CTES = clean_listed_ctes()
+
+LISTED_UNIVERSE_SQL = f"WITH {CLEAN_LISTED_CTES}\nSELECT * FROM clean_listed"
+
+CROSS_SECTION_SQL = f"WITH {CLEAN_LISTED_CTES}\nSELECT * FROM clean_listed WHERE trade_date = DATE '2025-12-31'"
+
+LOOKUP_LIST_DATE_SQL = f"""
+WITH listed AS ({LISTED_INSTRUMENTS_SQL})
+SELECT c.ts_code, coalesce(l.list_date, DATE '2005-01-01') AS list_date
+FROM (SELECT DISTINCT ts_code FROM daily_bars) c LEFT JOIN listed l USING (ts_code)
+"""
+
+BACKFILL_STOCK_BARS_SQL = f"""
+WITH {CLEAN_LISTED_CTES}
+SELECT c.* FROM clean_listed c JOIN listed l USING (ts_code)
+WHERE c.trade_date BETWEEN l.list_date AND DATE '2025-12-31'
+"""
+
+INGEST_INSTRUMENTS_SQL = LISTED_INSTRUMENTS_SQL
