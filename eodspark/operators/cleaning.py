@@ -67,15 +67,15 @@ def valid_bars(landed: DataFrame) -> DataFrame:
 def first_landed(rows: DataFrame, key=("ts_code", "trade_date"), order: str = "ingest_seq") -> DataFrame:
     """Per key, the row with the least ``order`` value.
 
-    ``min_by`` over a struct is an ordinary aggregate, so Spark combines
-    partial results map-side and only one candidate per key and map task
-    crosses the shuffle. Rows equal in ``order`` are copies, so ties cannot
-    change the result.
+    One ``min_by`` per column: rows equal in ``order`` are copies, so every
+    column comes from the same landing. Each aggregate buffer is fixed-width,
+    so Spark plans a code-generated hash aggregate whose partial step runs
+    before the shuffle; only one candidate per key and map task crosses it.
     """
     key = list(key)
-    payload = [c for c in rows.columns if c not in key]
-    best = F.min_by(F.struct(*[F.col(c) for c in payload]), F.col(order)).alias("_best")
-    return rows.groupBy(*key).agg(best).select(*key, *[F.col("_best")[c].alias(c) for c in payload])
+    payload = [c for c in rows.columns if c not in key and c != order]
+    picks = [F.min_by(F.col(c), F.col(order)).alias(c) for c in payload]
+    return rows.groupBy(*key).agg(*picks, F.min(order).alias(order)).select(*key, *payload, order)
 
 
 def dedupe_bars(landed: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def write_by_date(enriched: DataFrame, path: str) -> None:
     """Store per-day cross-sections, replacing exactly the days present in ``enriched``.
 
     Days are grouped into month partitions (``trade_month=yyyy-MM``) and
-    sorted by day inside each file, so one day is read alone through
+    sorted by day inside each file; rows are range-partitioned on
+    ``(trade_date, ts_code)`` first, so each writer task covers a contiguous
+    stretch of days and even one very large day is split across tasks, so one day is read alone through
     partition pruning plus Parquet row-group statistics, and files stay a
     useful size instead of one small file per day. When some days of a month
     are rewritten, the month's other stored days are carried over unchanged;
@@ -84,7 +86,7 @@ def write_by_date(enriched: DataFrame, path: str) -> None:
         staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
         rows.unionByName(carried).write.mode("overwrite").parquet(staging)
         rows = spark.read.schema(rows.schema).parquet(staging)
-    out = rows.repartition(MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN, "trade_date", "ts_code")
+    out = rows.repartitionByRange("trade_date", "ts_code").sortWithinPartitions("trade_date", "ts_code")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
