@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eodspark import schemas
 from eodspark.operators import calendar as cal
-from eodspark.operators import cleaning, flows, indicators, ingest, resample, screens, sentiment, signals, universe
+from eodspark.operators import cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
 from eodspark.operators.appends import absent_rows, append_absent
 from eodspark.plans import jobs
 from eodspark.plans.warehouse import Warehouse
@@ -25,6 +25,7 @@ from eodspark.session import fresh_dir, ship_package
 from eodspark.sources import sinks
 from eodspark.sources.extracts import Extracts
 from eodspark.sources.landed import Landed
+from eodspark.sources.pages import channel_flows
 from eodspark.sources.pages import extract_flow_pages as _extract_pages
 from eodspark.streaming import indicators as stream_ind
 from eodspark.streaming import ingest as stream_ing
@@ -217,6 +218,11 @@ def append_flows(spark, root) -> DataFrame:
     return wh.read("flows")
 
 
+def flow_reconciliation(spark, root) -> DataFrame:
+    """Per day and channel, the stored vendor flow beside the scraped page value and their difference."""
+    return flows.flow_reconciliation(_flows(spark, root), channel_flows(_landed(spark, root).flow_pages()))
+
+
 def flow_coverage(spark, root, end_date: dt.date = DEFAULT_END) -> DataFrame:
     """Whether stored flow data exists, for every open day up to ``end_date``."""
     days = cal.open_days(_calendar(spark, root)).where(F.col("trade_date") <= F.lit(end_date))
@@ -381,6 +387,19 @@ def limit_up_board(spark, root) -> DataFrame:
     return screens.limit_up_board(_enriched(spark, root))
 
 
+def streak_history(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame:
+    """Every limit-up run of every listed stock: start, end, length, and whether it is still running."""
+    flagged = signals.limit_flags(_clean_listed(spark, root), band=band)
+    return signals.streak_history(flagged, "rise_limit")
+
+
+def sector_breadth(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame:
+    """Daily rise, fall and limit counts per industry of the listed stocks."""
+    clean = cleaning.dedupe_bars(_landed(spark, root).daily_bars()).select(*BAR_COLUMNS)
+    flagged = signals.limit_flags(signals.direction_flags(clean), band=band)
+    return sectors.sector_breadth(flagged, _instruments(spark, root))
+
+
 # ---------------------------------------------------------------- sentiment
 
 

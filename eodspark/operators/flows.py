@@ -12,6 +12,8 @@ from eodspark.operators.cleaning import first_landed
 from eodspark.schemas import FLOW_COLUMNS, FLOW_VALUES
 
 FLOWS_START = dt.date(2014, 1, 1)
+# Northbound channels of the flow table that the scraped pages also report.
+PAGE_CHANNELS = ("hgt", "sgt")
 
 
 def backfill_flows(hsgt: DataFrame, end_date: dt.date, start: dt.date = FLOWS_START) -> DataFrame:
@@ -50,6 +52,29 @@ def flow_coverage(days: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
+def flow_reconciliation(stored: DataFrame, page_channels: DataFrame) -> DataFrame:
+    """The vendor's channel flow beside the page value, for every date and channel the pages cover.
+
+    ``stored`` is the flow table, ``page_channels`` holds
+    ``(trade_date, channel, value)`` from the pages. ``vendor`` is NULL when
+    the flow table has no row that day (``vendor_row`` false) or holds NULL;
+    ``difference`` is ``page - vendor`` to the cent. Both inputs hold one row
+    per day and channel, so the join is bounded by the calendar.
+    """
+    vendor = stored.unpivot("trade_date", list(PAGE_CHANNELS), "channel", "vendor").withColumn(
+        "vendor_row", F.lit(True)
+    )
+    joined = page_channels.join(vendor, ["trade_date", "channel"], "left")
+    return joined.select(
+        "trade_date",
+        "channel",
+        F.col("value").alias("page"),
+        "vendor",
+        round_half_even(F.col("value") - F.col("vendor"), 2).alias("difference"),
+        F.coalesce(F.col("vendor_row"), F.lit(False)).alias("vendor_row"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the operators above.
 
 BACKFILL_FLOWS_CTE = """flows AS (
@@ -62,3 +87,21 @@ BACKFILL_FLOWS_CTE = """flows AS (
 )"""
 
 BACKFILL_FLOWS_SQL = f"WITH {BACKFILL_FLOWS_CTE}\nSELECT * FROM flows"
+
+
+def _flow_reconciliation_sql() -> str:
+    from eodspark.sources.pages import EXTRACTED_FLOWS_CTE
+
+    return f"""WITH {BACKFILL_FLOWS_CTE}, {EXTRACTED_FLOWS_CTE},
+vendor AS (
+  SELECT trade_date, 'hgt' AS channel, hgt AS vendor FROM flows
+  UNION ALL
+  SELECT trade_date, 'sgt' AS channel, sgt AS vendor FROM flows
+)
+SELECT p.trade_date, p.channel, p.value AS page, v.vendor,
+       round_even((p.value - v.vendor) * 100.0::DOUBLE, 0) / 100.0::DOUBLE AS difference,
+       v.trade_date IS NOT NULL AS vendor_row
+FROM picked p LEFT JOIN vendor v ON v.trade_date = p.trade_date AND v.channel = p.channel"""
+
+
+FLOW_RECONCILIATION_SQL = _flow_reconciliation_sql()

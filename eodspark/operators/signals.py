@@ -68,6 +68,32 @@ def limit_streaks(df: DataFrame) -> DataFrame:
     ).drop("_bar")
 
 
+def streak_history(flagged: DataFrame, flag: str = "rise_limit") -> DataFrame:
+    """Every maximal run of consecutive bars with ``flag = 1``, per instrument.
+
+    One row per run: ``start_date``, ``end_date``, ``length`` in bars and
+    ``ongoing``, true when the run reaches the instrument's latest bar (it may
+    still grow), false for a completed run. Runs count bars, so a suspension
+    inside a run does not break it. A run is identified by the bar number
+    minus the streak, which is constant along the run; the window and the
+    aggregation both cluster by ``ts_code``, so they share one shuffle.
+    """
+    w = series_window()
+    numbered = flagged.withColumns(
+        {
+            "_bar": F.row_number().over(w),
+            "_bars": F.count(F.lit(1)).over(Window.partitionBy("ts_code")),
+        }
+    )
+    runs = numbered.withColumn("_streak", streak(flag)).where(F.col(flag) == 1)
+    return runs.groupBy("ts_code", (F.col("_bar") - F.col("_streak")).alias("_run")).agg(
+        F.min("trade_date").alias("start_date"),
+        F.max("trade_date").alias("end_date"),
+        F.count(F.lit(1)).alias("length"),
+        (F.max("_bar") == F.max("_bars")).alias("ongoing"),
+    ).drop("_run")
+
+
 def above_trend_flags(df: DataFrame) -> DataFrame:
     """``ema24_up`` / ``ma120_up``: close at or above the rounded average; 0 in warm-up."""
     return df.withColumns(
@@ -76,3 +102,30 @@ def above_trend_flags(df: DataFrame) -> DataFrame:
             "ma120_up": _flag(F.col("close") >= F.col("ma120")),
         }
     )
+
+
+# Reference SQL (DuckDB dialect): limit-up runs as islands of equal
+# ``bar - row_number()`` among the limit-up bars.
+
+
+def _streak_history_sql() -> str:
+    from eodspark.operators.universe import CLEAN_LISTED_CTES
+
+    up = "round_even(pre_close * 1.1::DOUBLE * 100.0::DOUBLE, 0) / 100.0::DOUBLE"
+    return f"""WITH {CLEAN_LISTED_CTES},
+flagged AS (
+  SELECT ts_code, trade_date, CASE WHEN close >= {up} THEN 1 ELSE 0 END AS rise_limit,
+         row_number() OVER (PARTITION BY ts_code ORDER BY trade_date) AS bar,
+         count(*) OVER (PARTITION BY ts_code) AS bars
+  FROM clean_listed
+),
+runs AS (
+  SELECT *, bar - row_number() OVER (PARTITION BY ts_code ORDER BY trade_date) AS run
+  FROM flagged WHERE rise_limit = 1
+)
+SELECT ts_code, min(trade_date) AS start_date, max(trade_date) AS end_date, count(*) AS length,
+       max(bar) = max(bars) AS ongoing
+FROM runs GROUP BY ts_code, run"""
+
+
+STREAK_HISTORY_SQL = _streak_history_sql()

@@ -9,7 +9,7 @@ compare every job with its query.
 
 from __future__ import annotations
 
-from eodspark.operators import calendar, cleaning, flows, indicators, ingest, resample, screens, sentiment, universe
+from eodspark.operators import calendar, cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
 from eodspark.sources import pages
 
 REFERENCE_SQL = {
@@ -65,4 +65,7 @@ REFERENCE_SQL = {
     "hot_days": sentiment.HOT_DAYS_SQL,
     "overlay_series": sentiment.OVERLAY_SERIES_SQL,
     "export_sentiment_report": sentiment.EXPORT_SENTIMENT_REPORT_SQL,
+    "streak_history": signals.STREAK_HISTORY_SQL,
+    "sector_breadth": sectors.SECTOR_BREADTH_SQL,
+    "flow_reconciliation": flows.FLOW_RECONCILIATION_SQL,
 }
