@@ -305,3 +305,14 @@ LIMIT_UP_BOARD_SQL = (
     f"WITH RECURSIVE {STOCK_ENRICHED_CTES}\n"
     "SELECT trade_date, ts_code, close, pct_chg, rise_limit_count FROM s_enriched WHERE rise_limit = 1"
 )
+
+
+def _index_indicators_sql() -> str:
+    from eodspark.operators.ingest import INDEX_BARS_CTES
+
+    return f"""WITH RECURSIVE {INDEX_BARS_CTES},
+{indicator_ctes("index_bars", "x_")}
+SELECT * FROM x_ind"""
+
+
+INDEX_INDICATORS_SQL = _index_indicators_sql()

@@ -39,6 +39,7 @@ REFERENCE_SQL = {
     "northbound_flow": pages.NORTHBOUND_FLOW_SQL,
     "stock_indicators": indicators.STOCK_INDICATORS_SQL,
     "stock_indicators_compat": indicators.STOCK_INDICATORS_COMPAT_SQL,
+    "index_indicators": indicators.INDEX_INDICATORS_SQL,
     "direction_flags": indicators.DIRECTION_FLAGS_SQL,
     "limit_flags": indicators.LIMIT_FLAGS_SQL,
     "limit_up_streak": indicators.LIMIT_UP_STREAK_SQL,
