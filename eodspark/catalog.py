@@ -237,7 +237,7 @@ def append_stock_bars(spark, root, t: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
     sinks.write_table(cleaning.dedupe_bars(ingest.landed_before(landed, t)), path)
     stored = sinks.read_table(spark, path, schemas.BARS_WITH_SEQ)
     batch = cleaning.dedupe_bars(ingest.landed_from(landed, t))
-    fresh = sinks.read_table(spark, _stage(wh, absent_rows(stored, batch, ["ts_code", "trade_date"])), schemas.BARS_WITH_SEQ)
+    fresh = sinks.read_table(spark, _stage(wh, absent_rows(stored, batch, ["ts_code", "trade_date"], prune_on="trade_date")), schemas.BARS_WITH_SEQ)
     sinks.write_table(fresh, path, mode="append")
     return sinks.read_table(spark, path, schemas.BARS_WITH_SEQ)
 
@@ -258,7 +258,7 @@ def append_index_bars(spark, root, t: dt.datetime = dt.datetime(2008, 1, 1)) ->
     batch = cleaning.dedupe_bars(ingest.landed_from(landed, t)).join(
         stored.select("ts_code").distinct(), "ts_code", "left_semi"
     )
-    fresh = sinks.read_table(spark, _stage(wh, absent_rows(stored, batch, ["ts_code", "trade_date"])), schemas.BARS_WITH_SEQ)
+    fresh = sinks.read_table(spark, _stage(wh, absent_rows(stored, batch, ["ts_code", "trade_date"], prune_on="trade_date")), schemas.BARS_WITH_SEQ)
     sinks.write_table(fresh, path, mode="append")
     return sinks.read_table(spark, path, schemas.BARS_WITH_SEQ)
 

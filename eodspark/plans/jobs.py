@@ -120,14 +120,14 @@ def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END)
     stored_bars = wh.read("stock_bars")
     clean = cleaning.dedupe_bars(feed.daily_bars).select(*BAR_COLUMNS)
     batch = universe.bars_from_listing(clean, instruments, end_date)
-    new_stock = absent_rows(stored_bars, batch, ["ts_code", "trade_date"])
+    new_stock = absent_rows(stored_bars, batch, ["ts_code", "trade_date"], prune_on="trade_date")
 
     stored_index = wh.read("index_bars")
     index_batch = cleaning.dedupe_bars(ingest.tracked_index_rows(feed.index_daily)).select(*BAR_COLUMNS)
     index_batch = index_batch.where(F.col("trade_date") <= F.lit(end_date)).join(
         stored_index.select("ts_code").distinct(), "ts_code", "left_semi"
     )
-    new_index = absent_rows(stored_index, index_batch, ["ts_code", "trade_date"])
+    new_index = absent_rows(stored_index, index_batch, ["ts_code", "trade_date"], prune_on="trade_date")
 
     stored_flows = wh.read("flows")
     vendor = flows.backfill_flows(feed.hsgt_flows, end_date)

@@ -30,6 +30,16 @@ TABLES = {
 }
 
 
+# Tables written sorted by date within each file, so date-range reads (appends,
+# replays) skip row groups through their min/max statistics.
+DATE_SORTED = {"stock_bars", "index_bars", "stock_indicators", "index_indicators"}
+
+
+def _layout(table: str, df: DataFrame) -> DataFrame:
+    out = df.select(*TABLES[table].fieldNames())
+    return out.sortWithinPartitions("trade_date") if table in DATE_SORTED else out
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -48,7 +58,7 @@ class Warehouse:
 
     def write(self, table: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a table and return it read back, which also cuts the lineage."""
-        write_table(df.select(*TABLES[table].fieldNames()), self.path(table), mode)
+        write_table(_layout(table, df), self.path(table), mode)
         return self.read(table)
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
@@ -62,10 +72,10 @@ class Warehouse:
     def stage(self, table: str, df: DataFrame) -> DataFrame:
         """Materialise rows destined for ``table`` in a new staging folder."""
         staging = f"{self.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        write_table(df.select(*TABLES[table].fieldNames()), staging)
+        write_table(_layout(table, df), staging)
         return read_table(self.spark, staging, TABLES[table])
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to a table without touching the stored ones."""
-        write_table(df.select(*TABLES[table].fieldNames()), self.path(table), mode="append")
+        write_table(_layout(table, df), self.path(table), mode="append")
 

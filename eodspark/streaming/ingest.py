@@ -19,9 +19,11 @@ from eodspark.operators.cleaning import dedupe_bars, quarantine_bars
 from eodspark.sources.sinks import read_table, table_exists, write_table
 
 
-def _append_absent(spark: SparkSession, rows: DataFrame, path: str, schema, key) -> None:
+def _append_absent(spark: SparkSession, rows: DataFrame, path: str, schema, key, prune_on: str | None = None) -> None:
     if table_exists(spark, path):
-        rows = absent_rows(read_table(spark, path, schema), rows, key)
+        rows = absent_rows(read_table(spark, path, schema), rows, key, prune_on=prune_on)
+    if prune_on is not None:
+        rows = rows.sortWithinPartitions(prune_on)
     write_table(rows.select(*schema.fieldNames()), path, mode="append")
 
 
@@ -31,7 +33,9 @@ def ingest_batch(batch: DataFrame, store_path: str, quarantine_path: str) -> Non
     batch = batch.persist()
     try:
         _append_absent(spark, quarantine_bars(batch), quarantine_path, schemas.QUARANTINE, "ingest_seq")
-        _append_absent(spark, dedupe_bars(batch), store_path, schemas.BARS_WITH_SEQ, ["ts_code", "trade_date"])
+        _append_absent(
+            spark, dedupe_bars(batch), store_path, schemas.BARS_WITH_SEQ, ["ts_code", "trade_date"], prune_on="trade_date"
+        )
     finally:
         batch.unpersist()
 
