@@ -105,3 +105,33 @@ FROM picked p LEFT JOIN vendor v ON v.trade_date = p.trade_date AND v.channel =
 
 
 FLOW_RECONCILIATION_SQL = _flow_reconciliation_sql()
+
+
+def _append_flows_sql() -> str:
+    from eodspark.sources.pages import EXTRACTED_FLOWS_CTE
+
+    return f"""WITH {BACKFILL_FLOWS_CTE}, {EXTRACTED_FLOWS_CTE},
+page_rows AS (
+  SELECT trade_date, 0.0::DOUBLE AS ggt_ss, 0.0::DOUBLE AS ggt_sz, hgt, sgt,
+         round_even((hgt + sgt) * 100.0::DOUBLE, 0) / 100.0::DOUBLE AS north_money, 0.0::DOUBLE AS south_money
+  FROM extracted
+)
+SELECT * FROM flows
+UNION ALL
+SELECT * FROM page_rows p WHERE NOT EXISTS (SELECT 1 FROM flows f WHERE f.trade_date = p.trade_date)"""
+
+
+def _flow_coverage_sql() -> str:
+    from eodspark.operators.calendar import SSE_CALENDAR_CTE
+
+    return f"""WITH {SSE_CALENDAR_CTE}, {BACKFILL_FLOWS_CTE},
+days AS (
+  SELECT DISTINCT cal_date AS trade_date FROM sse
+  WHERE is_open > 0 AND cal_date > DATE '2005-01-01' AND cal_date <= DATE '2025-12-31'
+)
+SELECT d.trade_date, EXISTS (SELECT 1 FROM flows f WHERE f.trade_date = d.trade_date) AS has_flow
+FROM days d"""
+
+
+APPEND_FLOWS_SQL = _append_flows_sql()
+FLOW_COVERAGE_SQL = _flow_coverage_sql()

@@ -10,7 +10,7 @@ compare every job with its query.
 from __future__ import annotations
 
 from eodspark.operators import calendar, cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
-from eodspark.sources import pages
+from eodspark.sources import pages, sinks
 
 REFERENCE_SQL = {
     "open_days": calendar.OPEN_DAYS_SQL,
@@ -35,6 +35,8 @@ REFERENCE_SQL = {
     "append_index_bars": ingest.APPEND_INDEX_BARS_SQL,
     "backfill_new_listings": ingest.BACKFILL_NEW_LISTINGS_SQL,
     "backfill_flows": flows.BACKFILL_FLOWS_SQL,
+    "append_flows": flows.APPEND_FLOWS_SQL,
+    "flow_coverage": flows.FLOW_COVERAGE_SQL,
     "extract_flow_pages": pages.EXTRACT_FLOW_PAGES_SQL,
     "northbound_flow": pages.NORTHBOUND_FLOW_SQL,
     "stock_indicators": indicators.STOCK_INDICATORS_SQL,
@@ -66,6 +68,8 @@ REFERENCE_SQL = {
     "hot_days": sentiment.HOT_DAYS_SQL,
     "overlay_series": sentiment.OVERLAY_SERIES_SQL,
     "export_sentiment_report": sentiment.EXPORT_SENTIMENT_REPORT_SQL,
+    "write_by_date": sinks.WRITE_BY_DATE_SQL,
+    "write_by_instrument": sinks.WRITE_BY_INSTRUMENT_SQL,
     "streak_history": signals.STREAK_HISTORY_SQL,
     "sector_breadth": sectors.SECTOR_BREADTH_SQL,
     "flow_reconciliation": flows.FLOW_RECONCILIATION_SQL,

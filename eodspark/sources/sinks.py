@@ -137,3 +137,26 @@ def write_code_report(codes: DataFrame, path: str) -> None:
     codes.select("ts_code").coalesce(1).sortWithinPartitions("ts_code").write.mode("overwrite").option(
         "header", True
     ).csv(path)
+
+
+# Reference SQL (DuckDB dialect): the rows the two layouts must hold after a
+# write, stated over the enriched stock table.
+
+
+def _write_by_date_sql() -> str:
+    from eodspark.operators.calendar import SSE_CALENDAR_CTE
+    from eodspark.operators.indicators import STOCK_ENRICHED_CTES
+
+    return f"""WITH RECURSIVE {STOCK_ENRICHED_CTES}, {SSE_CALENDAR_CTE}
+SELECT trade_date, ts_code, close, rise_limit_count, ema24_up, ma120_up FROM s_enriched
+WHERE trade_date IN (SELECT cal_date FROM sse WHERE is_open > 0 AND cal_date > DATE '2005-01-01')"""
+
+
+def _write_by_instrument_sql() -> str:
+    from eodspark.operators.indicators import STOCK_ENRICHED_CTES
+
+    return f"WITH RECURSIVE {STOCK_ENRICHED_CTES}\nSELECT ts_code, trade_date, close, ma5, rise_limit_count FROM s_enriched"
+
+
+WRITE_BY_DATE_SQL = _write_by_date_sql()
+WRITE_BY_INSTRUMENT_SQL = _write_by_instrument_sql()
