@@ -1,17 +1,33 @@
-"""Incremental enrichment of landed bars with per-instrument streaming state.
+"""Incremental enrichment of landed bars with per-instrument state.
 
 Each accepted bar is enriched once, from state carried across micro-batches
 instead of a recomputation of the history. Per instrument the state holds
-the last accepted session and ``ingest_seq``, the latest 250 closes (as
-integers in units of 10^-4, for exact moving averages), the recurrence state
-of the EMAs, MACD and RSI, and the current limit-up streak.
+the last accepted session, the latest 250 closes (as integers in units of
+10^-4, for exact moving averages), the recurrence state of the EMAs, MACD
+and RSI, and the current limit-up streak; beside it the largest
+``ingest_seq`` handled, so copies landing in later files are skipped.
 
 Rows are handled in ``ingest_seq`` order. A row is accepted when its session
 is after the instrument's last accepted session; otherwise it is late (a
 repeat, a correction or a late landing) and is emitted marked, with NULL
-indicators and the state untouched. Whole rows landed twice (same
-``ingest_seq``) are emitted once. There is no timeout: suspended
-instruments come back.
+values and the state untouched. Whole rows landed twice (same
+``ingest_seq``) are emitted once.
+
+Plan of one micro-batch (``foreachBatch`` over a file stream):
+
+1. Rows already handled (``ingest_seq`` at or below the instrument's mark)
+   are dropped; copies of one landing collapse to one row.
+2. Rows that are late whatever their order are found with plain DataFrame
+   operations: every landing of a session but its first in the batch, and
+   every session at or before the stored last session. This is where
+   re-landed histories go, so a hot instrument never piles into one task.
+3. Only the remaining candidates, at most one per instrument and session,
+   are co-grouped with their instrument's state in one pandas pass, which
+   bounds a group by the instrument's number of sessions.
+4. The batch's rows go to ``<sink>/batch=<id>`` and the complete state to
+   ``<state>/batch=<id>``; both are overwritten when a batch is replayed
+   after a failure, and the next batch reads the newest state before its
+   own id, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -23,7 +39,6 @@ from collections import deque
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -37,15 +52,25 @@ from pyspark.sql.types import (
 
 from eodspark import schemas
 from eodspark.sources.landed import landed_stream
+from eodspark.sources.sinks import table_exists
 from eodspark.functions import round_half_even
 from eodspark.operators.cleaning import valid_bars
 from eodspark.operators.indicators import MA_PERIODS, PRICE_UNITS
 from eodspark.operators.recurrences import RecurrenceState
 from eodspark.operators.signals import DEFAULT_BAND, limit_flags
 
-STATE_SCHEMA = StructType([StructField("state", StringType())])
-RAW_OUTPUT = StructType(
+STATE_TABLE = StructType(
     [
+        StructField("ts_code", StringType()),
+        StructField("last_date", DateType()),
+        StructField("last_seq", LongType()),
+        StructField("state", StringType()),
+    ]
+)
+BATCH_COLUMN = "batch"
+ADVANCED = StructType(
+    [
+        StructField("kind", StringType()),
         StructField("ts_code", StringType()),
         StructField("trade_date", DateType()),
         StructField("ingest_seq", LongType()),
@@ -58,8 +83,11 @@ RAW_OUTPUT = StructType(
         StructField("_rsi", DoubleType()),
         StructField("rise_limit", IntegerType()),
         StructField("rise_limit_count", LongType()),
+        StructField("state", StringType()),
     ]
 )
+ROW_KIND = "row"
+STATE_KIND = "state"
 _WINDOW = max(MA_PERIODS)
 _CENTS = PRICE_UNITS // 100
 
@@ -107,36 +135,35 @@ class InstrumentState:
         return ma5, ema12, d, signal, rsi, rise_limit, self.streak
 
 
-def _advance(key, frames, state):
-    code = key[0]
-    current = InstrumentState(json.loads(state.get[0]) if state.exists else None)
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values("ingest_seq", kind="stable").drop_duplicates("ingest_seq")
-    if current.last_seq is not None:
-        pdf = pdf[pdf["ingest_seq"] > current.last_seq]
+def _advance_batch(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """Candidates of one instrument in ``ingest_seq`` order, from its stored state.
+
+    Emits one ``row`` per candidate and one ``state`` row with the new state.
+    """
+    names = ADVANCED.fieldNames()
+    if rows.empty:
+        return pd.DataFrame(columns=names)
+    code = rows["ts_code"].iloc[0]
+    current = InstrumentState(json.loads(state["state"].iloc[0]) if not state.empty else None)
+    rows = rows.sort_values("ingest_seq", kind="stable")
     out = []
-    for seq, day, close, flag in zip(pdf["ingest_seq"], pdf["trade_date"], pdf["close"], pdf["rise_limit"]):
+    for seq, day, close, flag in zip(rows["ingest_seq"], rows["trade_date"], rows["close"], rows["rise_limit"]):
         if current.last_date is None or day > current.last_date:
             ma5, ema12, d, signal, rsi, flag, streak = current.accept(float(close), int(flag))
             current.last_date = day
-            out.append((code, day, int(seq), False, float(close), ma5, ema12, d, signal, rsi, flag, streak))
+            out.append((ROW_KIND, code, day, int(seq), False, float(close), ma5, ema12, d, signal, rsi, flag, streak, None))
         else:
-            out.append((code, day, int(seq), True, None, None, None, None, None, None, None, None))
-        current.last_seq = int(seq)
-    state.update((current.dump(),))
-    frame = pd.DataFrame(out, columns=RAW_OUTPUT.fieldNames())
-    for name in ("rise_limit", "rise_limit_count"):
+            out.append((ROW_KIND, code, day, int(seq), True) + (None,) * 9)
+        current.last_seq = int(seq) if current.last_seq is None else max(current.last_seq, int(seq))
+    out.append((STATE_KIND, code, current.last_date) + (None,) * 10 + (current.dump(),))
+    frame = pd.DataFrame(out, columns=names)
+    for name in ("rise_limit", "rise_limit_count", "ingest_seq"):
         frame[name] = frame[name].astype("Int64")
-    yield frame
+    return frame
 
 
-def enrich_stream(landed: DataFrame, instruments: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """The enrichment as a streaming DataFrame over a stream of landed bars."""
-    listed = valid_bars(landed).join(instruments.select("ts_code"), "ts_code", "left_semi")
-    flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
-    raw = flagged.groupBy("ts_code").applyInPandasWithState(
-        _advance, RAW_OUTPUT, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def _finish(raw: DataFrame) -> DataFrame:
+    """Round the recurrence outputs and keep the published columns."""
     signal = F.col("_macd_signal")
     diff = F.when(signal.isNotNull(), round_half_even("_macd_d", 2))
     dea = round_half_even(signal, 2)
@@ -155,6 +182,99 @@ def enrich_stream(landed: DataFrame, instruments: DataFrame, band: float = DEFAU
     )
 
 
+def previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
+    """The newest stored state written by a batch before ``batch_id``."""
+    empty = spark.createDataFrame([], STATE_TABLE)
+    if not table_exists(spark, state_root):
+        return empty
+    versioned = StructType(STATE_TABLE.fields + [StructField(BATCH_COLUMN, LongType())])
+    versions = spark.read.schema(versioned).parquet(state_root)
+    earlier = versions.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+    newest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return empty
+    return earlier.where(F.col(BATCH_COLUMN) == F.lit(newest)).select(*STATE_TABLE.fieldNames())
+
+
+def advance_batch(
+    batch: DataFrame,
+    state: DataFrame,
+    instruments: DataFrame,
+    work_path: str,
+    band: float = DEFAULT_BAND,
+) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of landed bars against the stored state.
+
+    Returns the enriched rows of the batch and the complete next state. The
+    pandas pass is materialised once under ``work_path``, which both results
+    read.
+    """
+    listed = valid_bars(batch).join(instruments.select("ts_code"), "ts_code", "left_semi")
+    flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
+    marks = state.select("ts_code", F.col("last_date").alias("_last_date"), F.col("last_seq").alias("_last_seq"))
+    fresh = (
+        flagged.dropDuplicates(["ingest_seq"])
+        .join(marks, "ts_code", "left")
+        .where(F.col("_last_seq").isNull() | (F.col("ingest_seq") > F.col("_last_seq")))
+    )
+    firsts = fresh.groupBy("ts_code", "trade_date").agg(F.min("ingest_seq").alias("_first_seq"))
+    tagged = fresh.join(firsts, ["ts_code", "trade_date"])
+    candidate = (F.col("ingest_seq") == F.col("_first_seq")) & (
+        F.col("_last_date").isNull() | (F.col("trade_date") > F.col("_last_date"))
+    )
+    candidates = tagged.where(candidate).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
+    touched = state.join(candidates.select("ts_code").distinct(), "ts_code", "left_semi")
+    advanced = candidates.groupBy("ts_code").cogroup(touched.groupBy("ts_code")).applyInPandas(_advance_batch, ADVANCED)
+    advanced.write.mode("overwrite").parquet(work_path)
+    advanced = batch.sparkSession.read.schema(ADVANCED).parquet(work_path)
+
+    surely_late = tagged.where(~candidate).select(
+        "ts_code",
+        "trade_date",
+        "ingest_seq",
+        F.lit(True).alias("late"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ADVANCED.fields[5:13]],
+    )
+    rows = _finish(advanced.where(F.col("kind") == F.lit(ROW_KIND)).unionByName(surely_late, allowMissingColumns=True))
+
+    updated = advanced.where(F.col("kind") == F.lit(STATE_KIND)).select(
+        "ts_code", F.col("trade_date").alias("_new_date"), F.col("state").alias("_new_state")
+    )
+    seen = fresh.groupBy("ts_code").agg(F.max("ingest_seq").alias("_batch_seq"))
+    next_state = (
+        state.join(updated, "ts_code", "full")
+        .join(seen, "ts_code", "full")
+        .select(
+            "ts_code",
+            F.coalesce("_new_date", "last_date").alias("last_date"),
+            F.greatest("last_seq", "_batch_seq").alias("last_seq"),
+            F.coalesce("_new_state", "state").alias("state"),
+        )
+    )
+    return rows, next_state
+
+
+def process_batch(
+    batch: DataFrame,
+    batch_id: int,
+    instruments: DataFrame,
+    sink_path: str,
+    state_root: str,
+    work_root: str,
+    band: float = DEFAULT_BAND,
+) -> None:
+    """Enrich one micro-batch and store its rows and the next state under its id."""
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        state = previous_state(spark, state_root, batch_id)
+        rows, next_state = advance_batch(batch, state, instruments, f"{work_root}/{BATCH_COLUMN}={batch_id}", band)
+        rows.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COLUMN}={batch_id}")
+        next_state.write.mode("overwrite").parquet(f"{state_root}/{BATCH_COLUMN}={batch_id}")
+    finally:
+        batch.unpersist()
+
+
 def start_indicator_stream(
     spark: SparkSession,
     root: str,
@@ -163,20 +283,25 @@ def start_indicator_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    band: float = DEFAULT_BAND,
 ):
-    """Run the enrichment into a Parquet sink; the file sink and the state store
-    share the checkpoint, so a restart resumes exactly where it stopped."""
+    """Run the enrichment into a Parquet folder of per-batch outputs.
+
+    The stream's checkpoint records the consumed files; the instrument state
+    lives beside it in the same folder, versioned by batch id.
+    """
     landed = landed_stream(spark, root, "daily_bars", schemas.LANDED_BARS, max_files_per_trigger)
-    enriched = enrich_stream(landed, instruments)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    state_root = f"{checkpoint.rstrip('/')}/instrument_state"
+    work_root = f"{checkpoint.rstrip('/')}/instrument_work"
+    writer = landed.writeStream.foreachBatch(
+        lambda df, batch_id: process_batch(df, batch_id, instruments, sink_path, state_root, work_root, band)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_enriched(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.schema(schemas.STREAM_INDICATORS).parquet(sink_path)
+    """Every enriched row written so far."""
+    return spark.read.parquet(sink_path).select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.STREAM_INDICATORS.fields]
+    )
