@@ -196,19 +196,9 @@ def previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataF
     return earlier.where(F.col(BATCH_COLUMN) == F.lit(newest)).select(*STATE_TABLE.fieldNames())
 
 
-def advance_batch(
-    batch: DataFrame,
-    state: DataFrame,
-    instruments: DataFrame,
-    work_path: str,
-    band: float = DEFAULT_BAND,
-) -> tuple[DataFrame, DataFrame]:
-    """One micro-batch of landed bars against the stored state.
-
-    Returns the enriched rows of the batch and the complete next state. The
-    pandas pass is materialised once under ``work_path``, which both results
-    read.
-    """
+def tag_batch(batch: DataFrame, state: DataFrame, instruments: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """The batch's new landings of listed codes, one per ``ingest_seq``, with
+    ``_candidate`` false where the row is late whatever its order."""
     listed = valid_bars(batch).join(instruments.select("ts_code"), "ts_code", "left_semi")
     flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
     marks = state.select("ts_code", F.col("last_date").alias("_last_date"), F.col("last_seq").alias("_last_seq"))
@@ -218,17 +208,25 @@ def advance_batch(
         .where(F.col("_last_seq").isNull() | (F.col("ingest_seq") > F.col("_last_seq")))
     )
     firsts = fresh.groupBy("ts_code", "trade_date").agg(F.min("ingest_seq").alias("_first_seq"))
-    tagged = fresh.join(firsts, ["ts_code", "trade_date"])
     candidate = (F.col("ingest_seq") == F.col("_first_seq")) & (
         F.col("_last_date").isNull() | (F.col("trade_date") > F.col("_last_date"))
     )
-    candidates = tagged.where(candidate).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
+    return fresh.join(firsts, ["ts_code", "trade_date"]).withColumn("_candidate", candidate)
+
+
+def advance_tagged(tagged: DataFrame, state: DataFrame, work_path: str) -> tuple[DataFrame, DataFrame]:
+    """The enriched rows of a tagged batch and the complete next state.
+
+    The pandas pass is materialised once under ``work_path``, which both
+    results read.
+    """
+    candidates = tagged.where(F.col("_candidate")).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
     touched = state.join(candidates.select("ts_code").distinct(), "ts_code", "left_semi")
     advanced = candidates.groupBy("ts_code").cogroup(touched.groupBy("ts_code")).applyInPandas(_advance_batch, ADVANCED)
     advanced.write.mode("overwrite").parquet(work_path)
-    advanced = batch.sparkSession.read.schema(ADVANCED).parquet(work_path)
+    advanced = tagged.sparkSession.read.schema(ADVANCED).parquet(work_path)
 
-    surely_late = tagged.where(~candidate).select(
+    surely_late = tagged.where(~F.col("_candidate")).select(
         "ts_code",
         "trade_date",
         "ingest_seq",
@@ -240,7 +238,7 @@ def advance_batch(
     updated = advanced.where(F.col("kind") == F.lit(STATE_KIND)).select(
         "ts_code", F.col("trade_date").alias("_new_date"), F.col("state").alias("_new_state")
     )
-    seen = fresh.groupBy("ts_code").agg(F.max("ingest_seq").alias("_batch_seq"))
+    seen = tagged.groupBy("ts_code").agg(F.max("ingest_seq").alias("_batch_seq"))
     next_state = (
         state.join(updated, "ts_code", "full")
         .join(seen, "ts_code", "full")
@@ -263,16 +261,21 @@ def process_batch(
     work_root: str,
     band: float = DEFAULT_BAND,
 ) -> None:
-    """Enrich one micro-batch and store its rows and the next state under its id."""
+    """Enrich one micro-batch and store its rows and the next state under its id.
+
+    The tagged batch is cached because the pandas pass, the late rows and
+    the next state all read it; a lost cache block is recomputed from the
+    batch's files.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
+    state = previous_state(spark, state_root, batch_id)
+    tagged = tag_batch(batch, state, instruments, band).persist()
     try:
-        state = previous_state(spark, state_root, batch_id)
-        rows, next_state = advance_batch(batch, state, instruments, f"{work_root}/{BATCH_COLUMN}={batch_id}", band)
+        rows, next_state = advance_tagged(tagged, state, f"{work_root}/{BATCH_COLUMN}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COLUMN}={batch_id}")
         next_state.write.mode("overwrite").parquet(f"{state_root}/{BATCH_COLUMN}={batch_id}")
     finally:
-        batch.unpersist()
+        tagged.unpersist()
 
 
 def start_indicator_stream(
