@@ -355,6 +355,16 @@ def monthly_bars(spark, root, unit: str = "month") -> DataFrame:
     return resample.calendar_bars(_clean_listed(spark, root), unit)
 
 
+def quarterly_bars(spark, root) -> DataFrame:
+    """Calendar-quarter bars of every listed stock."""
+    return resample.calendar_bars(_clean_listed(spark, root), "quarter")
+
+
+def yearly_bars(spark, root) -> DataFrame:
+    """Calendar-year bars of every listed stock."""
+    return resample.calendar_bars(_clean_listed(spark, root), "year")
+
+
 def nday_bars(spark, root, n: int = 10) -> DataFrame:
     return resample.nday_bars(_clean_listed(spark, root), n)
 

@@ -89,4 +89,6 @@ FROM rolled"""
 
 WEEKLY_BARS_SQL = _rollup_sql("date_trunc('week', trade_date)")
 MONTHLY_BARS_SQL = _rollup_sql("date_trunc('month', trade_date)")
+QUARTERLY_BARS_SQL = _rollup_sql("date_trunc('quarter', trade_date)")
+YEARLY_BARS_SQL = _rollup_sql("date_trunc('year', trade_date)")
 NDAY_BARS_SQL = _rollup_sql("floor(date_diff('day', first_day, trade_date) / 10)")

@@ -58,6 +58,8 @@ REFERENCE_SQL = {
     "recent_new_high": screens.RECENT_NEW_HIGH_SQL,
     "weekly_bars": resample.WEEKLY_BARS_SQL,
     "monthly_bars": resample.MONTHLY_BARS_SQL,
+    "quarterly_bars": resample.QUARTERLY_BARS_SQL,
+    "yearly_bars": resample.YEARLY_BARS_SQL,
     "nday_bars": resample.NDAY_BARS_SQL,
     "market_breadth": sentiment.MARKET_BREADTH_SQL,
     "sentiment_basic": sentiment.SENTIMENT_BASIC_SQL,
