@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark import schemas
+from eodspark.functions import parse_yyyymmdd
 from eodspark.operators import calendar as cal
 from eodspark.operators import cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
 from eodspark.operators.appends import absent_rows, append_absent
@@ -288,6 +289,18 @@ def limit_flags(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame:
     )
 
 
+def board_limit_flags(spark, root) -> DataFrame:
+    """Limit flags of listed stock bars with each board's own band."""
+    boards = (
+        _landed(spark, root)
+        .stock_list()
+        .where(F.col("list_status") == F.lit(universe.LISTED))
+        .select("ts_code", "market", parse_yyyymmdd("list_date").alias("list_date"))
+    )
+    flagged = signals.board_limit_flags(_clean_listed(spark, root), boards)
+    return flagged.select("ts_code", "trade_date", "market", "band", "rise_limit", "fall_limit")
+
+
 def limit_up_streak(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame:
     flagged = signals.limit_flags(_clean_listed(spark, root), band=band)
     return signals.limit_streaks(flagged).select("ts_code", "trade_date", "rise_limit_count")

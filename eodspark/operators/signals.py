@@ -48,6 +48,33 @@ def limit_flags(df: DataFrame, band: float = DEFAULT_BAND, compat: bool = False)
     return df.withColumns({"rise_limit": _flag(close >= up), "fall_limit": _flag(close <= down)})
 
 
+# Daily price-limit bands by board, as fractions of the previous close, and
+# the band of a listing's first session.
+BOARD_BANDS = {"主板": 0.1, "创业板": 0.2, "科创板": 0.2}
+FIRST_DAY_BAND = 0.44
+
+
+def board_limit_flags(bars: DataFrame, boards: DataFrame, default_band: float = DEFAULT_BAND) -> DataFrame:
+    """Limit flags with each board's own band instead of one band for every stock.
+
+    ``boards`` holds ``ts_code, market, list_date`` of the instruments (one
+    row per code, so the inner join keeps only known instruments and never
+    repeats a bar). The band is ``FIRST_DAY_BAND`` on the listing date, the
+    board's band otherwise, and ``default_band`` for a board not listed in
+    ``BOARD_BANDS``. Limit prices are rounded to the cent as in
+    :func:`limit_flags`.
+    """
+    board_band = F.lit(default_band)
+    for market, band in reversed(list(BOARD_BANDS.items())):
+        board_band = F.when(F.col("market") == F.lit(market), F.lit(band)).otherwise(board_band)
+    band = F.when(F.col("trade_date") == F.col("list_date"), F.lit(FIRST_DAY_BAND)).otherwise(board_band)
+    joined = bars.join(boards.select("ts_code", "market", "list_date"), "ts_code").withColumn("band", band)
+    up = round_half_even(F.col("pre_close") * (F.lit(1.0) + F.col("band")), 2)
+    down = round_half_even(F.col("pre_close") * (F.lit(1.0) - F.col("band")), 2)
+    close = F.col("close")
+    return joined.withColumns({"rise_limit": _flag(close >= up), "fall_limit": _flag(close <= down)})
+
+
 def streak(flag: str, bar_number: str = "_bar", window=None) -> Column:
     """Consecutive bars with ``flag = 1`` ending at this bar, 0 when the flag is 0.
 
@@ -129,3 +156,23 @@ FROM runs GROUP BY ts_code, run"""
 
 
 STREAK_HISTORY_SQL = _streak_history_sql()
+
+
+def _board_limit_flags_sql() -> str:
+    from eodspark.operators.universe import CLEAN_LISTED_CTES
+
+    bands = " ".join(f"WHEN s.market = '{m}' THEN {b}::DOUBLE" for m, b in BOARD_BANDS.items())
+    return f"""WITH {CLEAN_LISTED_CTES},
+banded AS (
+  SELECT c.ts_code, c.trade_date, c.close, c.pre_close, s.market,
+         CASE WHEN c.trade_date = l.list_date THEN {FIRST_DAY_BAND}::DOUBLE
+              ELSE CASE {bands} ELSE {DEFAULT_BAND}::DOUBLE END END AS band
+  FROM clean_listed c JOIN listed l USING (ts_code) JOIN stock_list s USING (ts_code)
+)
+SELECT ts_code, trade_date, market, band,
+       CASE WHEN close >= round_even(pre_close * (1.0::DOUBLE + band) * 100.0::DOUBLE, 0) / 100.0::DOUBLE THEN 1 ELSE 0 END AS rise_limit,
+       CASE WHEN close <= round_even(pre_close * (1.0::DOUBLE - band) * 100.0::DOUBLE, 0) / 100.0::DOUBLE THEN 1 ELSE 0 END AS fall_limit
+FROM banded"""
+
+
+BOARD_LIMIT_FLAGS_SQL = _board_limit_flags_sql()

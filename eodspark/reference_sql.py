@@ -73,6 +73,7 @@ REFERENCE_SQL = {
     "write_by_date": sinks.WRITE_BY_DATE_SQL,
     "write_by_instrument": sinks.WRITE_BY_INSTRUMENT_SQL,
     "streak_history": signals.STREAK_HISTORY_SQL,
+    "board_limit_flags": signals.BOARD_LIMIT_FLAGS_SQL,
     "sector_breadth": sectors.SECTOR_BREADTH_SQL,
     "flow_reconciliation": flows.FLOW_RECONCILIATION_SQL,
 }

@@ -85,3 +85,25 @@ def test_flow_reconciliation_marks_missing_and_null_vendor_values(spark):
         (_day(1), "hgt"): (50.0, None, None, True),
         (_day(2), "hgt"): (-200.0, None, None, False),
     }
+
+
+def test_board_limit_flags_use_each_boards_band(spark):
+    main = bars(spark, [(11.0, 10.0), (11.0, 10.0), (9.0, 10.0)], code="600001.SH")
+    growth = bars(spark, [(14.4, 10.0), (11.0, 10.0), (12.0, 10.0), (8.0, 10.0)], code="300001.SZ")
+    boards = spark.createDataFrame(
+        [("600001.SH", "主板", dt.date(2010, 1, 4)), ("300001.SZ", "创业板", _day(0))],
+        "ts_code string, market string, list_date date",
+    )
+    got = {
+        (r["ts_code"], r["trade_date"]): (r["band"], r["rise_limit"], r["fall_limit"])
+        for r in signals.board_limit_flags(main.unionByName(growth), boards).collect()
+    }
+    assert got == {
+        ("600001.SH", _day(0)): (0.1, 1, 0),
+        ("600001.SH", _day(1)): (0.1, 1, 0),
+        ("600001.SH", _day(2)): (0.1, 0, 1),
+        ("300001.SZ", _day(0)): (0.44, 1, 0),
+        ("300001.SZ", _day(1)): (0.2, 0, 0),
+        ("300001.SZ", _day(2)): (0.2, 1, 0),
+        ("300001.SZ", _day(3)): (0.2, 0, 1),
+    }
