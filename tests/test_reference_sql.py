@@ -39,3 +39,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     actual = getattr(catalog, name)(spark, odd).toPandas()
     expected = duckdb_over(odd).execute(REFERENCE_SQL[name]).df()
     assert frames_match(actual, expected) == []
+
+
+def test_hot_days_with_a_lower_threshold(spark, small):
+    actual = catalog.hot_days(spark, small, threshold=3.0).toPandas()
+    expected = duckdb_over(small).execute(REFERENCE_SQL["hot_days"].replace("WHERE v > 4", "WHERE v > 3")).df()
+    assert len(expected) > 0
+    assert frames_match(actual, expected) == []
