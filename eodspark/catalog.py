@@ -466,8 +466,7 @@ def hot_days(spark, root, threshold: float = 4.0) -> DataFrame:
 
 
 def overlay_series(spark, root) -> DataFrame:
-    basic = _basic(spark, root)
-    return sentiment.overlay_series(basic, sentiment.sentiment_index(basic))
+    return sentiment.overlay_series(_basic(spark, root))
 
 
 def index_close_series(spark, root, code: str = "000300.SH") -> DataFrame:
@@ -480,7 +479,7 @@ REPORT_COLUMNS = SENTIMENT_BASIC.fieldNames() + [c for c in SENTIMENT_INDEX.fiel
 def export_sentiment_report(spark, root) -> DataFrame:
     """The sentiment report as headed CSV, newest day first, read back."""
     basic = _basic(spark, root)
-    report = basic.join(sentiment.sentiment_index(basic), "trade_date")
+    report = sentiment.sentiment_index(basic, keep=[c for c in basic.columns if c != "trade_date"])
     out = fresh_dir(spark, "sentiment-report")
     sinks.export_csv_report(report, out, REPORT_COLUMNS)
     back = sinks.read_csv_report(spark, out, REPORT_COLUMNS)

@@ -111,13 +111,16 @@ def _above_factor(average: str, weight: float) -> Column:
     return F.when(close > avg, F.lit(weight)).when(close <= avg, F.lit(-weight))
 
 
-def sentiment_index(basic: DataFrame, weights: dict | None = None) -> DataFrame:
+def sentiment_index(basic: DataFrame, weights: dict | None = None, keep=()) -> DataFrame:
     """The eleven factors, their sum as ``v`` and its five-day smoothing ``v_5``.
 
     Ratios are rounded before their weight is applied; a zero divisor gives
     NULL, and NULL factors count as 0 in ``v``. The northbound factor is
     clamped to ``[-cap, cap]``; when the trailing mean is exactly 0 it is
     ``cap * sign(north_money)``.
+
+    ``keep`` names columns of ``basic`` carried beside the scores, so a report
+    of basic rows and scores needs no second pass over the basic table.
     """
     wt = {**WEIGHTS, **(weights or {})}
     staged = basic.select("*", *[trailing_mean(x).alias(f"{x}_5") for x in TRAILING_INPUTS])
@@ -144,7 +147,7 @@ def sentiment_index(basic: DataFrame, weights: dict | None = None) -> DataFrame:
         "north_money_v1": v1,
         "north_money_v": north_v,
     }
-    scored = staged.select("trade_date", *[e.cast("double").alias(n) for n, e in factors.items()])
+    scored = staged.select("trade_date", *keep, *[e.cast("double").alias(n) for n, e in factors.items()])
     summed = None
     for name in FACTOR_COLUMNS:
         if name == "north_money_v1":
@@ -160,11 +163,10 @@ def hot_days(index: DataFrame, threshold: float = 4.0) -> DataFrame:
     return index.where(F.col("v") > F.lit(float(threshold))).select("trade_date", "v")
 
 
-def overlay_series(basic: DataFrame, index: DataFrame) -> DataFrame:
+def overlay_series(basic: DataFrame) -> DataFrame:
     """Benchmark close beside ``v_5`` and ``north_money`` by date, for charting."""
-    return basic.select("trade_date", "close", "north_money").join(
-        index.select("trade_date", "v_5"), "trade_date"
-    ).select("trade_date", "close", "v_5", "north_money")
+    scored = sentiment_index(basic, keep=("close", "north_money"))
+    return scored.select("trade_date", "close", "v_5", "north_money")
 
 
 __all__ = [
