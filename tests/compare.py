@@ -46,7 +46,7 @@ def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-
     expected = expected[[c for c in actual.columns if c in expected.columns]]
     missing = [c for c in actual.columns if c not in expected.columns]
     if missing:
-        return [f"columns missing from the reference: {missing}"]
+        return [f"columns missing from the expected result: {missing}"]
     if len(actual) != len(expected):
         problems.append(f"row count {len(actual)} != {len(expected)}")
         return problems

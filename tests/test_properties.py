@@ -22,9 +22,9 @@ def _clean_listed(spark, folder):
 
 def test_enrichment_ignores_order_and_partitioning(spark, small):
     bars = _clean_listed(spark, small)
-    reference = indicators.stock_indicators(bars).toPandas()
+    expected = indicators.stock_indicators(bars).toPandas()
     shuffled = bars.repartition(5).orderBy(F.rand(7)).repartition(3)
-    assert frames_match(indicators.stock_indicators(shuffled).toPandas(), reference) == []
+    assert frames_match(indicators.stock_indicators(shuffled).toPandas(), expected) == []
 
 
 def test_later_bars_never_change_earlier_rows(spark, small):
