@@ -3,6 +3,7 @@ and a stop and restart neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from eodspark.schemas import BAR_COLUMNS
 from eodspark.sources.landed import Landed
 from eodspark.streaming import indicators as stream_ind
 from eodspark.streaming import ingest as stream_ing
+from tests.builders import landed_bars
 from tests.compare import frames_match
 
 SPLITS = (3000, 6000, 9000)
@@ -85,3 +87,44 @@ def test_stream_indicators_survive_restart_and_match_batch(spark, odd):
     )
     streamed = accepted.select(*batch.columns)
     assert frames_match(streamed.toPandas(), batch.toPandas()) == []
+
+
+def _landing(code, day, close, seq):
+    when = dt.datetime(2024, 1, 1) + dt.timedelta(days=seq)
+    return {
+        "ts_code": code, "trade_date": (dt.date(2024, 1, 1) + dt.timedelta(days=day)).strftime("%Y%m%d"),
+        "open": close, "high": close, "low": close, "close": close, "pre_close": 10.0,
+        "change": close - 10.0, "pct_chg": (close - 10.0) * 10, "vol": 1.0, "amount": 1.0,
+        "ingest_seq": seq, "landed_at": when,
+    }
+
+
+def test_relanded_history_is_late_without_reaching_the_state_step(spark):
+    code = "000009.SZ"
+    instruments = spark.createDataFrame([(code,)], "ts_code string")
+    first = [_landing(code, d, 11.0 if d < 3 else 10.5, d + 1) for d in range(5)]
+    relanded = [_landing(code, d, 11.0 if d < 3 else 10.5, d + 6) for d in range(5)]
+    # A correction of session 2 and a whole row landed twice.
+    tail = [_landing(code, 5, 11.0, 11), _landing(code, 2, 10.0, 12), _landing(code, 5, 11.0, 11)]
+    state = spark.createDataFrame([], stream_ind.STATE_TABLE)
+    work = tempfile.mkdtemp(prefix="run-work-")
+
+    tagged = stream_ind.tag_batch(landed_bars(spark, first + relanded + tail), state, instruments)
+    assert tagged.where(F.col("_candidate")).count() == 6
+    rows, next_state = stream_ind.advance_tagged(tagged, state, f"{work}/1")
+    got = {r["ingest_seq"]: (r["late"], r["close"], r["rise_limit_count"]) for r in rows.collect()}
+    assert len(got) == 12 and rows.count() == 12
+    assert [got[s][0] for s in range(1, 13)] == [False] * 5 + [True] * 5 + [False, True]
+    assert [got[s][2] for s in (1, 2, 3, 4, 5, 11)] == [1, 2, 3, 0, 0, 1]
+    assert got[12] == (True, None, None)
+    state = spark.createDataFrame(next_state.collect(), stream_ind.STATE_TABLE)
+    assert [(r["last_date"], r["last_seq"]) for r in state.collect()] == [(dt.date(2024, 1, 6), 12)]
+
+    again = [_landing(code, d, 11.0, d + 13) for d in range(6)] + [_landing(code, 6, 11.0, 19), _landing(code, 0, 11.0, 3)]
+    rows, _ = stream_ind.advance_tagged(
+        stream_ind.tag_batch(landed_bars(spark, again), state, instruments), state, f"{work}/2"
+    )
+    got = {r["ingest_seq"]: (r["late"], r["ma5"], r["rise_limit_count"]) for r in rows.collect()}
+    assert sorted(got) == list(range(13, 20))
+    assert all(got[s][0] for s in range(13, 19))
+    assert got[19] == (False, 10.8, 2)
