@@ -195,8 +195,12 @@ def _div(a: str, b: str) -> str:
     return f"(({a})::DOUBLE / nullif(({b})::DOUBLE, 0))"
 
 
-def sentiment_ctes(compat: bool = False) -> str:
-    """CTEs ``breadth``, ``basic`` and ``scored`` over the landed extracts."""
+def sentiment_ctes(compat: bool = False, flows_cte: str | None = None) -> str:
+    """CTEs ``breadth``, ``basic`` and ``scored`` over the landed extracts.
+
+    ``flows_cte`` defines the CTE ``flows`` the basic rows read; by default
+    the stored vendor flows.
+    """
     from eodspark.operators.calendar import SSE_CALENDAR_CTE
     from eodspark.operators.flows import BACKFILL_FLOWS_CTE
     from eodspark.operators.indicators import indicator_ctes, stock_signal_ctes
@@ -216,7 +220,7 @@ def sentiment_ctes(compat: bool = False) -> str:
     return f"""{stock},
 {index_part},
 {index_ctes},
-{BACKFILL_FLOWS_CTE},
+{flows_cte or BACKFILL_FLOWS_CTE},
 days AS (
   SELECT DISTINCT cal_date AS trade_date FROM sse2 WHERE is_open > 0 AND cal_date > DATE '2005-01-01'
 ),

@@ -229,3 +229,48 @@ def repair_sentiment(src: Extracts, wh: Warehouse, date: dt.date, reload_flows:
     row = fresh.where(F.col("trade_date") == F.lit(date))
     wh.replace("sentiment_basic", flows.replace_dates(wh.read("sentiment_basic"), row))
     return rescore(wh).select("trade_date", "v", "v_5")
+
+
+# Reference SQL (DuckDB dialect) for what the build and the catch-up return:
+# the sentiment scores over every landed row, with the flow table filled from
+# the pages where the vendor extract lacks a date; for the catch-up only the
+# days after the benchmark's mark in the store built from rows landed before
+# 2025-07-01.
+
+
+def _filled_flows_cte() -> str:
+    from eodspark.operators.flows import BACKFILL_FLOWS_CTE
+    from eodspark.sources.pages import EXTRACTED_FLOWS_CTE
+
+    vendor = BACKFILL_FLOWS_CTE.replace("flows AS (", "vendor_flows AS (", 1)
+    return f"""{vendor}, {EXTRACTED_FLOWS_CTE},
+flows AS (
+  SELECT * FROM vendor_flows
+  UNION ALL
+  SELECT trade_date, 0.0::DOUBLE, 0.0::DOUBLE, hgt, sgt,
+         round_even((hgt + sgt) * 100.0::DOUBLE, 0) / 100.0::DOUBLE, 0.0::DOUBLE
+  FROM extracted e WHERE NOT EXISTS (SELECT 1 FROM vendor_flows v WHERE v.trade_date = e.trade_date)
+)"""
+
+
+def _build_sql() -> str:
+    from eodspark.operators.sentiment import sentiment_ctes
+
+    return f"WITH RECURSIVE {sentiment_ctes(flows_cte=_filled_flows_cte())}\nSELECT trade_date, v, v_5 FROM scored"
+
+
+def _update_sql() -> str:
+    from eodspark.operators.cleaning import clean_bars_ctes
+    from eodspark.operators.sentiment import BENCHMARK, sentiment_ctes
+
+    return f"""WITH RECURSIVE {sentiment_ctes(flows_cte=_filled_flows_cte())},
+early AS (
+  SELECT * FROM index_daily WHERE ts_code = '{BENCHMARK}' AND landed_at < TIMESTAMP '2025-07-01 00:00:00'
+),
+{clean_bars_ctes("early", "early_")},
+old_mark AS (SELECT max(trade_date) AS mark FROM early_clean WHERE trade_date <= DATE '2025-12-31')
+SELECT trade_date, v, v_5 FROM scored WHERE trade_date > (SELECT mark FROM old_mark)"""
+
+
+FULL_BUILD_SQL = _build_sql()
+DAILY_UPDATE_SQL = _update_sql()
