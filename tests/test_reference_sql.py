@@ -24,6 +24,10 @@ ODD_CHECKED = [
     "sentiment_index",
     "extract_flow_pages",
     "backfill_flows",
+    "append_flows",
+    "streak_history",
+    "sector_breadth",
+    "board_limit_flags",
 ]
 
 
