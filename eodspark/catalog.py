@@ -18,10 +18,10 @@ from eodspark import schemas
 from eodspark.functions import parse_yyyymmdd
 from eodspark.operators import calendar as cal
 from eodspark.operators import cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
-from eodspark.operators.appends import absent_rows, append_absent
+from eodspark.operators.appends import absent_rows
 from eodspark.plans import jobs
 from eodspark.plans.warehouse import Warehouse
-from eodspark.schemas import BAR_COLUMNS, BAR_VALUES, SENTIMENT_BASIC, SENTIMENT_INDEX
+from eodspark.schemas import BAR_COLUMNS, SENTIMENT_BASIC, SENTIMENT_INDEX
 from eodspark.session import fresh_dir, ship_package
 from eodspark.sources import sinks
 from eodspark.sources.extracts import Extracts
