@@ -6,7 +6,8 @@ Two sets with a Jaccard similarity of 0.75 differ in so few shingles that at
 least one partition in which the larger one has shingles is the same in both:
 they share its signature. The number of partitions is set by what the data
 needs for that to hold for every single document. Pairs with a common signature
-are checked on their whole texts, and the links are joined into components.
+are checked on their whole texts: first one for each document, then those that
+are still in different components.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ BUCKET = 250_000
 HELD = 1_000_000
 #: Up to this many documents with one signature are paired at once; larger crowds go the longer way.
 CROWD = 16
-CELLS = 128
+#: Cells of the histogram that rules out pairs, and of the small one that crowds carry.
+CELLS = 512
+FEW_CELLS = 128
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,13 +82,14 @@ def _described(documents: DataFrame) -> DataFrame:
             for key, text in zip(batch.key, batch.text, strict=True):
                 found = shingles(text)
                 if len(found):
-                    cells = np.minimum(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=CELLS), 255)
-                    rows.append((key, len(found), *_digest(found), cells.astype(np.uint8).tobytes(), _needed(found)))
+                    cells = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=CELLS)
+                    few = cells.reshape(FEW_CELLS, -1).sum(axis=1)
+                    rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), _needed(found)))
                 else:
-                    rows.append((key, 0, 0, 0, b"", 0))
-            yield pd.DataFrame(rows, columns=["key", "n", "high", "low", "cells", "needed"])
+                    rows.append((key, 0, 0, 0, b"", b"", 0))
+            yield pd.DataFrame(rows, columns=["key", "n", "high", "low", "cells", "few", "needed"])
 
-    return documents.mapInPandas(describe, "key long, n long, high long, low long, cells binary, needed int")
+    return documents.mapInPandas(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
 
 
 def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int) -> DataFrame:
@@ -154,16 +158,27 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a crowd from different components whose histograms allow a link."""
-    crowd = crowd.drop_duplicates("node").sort_values("node")
+    """Pairs of a crowd from different components whose histograms allow a link.
+
+    Those outside its largest component are each compared with all after them,
+    so a crowd that is nearly one component costs little.
+    """
+    crowd = crowd.drop_duplicates("node").sort_values("n")
+    most = crowd.component.mode().iloc[0]
+    crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
     node, group, n = crowd.node.to_numpy(), crowd.component.to_numpy(), crowd.n.to_numpy()
-    cells = np.frombuffer(b"".join(crowd.cells), np.uint8).reshape(-1, CELLS).astype(np.int16)
+    cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
+    outside = np.count_nonzero(group != most)
+    above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
+    least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
     first, second = [], []
-    for i in range(len(node) - 1):
-        near = np.flatnonzero((group[i + 1 :] != group[i]) & (np.minimum(n[i + 1 :], n[i]) * 4 >= np.maximum(n[i + 1 :], n[i]) * 3)) + i + 1
-        near = near[7 * np.abs(cells[near] - cells[i]).sum(axis=1, dtype=np.int64) <= n[near] + n[i]]
-        first.append(np.full(len(near), node[i]))
-        second.append(node[near])
+    for i in range(outside):
+        for start, stop in ((i + 1, above[i]), (least[i], last[i])):
+            if start < stop:
+                apart = np.abs(cells[start:stop] - cells[i]).sum(axis=1, dtype=np.int32)
+                near = np.flatnonzero((7 * apart <= n[start:stop] + n[i]) & (group[start:stop] != group[i])) + start
+                first.append(np.minimum(node[i], node[near]))
+                second.append(np.maximum(node[i], node[near]))
     return pd.DataFrame({"a": np.concatenate([np.empty(0, np.int64), *first]), "b": np.concatenate([np.empty(0, np.int64), *second])})
 
 
@@ -222,6 +237,12 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose nodes are not yet in one component."""
+    sides = pairs.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
+    return sides.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -241,20 +262,23 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     same = ["high", "low", "n"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "set-classes")
-    classed = stored(sets.where("n > 0").join(classes, same).select("key", "node", "n", "cells"), "set-nodes")
+    classed = stored(sets.where("n > 0").join(classes, same).select("key", "node", "n", "cells", "few"), "set-nodes")
     nodes = classed.where("key = node").select("node", "n", "cells")
     of = classed.select("key", "node")
     pairs = met.where("crowd is null").select("a", "b").distinct()
     pairs = pairs.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    links = _links(pairs, nodes, documents)
-    joined = components(links)
-
-    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(classed, "key").join(joined, "node", "left")
-    crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"), "n", "cells")
-    mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("crowd")
-    left = stored(crowds.join(mixed, "crowd").groupBy("crowd").applyInPandas(_outsiders, "a long, b long").distinct(), "crowd-pairs")
+    pairs = stored(pairs, "candidate-pairs")
+    joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
+
+    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(classed.drop("cells"), "key").join(joined, "node", "left")
+    crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"), "n", "few")
+    members = F.struct(F.bit_xor(F.xxhash64("node")), F.count("*")).alias("members")
+    mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most"), members).where("least < most")
+    mixed = mixed.groupBy("members").agg(F.min("crowd").alias("crowd")).select("crowd")
+    apart = crowds.join(mixed, "crowd").groupBy("crowd").applyInPandas(_outsiders, "a long, b long")
+    left = stored(_apart(pairs, joined).union(apart).distinct(), "pairs-apart")
     if left.take(1):
-        joined = components(links.union(_links(left, nodes, documents)))
+        joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))
 
     found = classed.select("key", "node").join(joined, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
     return sets.join(found.distinct(), "key", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
