@@ -9,6 +9,8 @@ of the distinct anchors in text order. Everything runs as Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +67,13 @@ def _range_of(key: str, bounds: list) -> Column:
     return skipped * step + F.coalesce(above(rest), F.lit(0)) * (skipped < len(blocks)).cast("int")
 
 
-def with_next(documents: DataFrame, columns: list[str], key: str = "doc_id") -> DataFrame:
+def with_next(
+    documents: DataFrame, columns: list[str], key: str = "doc_id", prepare: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Add ``next_<column>``: the value in the row with the next lower key.
 
+    ``prepare`` may add some of the columns; it then runs once for each row.
+
     The row with the lowest key gets the values of the highest. Rows are dealt
     into ranges of the key; a copy of each range's first row is placed behind
     the range before it, so that no window spans more than one range. Rows with
@@ -83,17 +89,18 @@ def with_next(documents: DataFrame, columns: list[str], key: str = "doc_id") ->
     order = Window.orderBy("__range")
     before, last = F.lag("__range").over(order), F.max("__range").over(Window.partitionBy())
     behind = heads.select(key, F.coalesce(before, last).alias("__range"))
-    first = Window.partitionBy(key).orderBy(*columns)
+    kept = sorted(set(columns) & set(documents.columns))
+    first = Window.partitionBy(key).orderBy(*kept)
     copies = documents.join(stored(behind, "range-heads"), key).withColumn("__nth", F.row_number().over(first)).where("__nth = 1").drop("__nth")
-    rows = ranged.withColumn("__copy", F.lit(False)).unionByName(copies.withColumn("__copy", F.lit(True)))
-    window = Window.partitionBy("__range").orderBy("__copy", F.desc(key), *columns)
+    rows = prepare(ranged.withColumn("__copy", F.lit(False)).unionByName(copies.withColumn("__copy", F.lit(True))))
+    window = Window.partitionBy("__range").orderBy("__copy", F.desc(key), *kept)
     return rows.select("*", *[F.lead(c).over(window).alias(f"next_{c}") for c in columns]).where(~F.col("__copy")).drop("__copy", "__range")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and a copy whose second half comes from the next one."""
     documents = corpus_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(with_anchors(documents), ["text", "anchors"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    paired = with_next(documents, ["text", "anchors"], prepare=with_anchors).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
     both = with_anchors(paired.withColumn("edited", edited), "edited", "edited_anchors")
