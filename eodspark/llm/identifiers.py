@@ -77,6 +77,8 @@ cero uno dos tres cuatro cinco seis siete ocho nueve
 _DIGIT_OF = {word: str(i % 10) for i, word in reversed(list(enumerate(DIGIT_WORDS)))}
 AT_WORDS = ("at", "arroba", "arobase")
 DOT_WORDS = ("dot", "punkt", "point", "punto")
+#: Domain endings that tell "ann at mail dot org" from "look at the dot on page one".
+ENDINGS = "com org net edu gov info biz io eu de at ch fr be es mx ar uk us ca au".split()
 
 #: Greek and Cyrillic letters and the Latin letters they look like.
 LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧονα", "ABEKMHOPCTXaeopcyxijsdABEZHIKMNOPTYXova", strict=True))
@@ -85,11 +87,11 @@ _FOREIGN = re.compile("[­Ͱ-֏٠-٩۰-۹०-९​-‍‐-―․⁠。﹒﹫﻿
 _SIGNS = {"․": ".", "。": ".", "﹒": ".", "﹫": "@"} | dict.fromkeys("‐‑‒–—―", "-") | dict.fromkeys("­​‌‍⁠﻿", "")
 
 _DIGIT = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + r")\b"
-_AT, _DOT = "|".join(AT_WORDS), "|".join(DOT_WORDS)
+_AT, _DOT, _ENDING = "|".join(AT_WORDS), "|".join(DOT_WORDS), "|".join(ENDINGS)
 _DOT_FORM = rf"(?:\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*|\s+(?:{_DOT})\s+)"
 _REWRITTEN = re.compile(
     rf"(?P<digit>\b{_DIGIT})(?:[ -](?=(?:{_DIGIT})))?"
-    rf"|(?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*|\s+(?:{_AT})\s+(?=[a-z0-9-]+{_DOT_FORM}))"
+    rf"|(?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*|\s+(?:{_AT})\s+(?=(?:[a-z0-9-]+{_DOT_FORM})+(?:{_ENDING})\b))"
     rf"|(?P<dot>{_DOT_FORM})"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_DIGIT}))"
     rf"|(?P<foreign>{_FOREIGN.pattern})",
