@@ -198,7 +198,7 @@ def backfill_index_bars(spark, root, end_date: dt.date = DEFAULT_END) -> DataFra
 def backfill_flows(spark, root, end_date: dt.date = DEFAULT_END) -> DataFrame:
     """The stored flow table from the yearly extracts, first landing per date."""
     wh = Warehouse(spark, fresh_dir(spark, "flows-backfill"))
-    return wh.write("flows", _flows(spark, root, end_date))
+    return jobs.reload_flows(wh, _flows(spark, root, end_date))
 
 
 def extract_flow_pages(spark, root) -> DataFrame:
@@ -268,8 +268,8 @@ def backfill_new_listings(spark, root, t: dt.datetime = DEFAULT_SPLIT) -> DataFr
     """Whole clean history of codes first seen in the feed landed at or after ``t``."""
     landed = _landed(spark, root).daily_bars()
     valid = cleaning.valid_bars(landed)
-    stored = valid.where(F.col("landed_at") < F.lit(t))
-    feed = valid.where(F.col("landed_at") >= F.lit(t))
+    stored = ingest.landed_before(valid, t)
+    feed = ingest.landed_from(valid, t)
     codes = ingest.new_codes(stored, feed)
     history = cleaning.dedupe_bars(landed).select(*BAR_COLUMNS).join(codes, "ts_code", "left_semi")
     listing = universe.lookup_list_date(codes, _instruments(spark, root))
@@ -389,8 +389,13 @@ def latest_bars(spark, root, n: int = 31) -> DataFrame:
     return screens.latest_bars(_clean_listed(spark, root), n)
 
 
+def _limit_runs(spark, root) -> DataFrame:
+    """Clean listed bars with limit flags and streaks, without the other indicators."""
+    return signals.limit_streaks(signals.limit_flags(_clean_listed(spark, root)))
+
+
 def _screen(spark, root, duration: int, times: int) -> DataFrame:
-    codes = screens.screen_limit_streaks(_enriched(spark, root), duration, times)
+    codes = screens.screen_limit_streaks(_limit_runs(spark, root), duration, times)
     out = f"{fresh_dir(spark, 'screens')}/rise_limit_times_{duration}_{times}"
     sinks.write_code_report(codes, out)
     return sinks.read_csv_report(spark, out, ["ts_code"])
@@ -407,7 +412,7 @@ def screen_limit_streaks_60_5(spark, root) -> DataFrame:
 
 
 def limit_up_board(spark, root) -> DataFrame:
-    return screens.limit_up_board(_enriched(spark, root))
+    return screens.limit_up_board(_limit_runs(spark, root))
 
 
 def streak_history(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame:

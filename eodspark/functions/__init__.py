@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: rounding, NULL handling, dates."""
 
-from eodspark.functions.dates import format_yyyymmdd, parse_yyyymmdd, to_date_value
+from eodspark.functions.dates import format_yyyymmdd, parse_yyyymmdd
 from eodspark.functions.numeric import (
     half_even_quotient,
     nan_to_null,
@@ -17,5 +17,4 @@ __all__ = [
     "positive_number",
     "round_half_even",
     "safe_divide",
-    "to_date_value",
 ]

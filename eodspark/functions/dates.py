@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,24 +15,3 @@ def parse_yyyymmdd(c) -> Column:
 def format_yyyymmdd(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.date_format(c, "yyyyMMdd")
-
-
-def to_date_value(value) -> dt.date:
-    """Accept a ``date``, a ``datetime``, ``yyyyMMdd`` or ``yyyy-MM-dd``."""
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    text = str(value).strip()
-    if len(text) == 8 and text.isdigit():
-        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
-    return dt.date.fromisoformat(text)
-
-
-def to_datetime_value(value) -> dt.datetime:
-    """Accept a ``datetime``, a ``date`` (midnight) or an ISO string."""
-    if isinstance(value, dt.datetime):
-        return value
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value).strip())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eodspark.operators.cleaning import dedupe_bars, valid_bars
@@ -20,12 +20,17 @@ from eodspark.schemas import BAR_COLUMNS
 TRACKED_INDICES = ("000300.SH", "399001.SZ", "399006.SZ", "000001.SH")
 
 
+def wall_clock(t: dt.datetime) -> Column:
+    """A time without zone, comparable with landing times whatever the session's zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def landed_before(landed: DataFrame, t: dt.datetime) -> DataFrame:
-    return landed.where(F.col("landed_at") < F.lit(t))
+    return landed.where(F.col("landed_at") < wall_clock(t))
 
 
 def landed_from(landed: DataFrame, t: dt.datetime) -> DataFrame:
-    return landed.where(F.col("landed_at") >= F.lit(t))
+    return landed.where(F.col("landed_at") >= wall_clock(t))
 
 
 def backfill_stock_bars(landed_bars: DataFrame, instruments: DataFrame, end_date: dt.date) -> DataFrame:
@@ -46,11 +51,6 @@ def backfill_index_bars(
     return clean.where(F.col("trade_date").between(F.lit(start), F.lit(end_date)))
 
 
-def first_landed_batch(landed: DataFrame) -> DataFrame:
-    """A landed batch reduced to its first valid row per session, with ``ingest_seq``."""
-    return dedupe_bars(landed)
-
-
 def new_codes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Codes in the feed with no stored row at all."""
     return feed.select("ts_code").distinct().join(stored.select("ts_code").distinct(), "ts_code", "left_anti")

@@ -127,11 +127,12 @@ def sentiment_index(basic: DataFrame, weights: dict | None = None, keep=()) -> D
 
     north = F.col("north_money")
     north_mean = F.col("north_money_5")
-    v1 = round_half_even(safe_divide(F.abs(north), F.abs(north_mean)), 2)
+    v1 = round_half_even(safe_divide(F.abs(north), F.when(F.abs(north_mean) < 1e-6, 0.0).otherwise(F.abs(north_mean))), 2)
     signed = F.when(north > 0, v1 * F.lit(wt["north_money"])).otherwise(-(v1 * F.lit(wt["north_money"])))
     cap = F.lit(wt["north_money_cap"])
     clamped = F.when(signed > cap, cap).when(signed < -cap, -cap).otherwise(signed)
-    north_v = F.when(north_mean == 0, cap * F.signum(north)).otherwise(clamped)
+    # Flows have at most a few decimals; a smaller mean is the rounding error of flows that cancel.
+    north_v = F.when(F.abs(north_mean) < 1e-6, cap * F.signum(north)).otherwise(clamped)
 
     factors = {
         "pct_chg_v": round_half_even(F.col("pct_chg") / F.lit(wt["pct_chg_scale"]), 2) * F.lit(wt["pct_chg"]),
@@ -261,13 +262,13 @@ factors AS (
     {_r_sql(_div("rise_limit_count", "rise_limit_count_5"), 2)} * 3.0 AS rise_limit_count_v,
     {_r_sql(_div("ema24_up", "ema24_up_5"), 2)} * 4.0 AS ema24_up_v,
     {_r_sql(_div("ma120_up", "ma120_up_5"), 2)} * 3.0 AS ma120_up_v,
-    {_r_sql(_div("abs(north_money)", "abs(north_money_5)"), 2)} AS north_money_v1,
+    {_r_sql(_div("abs(north_money)", "CASE WHEN abs(north_money_5) < 1e-6 THEN 0 ELSE abs(north_money_5) END"), 2)} AS north_money_v1,
     north_money, north_money_5
   FROM means
 ),
 northbound AS (
   SELECT * EXCLUDE (north_money, north_money_5, signed),
-    CASE WHEN north_money_5 = 0 THEN 4.0 * sign(north_money)
+    CASE WHEN abs(north_money_5) < 1e-6 THEN 4.0 * sign(north_money)
          WHEN signed > 4.0 THEN 4.0 WHEN signed < -4.0 THEN -4.0 ELSE signed END AS north_money_v
   FROM (
     SELECT *, CASE WHEN north_money > 0 THEN 3.0 * north_money_v1 ELSE -(3.0 * north_money_v1) END AS signed

@@ -24,7 +24,7 @@ from eodspark.operators import calendar as cal
 from eodspark.operators import cleaning, flows, indicators, ingest, sentiment, universe
 from eodspark.operators.appends import absent_rows
 from eodspark.plans.warehouse import Warehouse
-from eodspark.schemas import BAR_COLUMNS
+from eodspark.schemas import BAR_COLUMNS, REFRESH_FROM
 from eodspark.sources.extracts import Extracts
 from eodspark.sources.pages import extract_flow_pages
 from eodspark.sources.sinks import write_by_date
@@ -108,8 +108,38 @@ def _benchmark_mark(wh: Warehouse) -> dt.date:
     return _scalar(cal.high_water_mark(bench))
 
 
-def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END) -> dt.date | None:
-    """Insert the feed's absent raw keys; return the earliest session inserted.
+def reload_flows(wh: Warehouse, reloaded: DataFrame) -> DataFrame:
+    """Store flow rows, replacing only the dates that were reloaded."""
+    if not wh.exists("flows"):
+        return wh.write("flows", reloaded)
+    return wh.replace("flows", flows.replace_dates(wh.read("flows"), reloaded))
+
+
+def refresh_snapshots(feed: Extracts, wh: Warehouse, end_date: dt.date) -> None:
+    """Replace the instrument and calendar snapshots by the feed's, where it has them."""
+    instruments = universe.listed_instruments(feed.stock_list)
+    if instruments.take(1):
+        wh.replace("instruments", instruments)
+    calendar = cal.calendar_snapshot(cal.exchange_calendar(feed.trade_calendar), end_date)
+    if calendar.take(1):
+        wh.replace("calendar", calendar)
+
+
+def pending_refresh(wh: Warehouse) -> dt.date | None:
+    """The earliest session whose derived rows a stopped run left behind."""
+    return _scalar(wh.read("refresh_from").agg(F.min("trade_date"))) if wh.exists("refresh_from") else None
+
+
+def mark_refresh(wh: Warehouse, since: dt.date | None) -> None:
+    wh.write("refresh_from", wh.spark.createDataFrame([(since,)], REFRESH_FROM))
+
+
+def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date, page_date: dt.date | None = None) -> dt.date | None:
+    """Insert the feed's absent raw keys; return the earliest session to refresh.
+
+    That session is stored before the first row is appended, and a later run
+    starts from it if this one stops before the derived tables are refreshed.
+    Page-built flows are limited to ``page_date`` if it is given.
 
     Stock rows are limited to listed instruments from their listing date, as
     in a full build. Codes new to the store bring their whole history, index
@@ -132,7 +162,10 @@ def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END)
     stored_flows = wh.read("flows")
     vendor = flows.backfill_flows(feed.hsgt_flows, end_date)
     new_vendor = absent_rows(stored_flows, vendor, "trade_date")
-    new_pages = absent_rows(stored_flows.unionByName(new_vendor), page_flows(feed.flow_pages), "trade_date")
+    from_pages = page_flows(feed.flow_pages).where(F.col("trade_date") <= F.lit(end_date))
+    if page_date is not None:
+        from_pages = from_pages.where(F.col("trade_date") == F.lit(page_date))
+    new_pages = absent_rows(stored_flows.unionByName(new_vendor), from_pages, "trade_date")
     new_flows = new_vendor.unionByName(new_pages)
 
     staged = {
@@ -140,11 +173,10 @@ def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END)
         "index_bars": wh.stage("index_bars", new_index),
         "flows": wh.stage("flows", new_flows),
     }
-    earliest = None
+    starts = [pending_refresh(wh), *(_scalar(rows.agg(F.min("trade_date"))) for rows in staged.values())]
+    earliest = min((day for day in starts if day is not None), default=None)
+    mark_refresh(wh, earliest)
     for table, rows in staged.items():
-        first = _scalar(rows.agg(F.min("trade_date")))
-        if first is not None:
-            earliest = first if earliest is None else min(earliest, first)
         wh.append(table, rows)
     rejected = cleaning.quarantine_bars(feed.daily_bars)
     wh.append("quarantine", wh.stage("quarantine", absent_rows(wh.read("quarantine"), rejected, "ingest_seq")))
@@ -175,7 +207,9 @@ def refresh_derived(wh: Warehouse, since: dt.date | None) -> DataFrame:
     else:
         merged = stored.unionByName(absent_rows(stored, fresh, "trade_date"))
     wh.replace("sentiment_basic", merged)
-    return rescore(wh)
+    index = rescore(wh)
+    mark_refresh(wh, None)
+    return index
 
 
 def daily_update(
@@ -183,37 +217,45 @@ def daily_update(
     wh: Warehouse,
     as_of: dt.datetime,
     cutoff: dt.time = cal.DEFAULT_CUTOFF,
-    end_date: dt.date = DEFAULT_END,
 ) -> DataFrame:
     """Catch every layer up with a newly landed feed.
 
-    Pending days run from the stored benchmark's high-water mark to the clock.
+    The feed's instrument and calendar snapshots replace the stored ones first,
+    so newly listed codes come in with all of their landed history. Pending
+    days run from the stored benchmark's high-water mark to the clock; nothing
+    dated after them is stored. A run that stopped may simply be repeated.
     Returns the sentiment index rows dated after that mark. A second run with
     the same feed inserts nothing and leaves every table unchanged.
     """
     mark = _benchmark_mark(wh)
-    calendar = wh.read("calendar")
-    pending = cal.pending_days(calendar, mark, as_of, cutoff)
+    refresh_snapshots(feed, wh, as_of.date())
+    pending = cal.pending_days(wh.read("calendar"), mark, as_of, cutoff)
     last_pending = _scalar(pending.agg(F.max("trade_date")))
-    bound = end_date if last_pending is None else min(end_date, last_pending)
-    earliest = append_feed(feed, wh, max(bound, mark))
+    earliest = append_feed(feed, wh, last_pending or mark)
     index = refresh_derived(wh, earliest)
     return index.where(F.col("trade_date") > F.lit(mark)).select("trade_date", "v", "v_5")
 
 
 def replay_day(src: Extracts, wh: Warehouse, date: dt.date) -> DataFrame:
     """Insert the landed rows of one session where absent and recompute every
-    layer from that session on, ignoring the high-water mark."""
+    layer from that session on, ignoring the high-water mark.
+
+    Codes that the store does not know yet bring their whole history up to that
+    session; flows of other dates are not touched.
+    """
     day = date.strftime("%Y%m%d")
+    known = wh.read("stock_bars").select("ts_code").distinct().withColumn("_known", F.lit(True))
+    bars = src.daily_bars.where(F.col("trade_date") <= F.lit(day)).join(known, "ts_code", "left")
+    bars = bars.where((F.col("trade_date") == F.lit(day)) | F.col("_known").isNull()).select(*src.daily_bars.columns)
     one_day = Extracts(
-        daily_bars=src.daily_bars.where(F.col("trade_date") == F.lit(day)),
+        daily_bars=bars,
         index_daily=src.index_daily.where(F.col("trade_date") == F.lit(day)),
         stock_list=src.stock_list,
         trade_calendar=src.trade_calendar,
         hsgt_flows=src.hsgt_flows.where(F.col("trade_date") == F.lit(day)),
         flow_pages=src.flow_pages,
     )
-    earliest = append_feed(one_day, wh, date)
+    earliest = append_feed(one_day, wh, date, page_date=date)
     since = date if earliest is None else min(date, earliest)
     index = refresh_derived(wh, since)
     return index.where(F.col("trade_date") >= F.lit(date)).select("trade_date", "v", "v_5")
@@ -223,8 +265,7 @@ def repair_sentiment(src: Extracts, wh: Warehouse, date: dt.date, reload_flows:
     """Optionally reload flows up to ``date`` (replacing only reloaded dates),
     then recompute that day's sentiment row, replace it and rescore."""
     if reload_flows:
-        reloaded = flows.backfill_flows(src.hsgt_flows, date)
-        wh.replace("flows", flows.replace_dates(wh.read("flows"), reloaded))
+        reload_flows(wh, flows.backfill_flows(src.hsgt_flows, date))
     fresh = compute_sentiment_basic(wh, wh.read("stock_indicators"), wh.read("index_indicators"))
     row = fresh.where(F.col("trade_date") == F.lit(date))
     wh.replace("sentiment_basic", flows.replace_dates(wh.read("sentiment_basic"), row))

@@ -27,6 +27,7 @@ TABLES = {
     "cross_sections": schemas.STOCK_INDICATORS,
     "sentiment_basic": schemas.SENTIMENT_BASIC,
     "sentiment_index": schemas.SENTIMENT_INDEX,
+    "refresh_from": schemas.REFRESH_FROM,
 }
 
 

@@ -151,3 +151,6 @@ STREAM_INDICATORS = StructType(
         StructField("rise_limit_count", LongType()),
     ]
 )
+
+# The earliest session that derived tables have yet to take up; null when they are complete.
+REFRESH_FROM = StructType([StructField("trade_date", DateType())])

@@ -2,8 +2,8 @@
 
 Tables are Parquet folders. Cross-sections are partitioned by month and
 sorted by day, series by instrument, so a day or an instrument can be read
-alone; rewrites of a partitioned table replace only the partitions present
-in the new data.
+alone. A rewrite of cross-sections replaces only the days present in the new
+data, a rewrite by instrument the whole copy.
 """
 
 from __future__ import annotations
@@ -35,23 +35,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_partitions(df: DataFrame, path: str, column: str, newest_first_within: str | None = None) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it contains.
-
-    Rows are first hash-partitioned on ``column`` so each partition value is
-    written by one task as one file rather than one file per task.
-    """
-    out = df.repartition(column)
-    if newest_first_within is not None:
-        out = out.sortWithinPartitions(column, F.col(newest_first_within).desc())
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
 MONTH_COLUMN = "trade_month"
 
 
@@ -105,8 +88,12 @@ def read_cross_section(spark: SparkSession, path: str, day, schema: StructType |
 
 
 def write_by_instrument(enriched: DataFrame, path: str) -> None:
-    """One series per instrument under ``ts_code=<code>``, newest session first."""
-    write_partitions(enriched, path, "ts_code", newest_first_within="trade_date")
+    """One series per instrument under ``ts_code=<code>``, newest session first.
+
+    The whole earlier copy is replaced, so instruments that are gone do not stay.
+    """
+    series = enriched.repartition("ts_code").sortWithinPartitions("ts_code", F.col("trade_date").desc())
+    series.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ts_code").parquet(path)
 
 
 def export_csv_report(df: DataFrame, path: str, columns, order: str = "trade_date") -> None:
@@ -134,7 +121,7 @@ def read_csv_report(spark: SparkSession, path: str, columns) -> DataFrame:
 
 def write_code_report(codes: DataFrame, path: str) -> None:
     """A one-column headed CSV of codes."""
-    codes.select("ts_code").coalesce(1).sortWithinPartitions("ts_code").write.mode("overwrite").option(
+    codes.select("ts_code").repartition(1).sortWithinPartitions("ts_code").write.mode("overwrite").option(
         "header", True
     ).csv(path)
 

@@ -4,8 +4,7 @@ Each accepted bar is enriched once, from state carried across micro-batches
 instead of a recomputation of the history. Per instrument the state holds
 the last accepted session, the latest 250 closes (as integers in units of
 10^-4, for exact moving averages), the recurrence state of the EMAs, MACD
-and RSI, and the current limit-up streak; beside it the largest
-``ingest_seq`` handled, so copies landing in later files are skipped.
+and RSI, and the current limit-up streak.
 
 Rows are handled in ``ingest_seq`` order. A row is accepted when its session
 is after the instrument's last accepted session; otherwise it is late (a
@@ -15,8 +14,10 @@ values and the state untouched. Whole rows landed twice (same
 
 Plan of one micro-batch (``foreachBatch`` over a file stream):
 
-1. Rows already handled (``ingest_seq`` at or below the instrument's mark)
-   are dropped; copies of one landing collapse to one row.
+1. Landings that an earlier batch has handled (the same ``ingest_seq``) are
+   dropped; copies of one landing collapse to one row. Which rows are late
+   depends on the order in which files arrive; that each comes out once does
+   not.
 2. Rows that are late whatever their order are found with plain DataFrame
    operations: every landing of a session but its first in the batch, and
    every session at or before the stored last session. This is where
@@ -54,6 +55,7 @@ from eodspark import schemas
 from eodspark.sources.landed import landed_stream
 from eodspark.sources.sinks import table_exists
 from eodspark.functions import round_half_even
+from eodspark.operators.appends import absent_rows
 from eodspark.operators.cleaning import valid_bars
 from eodspark.operators.indicators import MA_PERIODS, PRICE_UNITS
 from eodspark.operators.recurrences import RecurrenceState
@@ -196,17 +198,21 @@ def previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataF
     return earlier.where(F.col(BATCH_COLUMN) == F.lit(newest)).select(*STATE_TABLE.fieldNames())
 
 
-def tag_batch(batch: DataFrame, state: DataFrame, instruments: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+def tag_batch(
+    batch: DataFrame, state: DataFrame, instruments: DataFrame, band: float = DEFAULT_BAND, handled: DataFrame | None = None
+) -> DataFrame:
     """The batch's new landings of listed codes, one per ``ingest_seq``, with
-    ``_candidate`` false where the row is late whatever its order."""
+    ``_candidate`` false where the row is late whatever its order.
+
+    ``handled`` holds the ``ingest_seq`` of every row of earlier batches; only
+    those very landings are left out, so files may arrive in any order."""
     listed = valid_bars(batch).join(instruments.select("ts_code"), "ts_code", "left_semi")
     flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
-    marks = state.select("ts_code", F.col("last_date").alias("_last_date"), F.col("last_seq").alias("_last_seq"))
-    fresh = (
-        flagged.dropDuplicates(["ingest_seq"])
-        .join(marks, "ts_code", "left")
-        .where(F.col("_last_seq").isNull() | (F.col("ingest_seq") > F.col("_last_seq")))
-    )
+    marks = state.select("ts_code", F.col("last_date").alias("_last_date"))
+    distinct = flagged.dropDuplicates(["ingest_seq"])
+    if handled is not None:
+        distinct = absent_rows(handled, distinct, "ingest_seq", prune_on="ingest_seq")
+    fresh = distinct.join(marks, "ts_code", "left")
     firsts = fresh.groupBy("ts_code", "trade_date").agg(F.min("ingest_seq").alias("_first_seq"))
     candidate = (F.col("ingest_seq") == F.col("_first_seq")) & (
         F.col("_last_date").isNull() | (F.col("trade_date") > F.col("_last_date"))
@@ -269,7 +275,11 @@ def process_batch(
     """
     spark = batch.sparkSession
     state = previous_state(spark, state_root, batch_id)
-    tagged = tag_batch(batch, state, instruments, band).persist()
+    handled = None
+    if table_exists(spark, sink_path):
+        earlier = StructType([StructField("ingest_seq", LongType()), StructField(BATCH_COLUMN, LongType())])
+        handled = spark.read.schema(earlier).parquet(sink_path).where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+    tagged = tag_batch(batch, state, instruments, band, handled).persist()
     try:
         rows, next_state = advance_tagged(tagged, state, f"{work_root}/{BATCH_COLUMN}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COLUMN}={batch_id}")
