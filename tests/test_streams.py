@@ -120,9 +120,10 @@ def test_relanded_history_is_late_without_reaching_the_state_step(spark):
     state = spark.createDataFrame(next_state.collect(), stream_ind.STATE_TABLE)
     assert [(r["last_date"], r["last_seq"]) for r in state.collect()] == [(dt.date(2024, 1, 6), 12)]
 
+    handled = spark.range(1, 13).toDF("ingest_seq")
     again = [_landing(code, d, 11.0, d + 13) for d in range(6)] + [_landing(code, 6, 11.0, 19), _landing(code, 0, 11.0, 3)]
     rows, _ = stream_ind.advance_tagged(
-        stream_ind.tag_batch(landed_bars(spark, again), state, instruments), state, f"{work}/2"
+        stream_ind.tag_batch(landed_bars(spark, again), state, instruments, handled=handled), state, f"{work}/2"
     )
     got = {r["ingest_seq"]: (r["late"], r["ma5"], r["rise_limit_count"]) for r in rows.collect()}
     assert sorted(got) == list(range(13, 20))
