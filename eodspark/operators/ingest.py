@@ -60,7 +60,6 @@ __all__ = [
     "TRACKED_INDICES",
     "backfill_index_bars",
     "backfill_stock_bars",
-    "first_landed_batch",
     "landed_before",
     "landed_from",
     "new_codes",

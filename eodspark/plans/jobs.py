@@ -261,10 +261,10 @@ def replay_day(src: Extracts, wh: Warehouse, date: dt.date) -> DataFrame:
     return index.where(F.col("trade_date") >= F.lit(date)).select("trade_date", "v", "v_5")
 
 
-def repair_sentiment(src: Extracts, wh: Warehouse, date: dt.date, reload_flows: bool = True) -> DataFrame:
+def repair_sentiment(src: Extracts, wh: Warehouse, date: dt.date, with_flows: bool = True) -> DataFrame:
     """Optionally reload flows up to ``date`` (replacing only reloaded dates),
     then recompute that day's sentiment row, replace it and rescore."""
-    if reload_flows:
+    if with_flows:
         reload_flows(wh, flows.backfill_flows(src.hsgt_flows, date))
     fresh = compute_sentiment_basic(wh, wh.read("stock_indicators"), wh.read("index_indicators"))
     row = fresh.where(F.col("trade_date") == F.lit(date))

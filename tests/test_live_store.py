@@ -82,6 +82,20 @@ def test_reloaded_flows_replace_only_their_dates(spark):
     assert {r.trade_date.day: r.hgt for r in found} == {1: 1.0, 2: 5.0, 3: 5.0}
 
 
+def test_repair_replaces_only_its_own_sentiment_row(spark, small):
+    src = Extracts.read(Landed(spark, small))
+    wh = _store(spark, src)
+    before = {r.trade_date: r for r in wh.read("sentiment_basic").collect()}
+    date = src.hsgt_flows.selectExpr("to_date(max(trade_date), 'yyyyMMdd')").first()[0]
+    other = before[max(d for d in before if d < date)].trade_date
+    lost = wh.read("sentiment_basic").withColumn("north_money", F.when(F.col("trade_date").isin(date, other), F.lit(-1.0)).otherwise(F.col("north_money")))
+    wh.replace("sentiment_basic", lost)
+    jobs.repair_sentiment(src, wh, date)
+    after = {r.trade_date: r for r in wh.read("sentiment_basic").collect()}
+    assert after[date] == before[date] and after[other].north_money == -1.0
+    assert {d for d in before if after[d] != before[d]} <= {other}
+
+
 def test_landing_times_do_not_depend_on_the_session_zone(spark, small):
     zone, found = spark.conf.get("spark.sql.session.timeZone"), set()
     try:
