@@ -31,9 +31,8 @@ BUCKET = 250_000
 HELD = 1_000_000
 #: Up to this many documents with one signature are paired at once; larger crowds go the longer way.
 CROWD = 16
-#: Cells of the histogram that rules out pairs, and of the small one that crowds carry.
-CELLS = 512
-FEW_CELLS = 128
+#: Cells of the small histogram that crowds carry; the one that rules out pairs has more than its set has shingles.
+FEW_CELLS = 256
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,7 +81,8 @@ def _described(documents: DataFrame) -> DataFrame:
             for key, text in zip(batch.key, batch.text, strict=True):
                 found = shingles(text)
                 if len(found):
-                    cells = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=CELLS)
+                    bits = max(FEW_CELLS.bit_length() - 1, len(found).bit_length())
+                    cells = np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
                     few = cells.reshape(FEW_CELLS, -1).sum(axis=1)
                     rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), _needed(found)))
                 else:
@@ -168,6 +168,7 @@ def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
     crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
     node, group, n = crowd.node.to_numpy(), crowd.component.to_numpy(), crowd.n.to_numpy()
     cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
+    rough = np.minimum(cells.reshape(len(cells), FEW_CELLS // 4, 4).sum(axis=2, dtype=np.int16), 255)
     outside = np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
@@ -175,8 +176,9 @@ def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
     for i in range(outside):
         for start, stop in ((i + 1, above[i]), (least[i], last[i])):
             if start < stop:
-                apart = np.abs(cells[start:stop] - cells[i]).sum(axis=1, dtype=np.int32)
-                near = np.flatnonzero((7 * apart <= n[start:stop] + n[i]) & (group[start:stop] != group[i])) + start
+                near = np.flatnonzero(group[start:stop] != group[i]) + start
+                for shape in (rough, cells):
+                    near = near[7 * np.abs(shape[near] - shape[i]).sum(axis=1, dtype=np.int32) <= n[near] + n[i]]
                 first.append(np.minimum(node[i], node[near]))
                 second.append(np.maximum(node[i], node[near]))
     return pd.DataFrame({"a": np.concatenate([np.empty(0, np.int64), *first]), "b": np.concatenate([np.empty(0, np.int64), *second])})
@@ -185,8 +187,12 @@ def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
 @F.pandas_udf(BooleanType())
 def _may_link(left: pd.Series, right: pd.Series, n: pd.Series) -> pd.Series:
     """Whether two histograms differ by no more than similar sets of ``n`` shingles together do."""
-    cells = [np.frombuffer(b"".join(side), np.uint8).reshape(-1, CELLS).astype(np.int16) for side in (left, right)]
-    return pd.Series(7 * np.abs(cells[0] - cells[1]).sum(axis=1, dtype=np.int64) <= n.to_numpy())
+    found = []
+    for a, b, most in zip(left, right, n, strict=True):
+        width = min(len(a), len(b))
+        a, b = (np.minimum(np.frombuffer(x, np.uint8).reshape(width, -1).sum(axis=1, dtype=np.int64), 255) for x in (a, b))
+        found.append(7 * int(np.abs(a - b).sum()) <= most)
+    return pd.Series(found, dtype=bool)
 
 
 @F.pandas_udf(BooleanType())
@@ -202,16 +208,23 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=bool)
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs of nodes that are similar enough, checked on their texts."""
-    side = lambda df, x: df.select([F.col(c).alias(f"{c}_{x}") for c in df.columns])
-    a, b = side(nodes, "a"), side(nodes, "b")
+def _side(df: DataFrame, name: str) -> DataFrame:
+    return df.select([F.col(c).alias(f"{c}_{name}") for c in df.columns])
+
+
+def _near(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs of nodes whose sizes and histograms allow a link."""
+    a, b = _side(nodes, "a"), _side(nodes, "b")
     near = pairs.join(a, pairs.a == a.node_a).join(b, pairs.b == b.node_b)
     near = near.where(F.least("n_a", "n_b") * 4 >= F.greatest("n_a", "n_b") * 3).where(_may_link("cells_a", "cells_b", F.col("n_a") + F.col("n_b")))
-    near = stored(near.select("a", "b"), "near-pairs")
+    return stored(near.select("a", "b"), "near-pairs")
+
+
+def _links(near: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs of nodes that are similar enough, checked on their texts."""
     wanted = near.select(F.col("a").alias("key")).union(near.select(F.col("b").alias("key"))).distinct()
     texts = stored(documents.join(wanted, "key"), "near-texts")
-    a, b = side(texts, "a"), side(texts, "b")
+    a, b = _side(texts, "a"), _side(texts, "b")
     both = near.join(b, near.b == b.key_b).join(a, near.a == a.key_a)
     return stored(both.where(_linked("text_a", "text_b")).select("a", "b").distinct(), "near-links")
 
@@ -267,8 +280,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of = classed.select("key", "node")
     pairs = met.where("crowd is null").select("a", "b").distinct()
     pairs = pairs.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    pairs = stored(pairs, "candidate-pairs")
-    joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
+    near = _near(pairs, nodes)
+    joined = components(_links(stored(near.groupBy("b").agg(F.min("a").alias("a")), "first-pairs"), documents))
 
     crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(classed.drop("cells"), "key").join(joined, "node", "left")
     crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"), "n", "few")
@@ -276,9 +289,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most"), members).where("least < most")
     mixed = mixed.groupBy("members").agg(F.min("crowd").alias("crowd")).select("crowd")
     apart = crowds.join(mixed, "crowd").groupBy("crowd").applyInPandas(_outsiders, "a long, b long")
-    left = stored(_apart(pairs, joined).union(apart).distinct(), "pairs-apart")
+    left = stored(_apart(near, joined).union(_near(apart.distinct(), nodes)).distinct(), "pairs-apart")
     if left.take(1):
-        joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))
+        joined = components(joined.toDF("a", "b").union(_links(left, documents)))
 
     found = classed.select("key", "node").join(joined, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
     return sets.join(found.distinct(), "key", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
