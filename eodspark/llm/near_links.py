@@ -270,12 +270,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pairs = stored(pairs, "candidate-pairs")
     joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
 
-    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(classed.drop("cells"), "key").join(joined, "node", "left")
-    crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"), "n", "few")
-    members = F.struct(F.bit_xor(F.xxhash64("node")), F.count("*")).alias("members")
-    mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most"), members).where("least < most")
-    mixed = mixed.groupBy("members").agg(F.min("crowd").alias("crowd")).select("crowd")
-    apart = crowds.join(mixed, "crowd").groupBy("crowd").applyInPandas(_outsiders, "a long, b long")
+    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(of, "key").join(joined, "node", "left")
+    crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"))
+    mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("crowd")
+    crowds = stored(crowds.join(mixed, "crowd").distinct(), "crowd-members")
+    members = [F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    differ = crowds.groupBy("crowd").agg(*members, F.count("*").alias("size")).groupBy("sum_1", "sum_2", "size").agg(F.min("crowd").alias("crowd"))
+    sized = classed.where("key = node").select("node", "n", "few")
+    apart = crowds.join(differ.select("crowd"), "crowd").join(sized, "node").groupBy("crowd").applyInPandas(_outsiders, "a long, b long")
     left = stored(_apart(pairs, joined).union(apart).distinct(), "pairs-apart")
     if left.take(1):
         joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))

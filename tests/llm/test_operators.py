@@ -63,6 +63,15 @@ def test_crowds_lose_no_link(spark):
     assert {r.doc_id: r.component for r in found} == {i: i - i % 2 for i in range(60)}
 
 
+def test_crowds_of_copies_lose_no_link(spark):
+    """Every text is there twice, and most links show only among the many texts with one passage."""
+    word = lambda *at: f"w{'x'.join(map(str, at))}"
+    texts = [" ".join([word(f, i) for i in range(12)] + [word(f, "a", i // 2), word(f, "b", i)]) for f in range(10) for i in range(20)]
+    rows = [(copy + i, text, "s", "") for copy in (0, 1000) for i, text in enumerate(texts)]
+    found = near_links.near_duplicates(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert {r.doc_id: r.component for r in found} == {r[0]: r[0] % 1000 // 2 * 2 for r in rows}
+
+
 def test_mix_reaches_targets_and_repeats(documents):
     takes = mixing.with_takes(documents).toPandas()
     assert len(takes) == documents.count() and takes.copies.max() <= 2
