@@ -88,16 +88,17 @@ _SIGNS = {"․": ".", "。": ".", "﹒": ".", "﹫": "@"} | dict.fromkeys("‐
 
 _DIGIT = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + r")\b"
 _AT, _DOT, _ENDING = "|".join(AT_WORDS), "|".join(DOT_WORDS), "|".join(ENDINGS)
-_DOT_FORM = rf"(?:\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*|\s+(?:{_DOT})\s+)"
+#: White space before a form, tried only where it begins, so that long gaps take no longer than others.
+_GAP = r"(?<!\s)\s++"
+_DOT_FORM = rf"(?:(?:{_GAP})?[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*|{_GAP}(?:{_DOT})\s+)"
 _REWRITTEN = re.compile(
     rf"(?P<digit>\b{_DIGIT})(?:[ -](?=(?:{_DIGIT})))?"
-    rf"|(?P<at>\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*|\s+(?:{_AT})\s+(?=(?:[a-z0-9-]+{_DOT_FORM})+(?:{_ENDING})\b))"
+    rf"|(?P<at>(?:{_GAP})?[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*|{_GAP}(?:{_AT})\s+(?=(?:[a-z0-9-]+{_DOT_FORM})+(?:{_ENDING})\b))"
     rf"|(?P<dot>{_DOT_FORM})"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|{_DIGIT}))"
     rf"|(?P<foreign>{_FOREIGN.pattern})",
     re.IGNORECASE,
 )
-_MARKS = re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]", re.IGNORECASE)
 
 
 @lru_cache(4096)
@@ -110,14 +111,6 @@ def _plain(char: str) -> str:
     return LOOK_ALIKES.get(char) or (chr(ord(char) - 0xFEE0) if "！" <= char <= "～" else char)
 
 
-def _may_be_disguised(text: str) -> bool:
-    """A quick test that lets texts through only if some rewriting could matter."""
-    if not text.isascii() and _FOREIGN.search(text):
-        return True
-    words = text.lower().split()
-    return any(w in words for w in DOT_WORDS) or sum(map(_DIGIT_OF.__contains__, words)) > 3 or bool(_MARKS.search(text))
-
-
 def normalised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     """The rewritten text and its pieces: start there, start and end in the source, whether it was changed."""
     parts: list[str] = []
@@ -150,9 +143,9 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     One that overlaps a plain identifier of its kind is left out, unless it is
     an address that starts or ends further out.
     """
-    if not _may_be_disguised(text):
-        return []
     new, pieces = normalised(text)
+    if not any(p[3] for p in pieces):
+        return []
     starts = [p[0] for p in pieces]
     found = []
     for start, end, kind in plain_identifiers(new):

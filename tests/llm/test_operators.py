@@ -126,6 +126,16 @@ def test_identifiers_plain_and_disguised():
     assert identifiers.disguised_identifiers("look at the dot on page one. At ten. Point three", []) == []
 
 
+def test_every_disguise_is_found_without_other_hints():
+    """The numbers are made up for the test."""
+    card = "four-one-one-one-one-one-one-one-one-one-one-one-one-one-one-one"
+    for hidden in ("plus 49 170 1234567", "4111 1111 1111 111 one", "+1 202 five 55 0143", card):
+        whole = f"say {hidden} now"
+        found = identifiers.disguised_identifiers(whole, identifiers.plain_identifiers(whole))
+        assert [whole[a:b] for a, b, _ in found] == [hidden]
+    assert identifiers.disguised_identifiers("one" + " " * 200_000 + "two", []) == []
+
+
 def test_identifiers_base_rules_match_plain_patterns():
     """The linear search for addresses finds what the plain pattern finds."""
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
