@@ -54,7 +54,14 @@ def _band(n: int) -> int:
 
 
 def _partition(hashes: np.ndarray, count: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+    """The partition of each hash, of ``count`` (at least 5) in all.
+
+    More partitions come from halving 5, 10, 20 ... equal ones in turn. So they
+    only split those of a smaller count, and a set never fills fewer of them.
+    """
+    equal = 5 << (count // 5).bit_length() - 1
+    half = (hashes >> np.uint64(32)) * np.uint64(2 * equal) >> np.uint64(32)
+    return np.where(half < np.uint64(2 * (count - equal)), half, half | np.uint64(1))
 
 
 def _needed(hashes: np.ndarray) -> int:
@@ -62,7 +69,7 @@ def _needed(hashes: np.ndarray) -> int:
 
     Similar sets of sizes a and b differ in at most (a + b) / 7 shingles.
     """
-    count = 1 + (2 << _band(len(hashes))) * 31 // 100
+    count = 5 << max(0, _band(len(hashes)) - 3)
     while 7 * (1 + np.count_nonzero(np.diff(_partition(hashes, count)))) <= 2 * len(hashes):
         count += 1 + count // 20
     return count

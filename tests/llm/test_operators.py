@@ -55,6 +55,14 @@ def test_every_set_has_enough_partitions():
         assert len(np.unique(near_links._partition(hashes, count))) > 2 * n / 7
 
 
+def test_more_partitions_never_fill_fewer():
+    """So a set keeps enough of them where others of its band need more."""
+    for places in ([0.49, 0.495, 0.505, 0.51], np.random.default_rng(1).random(12)):
+        hashes = np.sort((np.array(places) * 2.0**64).astype(np.uint64))
+        filled = [len(np.unique(near_links._partition(hashes, count))) for count in range(5, 400)]
+        assert filled == sorted(filled) and filled[-1] > filled[0]
+
+
 def test_crowds_lose_no_link(spark):
     """Texts that share one passage, among them pairs that are alike in the rest too."""
     passage = prose(5, 60)
