@@ -31,6 +31,12 @@ BUCKET = 250_000
 HELD = 1_000_000
 #: Up to this many documents with one signature are paired at once; larger crowds go the longer way.
 CROWD = 16
+#: A signature of more documents than this is hot: no worker gathers all of them.
+HOT = 250_000
+#: One document in so many is looked at to find hot signatures.
+ONE_IN = 100
+#: Members of a crowd in one block; a worker compares two blocks at a time.
+MEMBERS = 10_000
 #: Cells of the histogram that rules out pairs, and of the small one that crowds carry.
 CELLS = 512
 FEW_CELLS = 128
@@ -99,8 +105,8 @@ def _described(documents: DataFrame) -> DataFrame:
     return documents.mapInPandas(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
 
 
-def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int) -> DataFrame:
-    """The signatures of all documents, packed by bucket.
+def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
+    """The signatures of all documents, packed by bucket; each hot one has a negative bucket of its own.
 
     A set enters its own band and, if a similar one may be there, the next.
     Sets that a task has met before are left out; their copies are linked anyway.
@@ -109,6 +115,9 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int)
     def pack(signs: list[np.ndarray], keys: list[np.ndarray], guests: list[np.ndarray]) -> pd.DataFrame:
         sign, key, guest = map(np.concatenate, (signs, keys, guests))
         bucket = ((sign >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        if len(hot):
+            name = bucket << 32 | sign.astype(np.uint32).astype(np.int64)
+            bucket = np.where(np.isin(name, hot), ~np.searchsorted(hot, name), bucket)
         order = np.argsort(bucket, kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])]
@@ -141,12 +150,29 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int)
     return documents.mapInPandas(sign, "bucket long, signs binary, keys binary, guests binary")
 
 
+def _hot(documents: DataFrame, partitions: dict[int, int], buckets: int) -> np.ndarray:
+    """The hot signatures, each with its bucket in the upper half, estimated from a part of the documents."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            signs = np.frombuffer(b"".join(batch.signs), np.uint32).astype(np.int64)
+            names = np.repeat(batch.bucket.to_numpy(), [len(x) // 4 for x in batch.signs]) << 32 | signs
+            yield pd.DataFrame(dict(zip(("sign", "n"), np.unique(names, return_counts=True), strict=True)))
+
+    some = documents.where(F.pmod(F.xxhash64("key"), F.lit(ONE_IN)) == 0)
+    counts = _signatures(some, partitions, buckets, np.empty(0, np.int64)).mapInPandas(count, "sign long, n long").groupBy("sign").agg(F.sum("n").alias("n"))
+    return np.array(sorted(r.sign for r in counts.where(F.col("n") * ONE_IN > HOT).collect()), np.int64)
+
+
 def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     """Pairs with a common signature (``crowd`` null), and who is in a crowd with one signature.
 
-    A crowd's pairs are only those of its least key with each other member.
+    A crowd's pairs are only those of its least key with each other member. Of
+    a hot signature, whose documents come in parts, only the members are told.
     """
     join = lambda column, kind: np.frombuffer(b"".join(bucket[column]), kind)
+    if bucket.bucket.iloc[0] < 0:
+        return pd.DataFrame({"crowd": bucket.bucket.iloc[0], "a": join("keys", np.int64), "b": join("keys", np.int64)})
     sign, key, guest = join("signs", np.uint32), join("keys", np.int64), join("guests", bool)
     order = np.lexsort((key, sign))
     sign, key, guest = sign[order], key[order], guest[order]
@@ -161,13 +187,13 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     members, least = key[large], np.repeat(key[starts], size)[large]
     pairs = pd.DataFrame({"a": np.concatenate([*first, least]), "b": np.concatenate([*second, members])}).drop_duplicates()
     crowd = pd.DataFrame({"crowd": np.int64(bucket.bucket.iloc[0]) << 32 | sign[large].astype(np.int64), "a": members, "b": members})
-    return pd.concat([pairs[pairs.a != pairs.b].assign(crowd=None), crowd.astype({"crowd": object})])[["crowd", "a", "b"]]
+    return pd.concat([x.astype({"crowd": "Int64"}) for x in (pairs[pairs.a != pairs.b].assign(crowd=pd.NA), crowd)])[["crowd", "a", "b"]]
 
 
 def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
     """Pairs of a crowd from different components whose histograms allow a link.
 
-    Those outside its largest component are each compared with all after them,
+    Of two blocks, only pairs across them count. Those outside its largest component are each compared with all after them,
     so a crowd that is nearly one component costs little.
     """
     crowd = crowd.drop_duplicates("node").sort_values("n")
@@ -175,6 +201,8 @@ def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
     crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
     node, group, n = crowd.node.to_numpy(), crowd.component.to_numpy(), crowd.n.to_numpy()
     cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
+    block = crowd.block.to_numpy()
+    alone = block.min() == block.max()
     outside = np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
@@ -183,7 +211,8 @@ def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
         for start, stop in ((i + 1, above[i]), (least[i], last[i])):
             if start < stop:
                 apart = np.abs(cells[start:stop] - cells[i]).sum(axis=1, dtype=np.int32)
-                near = np.flatnonzero((7 * apart <= n[start:stop] + n[i]) & (group[start:stop] != group[i])) + start
+                meet = (group[start:stop] != group[i]) & (alone | (block[start:stop] != block[i]))
+                near = np.flatnonzero((7 * apart <= n[start:stop] + n[i]) & meet) + start
                 first.append(np.minimum(node[i], node[near]))
                 second.append(np.maximum(node[i], node[near]))
     return pd.DataFrame({"a": np.concatenate([np.empty(0, np.int64), *first]), "b": np.concatenate([np.empty(0, np.int64), *second])})
@@ -262,17 +291,23 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ship_package(documents.sparkSession)
     documents = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     sets = stored(_described(documents), "shingle-sets")
-    bands = sets.where("n > 0").groupBy(F.floor(F.log2("n") + 1e-12).cast("int").alias("band")).agg(F.max("needed").alias("count"), F.sum("n").alias("n")).collect()
+    bands = sets.where("n > 0").groupBy(F.floor(F.log2("n") + 1e-12).cast("int").alias("band")).agg(F.max("needed").alias("count"), F.sum("n").alias("n"), F.count("*").alias("sets")).collect()
     buckets = max(1, round(0.65 * sum(r.n for r in bands) / BUCKET))
-    packed = _signatures(documents, {r.band: r["count"] for r in bands}, buckets)
-    met = stored(packed.groupBy("bucket").applyInPandas(_meetings, "crowd long, a long, b long"), "meetings")
+    partitions = {r.band: r["count"] for r in bands}
+    hot = _hot(documents, partitions, buckets) if sum(r.sets for r in bands) > HOT else np.empty(0, np.int64)
+    packed = _signatures(documents, partitions, buckets, hot).withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
+    met = stored(packed.groupBy("bucket", "part").applyInPandas(_meetings, "crowd long, a long, b long"), "meetings")
 
     same = ["high", "low", "n"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "set-classes")
     classed = stored(sets.where("n > 0").join(classes, same).select("key", "node", "n", "cells", "few"), "set-nodes")
     nodes = classed.where("key = node").select("node", "n", "cells")
     of = classed.select("key", "node")
-    pairs = met.where("crowd is null").select("a", "b").distinct()
+    pairs = met.where("crowd is null").select("a", "b")
+    if len(hot):
+        members = met.where("crowd < 0").select("crowd", "b")
+        pairs = pairs.union(members.join(members.groupBy("crowd").agg(F.min("b").alias("a")), "crowd").where("a < b").select("a", "b"))
+    pairs = pairs.distinct()
     pairs = pairs.join(of.toDF("a", "x"), "a").join(of.toDF("b", "y"), "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     pairs = stored(pairs, "candidate-pairs")
     joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
@@ -284,7 +319,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     members = [F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
     differ = crowds.groupBy("crowd").agg(*members, F.count("*").alias("size")).groupBy("sum_1", "sum_2", "size").agg(F.min("crowd").alias("crowd"))
     sized = classed.where("key = node").select("node", "n", "few")
-    apart = crowds.join(differ.select("crowd"), "crowd").join(sized, "node").groupBy("crowd").applyInPandas(_outsiders, "a long, b long")
+    differ = differ.select("crowd", F.ceil(F.col("size") / MEMBERS).cast("int").alias("blocks"))
+    dealt = crowds.join(differ, "crowd").join(sized, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    apart = dealt.groupBy("crowd", "first", "second").applyInPandas(_outsiders, "a long, b long")
     left = stored(_apart(pairs, joined).union(apart).distinct(), "pairs-apart")
     if left.take(1):
         joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))

@@ -80,6 +80,27 @@ def test_crowds_of_copies_lose_no_link(spark):
     assert {r.doc_id: r.component for r in found} == {r[0]: r[0] % 1000 // 2 * 2 for r in rows}
 
 
+def test_no_worker_holds_a_whole_crowd(spark, monkeypatch):
+    """With low limits, groups stay small and the links are the same."""
+    meetings, outsiders = near_links._meetings, near_links._outsiders
+
+    def small_meetings(bucket):
+        signs = np.frombuffer(b"".join(bucket.signs), np.uint32)
+        assert bucket.bucket.iloc[0] < 0 and len(bucket) == 1 or np.unique(signs, return_counts=True)[1].max() <= 30
+        return meetings(bucket)
+
+    def small_outsiders(crowd):
+        assert len(crowd) < 60
+        return outsiders(crowd)
+
+    for name, value in {"HOT": 30, "ONE_IN": 1, "MEMBERS": 10, "_meetings": small_meetings, "_outsiders": small_outsiders}.items():
+        monkeypatch.setattr(near_links, name, value, raising=False)
+    word = lambda *at: f"w{'x'.join(map(str, at))}"
+    texts = [" ".join([word(i) for i in range(12)] + [word("a", i // 2), word("b", i)]) for i in range(120)]
+    found = near_links.near_duplicates(spark.createDataFrame([(i, t, "s", "") for i, t in enumerate(texts)], DOCUMENT)).collect()
+    assert {r.doc_id: r.component for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_mix_reaches_targets_and_repeats(documents):
     takes = mixing.with_takes(documents).toPandas()
     assert len(takes) == documents.count() and takes.copies.max() <= 2
