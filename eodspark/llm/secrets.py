@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from eodspark.llm.common import corpus_table, stored
 from eodspark.session import ship_package
 
-FINDING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Equals signs belong to a finding only as padding at its end; before it they assign it to a name.
+FINDING = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:=++(?![A-Za-z0-9+/_-]))?")
 #: Characters on either side of a finding that count as its neighbourhood.
 NEAR = 60
 CREDENTIAL_WORDS = frozenset("token secret password passwd pwd key apikey api auth bearer credential credentials private access".split())

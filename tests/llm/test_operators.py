@@ -215,3 +215,16 @@ def test_secrets_are_masked_and_harmless_strings_stay(spark):
     assert all(masked[i] == text.replace(key(i), "[secret]") for i, text, _ in rows)
     assert masked[60] is None and masked[61] == ""
     assert secrets.train(df.where("false")).trees == ()
+
+
+def test_unquoted_assignments_are_masked(spark):
+    """The credentials are made up for the test."""
+    key = lambda i: "".join(random.Random(i).choices("0123456789abcdef", k=40))
+    forms = ("token={}", "export AWS_SECRET_ACCESS_KEY={}", "https://host/a?token={}&page=2", "password={}==")
+    rows = [(i, f"{prose(i, 20)} {forms[i % 4].format(key(i))} {prose(i, 9)} 4111111111111111 bangisbangislatmer", "s") for i in range(60)]
+    quoted = [(100 + i, f'{prose(i, 20)} token = "{key(100 + i)}" {prose(i, 9)} 4111111111111111 bangisbangislatmer', "s") for i in range(60)]
+    schema = "doc_id long, text string, source string"
+    df = spark.createDataFrame(rows, schema)
+    for known in (df, spark.createDataFrame(quoted, schema)):
+        masked = {r.doc_id: r.text for r in secrets.without_secrets(df, secrets.train(known)).collect()}
+        assert all(masked[i] == text.replace(key(i) + "==" * (i % 4 == 3), "[secret]") for i, text, _ in rows)
