@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,7 @@ def _covered(value: str, dictionary: frozenset[str]) -> float:
 
 
 def features(finding: Finding, dictionary: frozenset[str]) -> list[float]:
-    value = finding.value[:4096]  # of one string; the text itself is read whole
+    value = finding.value
     kinds = [_kind(c) for c in value]
     near = finding.neighbours()
     counts = Counter(value)
@@ -139,12 +140,12 @@ def _grow(x: np.ndarray, y: np.ndarray, depth: int, rng: np.random.Generator):
     return best[1], best[2], _grow(x[below], y[below], depth - 1, rng), _grow(x[~below], y[~below], depth - 1, rng)
 
 
-def fit(labelled: list[tuple[Finding, int]], dictionary: frozenset[str], trees: int = 30, depth: int = 6, seed: int = 7) -> Forest:
-    """Train on labelled findings; without any, nothing is a secret."""
+def fit(labelled: list[tuple[list[float], int]], dictionary: frozenset[str], trees: int = 30, depth: int = 6, seed: int = 7) -> Forest:
+    """Train on the features of labelled findings; without any, nothing is a secret."""
     if not labelled:
         return Forest((), dictionary)
     rng = np.random.default_rng(seed)
-    x, y = np.array([features(f, dictionary) for f, _ in labelled]), np.array([label for _, label in labelled], float)
+    x, y = np.array([row for row, _ in labelled]), np.array([label for _, label in labelled], float)
     groups = [g for g in (np.flatnonzero(y == 0), np.flatnonzero(y == 1)) if len(g)]
     draw = lambda: np.concatenate([rng.choice(g, min(2000, max(map(len, groups)))) for g in groups])
     return Forest(tuple(_grow(x[rows], y[rows], depth, rng) for rows in (draw() for _ in range(trees))), dictionary)
@@ -154,29 +155,32 @@ def train(documents: DataFrame, text: str = "text", path: str = "source", sample
     """Fit on the settled findings of about ``sampled`` documents, chosen by a hash of their text.
 
     The dictionary holds the ``words`` words of four letters or more that most
-    of these documents use.
+    of all documents use.
     """
     ship_package(documents.sparkSession)
     share = min(1.0, sampled / max(1, documents.count()))
     sample = documents.select(F.col(text).alias("text"), F.col(path).cast("string").alias("path")).where(
         F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     )
-    common = sample.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b\p{L}{4,12}\b"), F.lit(0)))).alias("word"))
+    common = documents.select(F.col(text).alias("text")).select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b\p{L}{4,12}\b"), F.lit(0)))).alias("word"))
     counted = common.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect()
 
+    dictionary = frozenset(r.word for r in counted)
+
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for whole, source in zip(batch.text, batch.path, strict=True):
-                found = (Finding.within(whole, m, source) for m in FINDING.finditer(whole))
-                rows += [(f.value[:4096], f.before, f.after, f.path, label) for f in found if (label := settled_label(f)) is not None]
-            yield pd.DataFrame(rows, columns=["value", "before", "after", "path", "label"])
-
-    columns = ["value", "before", "after", "path", "label"]
-    settled = sample.mapInPandas(settle, "value string, before string, after string, path string, label int").distinct()
-    ordered = stored(settled.withColumn("order", F.xxhash64(*columns)), "settled-findings")
-    rows = [r for label in (0, 1) for r in ordered.where(F.col("label") == label).orderBy("order", *columns).limit(sampled // 4).collect()]
-    return fit([(Finding(r.value, r.before, r.after, r.path), r.label) for r in rows], frozenset(r.word for r in counted))
+                for match in FINDING.finditer(whole):
+                    found = Finding.within(whole, match, source)
+                    if (label := settled_label(found)) is not None:
+                        name = "\0".join((found.value, found.before, found.after, found.path)).encode("utf-8", "replace")
+                        rows.append((blake2b(name, digest_size=16).hexdigest(), features(found, dictionary), label))
+            yield pd.DataFrame(rows, columns=["name", "features", "label"])
+
+    settled = stored(sample.mapInPandas(settle, "name string, features array<double>, label int").dropDuplicates(["name"]), "settled-findings")
+    rows = [r for label in (0, 1) for r in settled.where(F.col("label") == label).orderBy("name").limit(sampled // 4).collect()]
+    return fit([(r.features, r.label) for r in rows], dictionary)
 
 
 _FOUND = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))

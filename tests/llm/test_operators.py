@@ -228,3 +228,11 @@ def test_unquoted_assignments_are_masked(spark):
     for known in (df, spark.createDataFrame(quoted, schema)):
         masked = {r.doc_id: r.text for r in secrets.without_secrets(df, secrets.train(known)).collect()}
         assert all(masked[i] == text.replace(key(i) + "==" * (i % 4 == 3), "[secret]") for i, text, _ in rows)
+
+
+def test_whole_findings_and_all_documents_count(spark):
+    """Of a long string the end counts too; the dictionary is that of all documents, however few are sampled."""
+    long = secrets.Finding("a" * 5000 + "0" * 5000, "", "", "")
+    assert secrets.features(long, frozenset())[2] == 0.5
+    df = spark.createDataFrame([(i, f"{WORDS[i]} common", "s") for i in range(60)], "doc_id long, text string, source string")
+    assert secrets.train(df, sampled=1).dictionary == {*WORDS[:60], "common"}
