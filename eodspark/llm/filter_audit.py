@@ -8,6 +8,7 @@ combinations, so the effect of all 120 orders follows from the counts alone.
 
 from __future__ import annotations
 
+import json
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,11 +98,11 @@ def failure_counts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def order_effects(counts: DataFrame) -> DataFrame:
     """What each filter removes at each step of all orders, from :func:`failure_counts`."""
     steps = [
-        ("".join(order), at + 1, BITS[letter], sum(BITS[x] for x in order[:at]))
+        {"filter_order": "".join(order), "step": at + 1, "own": BITS[letter], "earlier": sum(BITS[x] for x in order[:at])}
         for order in permutations(BITS)
         for at, letter in enumerate(order)
     ]
-    table = F.array(*(F.struct(F.lit(o).alias("filter_order"), F.lit(s).alias("step"), F.lit(f).alias("own"), F.lit(e).alias("earlier")) for o, s, f, e in steps))
+    table = F.from_json(F.lit(json.dumps(steps)), "array<struct<filter_order string, step int, own int, earlier int>>")
     rows = counts.select("*", F.explode(table).alias("at")).select("part", "bits", "documents", "good", "toxic", "at.*")
     fails = F.col("bits").bitwiseAND(F.col("own")) > 0
     gone = F.col("bits").bitwiseAND(F.col("earlier")) > 0

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eodspark.llm.common import corpus_table
+from eodspark.llm.common import corpus_table, stored
 
 #: Rules on news and shop hosts: host, folder, verdict.
 RULES = [
@@ -78,9 +78,10 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, key: str = "page_id", url:
         (F.size(F.split("path", "/")) - 1).alias("_folders"),
         (F.col("verdict") == "block").cast("int").alias("_block"),
     )
-    listed = named.groupBy("_rule").agg(F.max("_block").alias("_block")).select("_block", F.sha2("_rule", 256).alias("_digest"))
-    listed = listed.withColumn("_short", F.substring("_digest", 1, PREFIX_DIGITS))
-    deepest = named.agg(F.coalesce(F.max("_labels"), F.lit(1)), F.coalesce(F.max("_folders"), F.lit(1))).first()
+    listed = named.groupBy("_rule", "_labels", "_folders").agg(F.max("_block").alias("_block")).withColumn("_digest", F.sha2("_rule", 256))
+    # Stored, the rules have a known size, and Spark broadcasts them only while they are few.
+    listed = stored(listed.withColumn("_short", F.substring("_digest", 1, PREFIX_DIGITS)).drop("_rule"), "url-rules")
+    deepest = listed.agg(F.coalesce(F.max("_labels"), F.lit(1)), F.coalesce(F.max("_folders"), F.lit(1))).first()
 
     def parsed(df: DataFrame) -> DataFrame:
         host, path = host_and_path(F.col("_url"))
