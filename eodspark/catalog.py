@@ -198,7 +198,7 @@ def backfill_index_bars(spark, root, end_date: dt.date = DEFAULT_END) -> DataFra
 def backfill_flows(spark, root, end_date: dt.date = DEFAULT_END) -> DataFrame:
     """The stored flow table from the yearly extracts, first landing per date."""
     wh = Warehouse(spark, fresh_dir(spark, "flows-backfill"))
-    return jobs.reload_flows(wh, _flows(spark, root, end_date))
+    return jobs.repair_flows(_landed(spark, root).hsgt_flows(), wh, end_date).drop("reloaded")
 
 
 def extract_flow_pages(spark, root) -> DataFrame:
@@ -214,9 +214,10 @@ def northbound_flow(spark, root) -> DataFrame:
 def append_flows(spark, root) -> DataFrame:
     """Stored flows plus page-built rows for absent dates, appended to the flow table."""
     wh = Warehouse(spark, fresh_dir(spark, "flows-append"))
-    stored = wh.write("flows", _flows(spark, root))
-    wh.append("flows", wh.stage("flows", absent_rows(stored, northbound_flow(spark, root), "trade_date")))
-    return wh.read("flows")
+    landed = _landed(spark, root)
+    stored = wh.write("flows", jobs.vendor_flows(landed.hsgt_flows(), DEFAULT_END))
+    wh.append("flows", absent_rows(stored, jobs.page_flows(landed.flow_pages()), "trade_date"))
+    return wh.read("flows").select(*schemas.FLOW_COLUMNS)
 
 
 def flow_reconciliation(spark, root) -> DataFrame:
@@ -459,10 +460,10 @@ def sentiment_index_compat(spark, root) -> DataFrame:
 def append_sentiment_basic(spark, root, cut: dt.date = DEFAULT_SPLIT.date()) -> DataFrame:
     """Sentiment rows before ``cut`` as the store, then later dates appended where absent."""
     wh = Warehouse(spark, fresh_dir(spark, "sentiment-append"))
-    basic = wh.stage("sentiment_basic", _basic(spark, root))
-    stored = wh.write("sentiment_basic", basic.where(F.col("trade_date") < F.lit(cut)))
-    new = basic.where(F.col("trade_date") >= F.lit(cut))
-    wh.append("sentiment_basic", wh.stage("sentiment_basic", absent_rows(stored, new, "trade_date")))
+    with wh.scratch() as store:
+        basic = store(_basic(spark, root))
+        stored = wh.write("sentiment_basic", basic.where(F.col("trade_date") < F.lit(cut)))
+        wh.append("sentiment_basic", absent_rows(stored, basic.where(F.col("trade_date") >= F.lit(cut)), "trade_date"))
     return wh.read("sentiment_basic")
 
 
@@ -519,30 +520,6 @@ def full_build(spark, root, end_date: dt.date = DEFAULT_END) -> DataFrame:
     return jobs.full_build(Extracts.read(_landed(spark, root)), wh, end_date)
 
 
-def daily_update(spark, root, t: dt.datetime = DEFAULT_SPLIT, as_of: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
-    """A store built from what had landed before ``t``, caught up with what landed since."""
-    src = Extracts.read(_landed(spark, root))
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    jobs.full_build(src.landed_before(t), wh)
-    return jobs.daily_update(src.landed_since(t), wh, as_of)
-
-
-def replay_day(spark, root, date: dt.date = dt.date(2025, 12, 31), t: dt.datetime = DEFAULT_SPLIT) -> DataFrame:
-    """A store built from what had landed before ``t``, then one session replayed through every layer."""
-    src = Extracts.read(_landed(spark, root))
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    jobs.full_build(src.landed_before(t), wh)
-    return jobs.replay_day(src, wh, date)
-
-
-def repair_sentiment(spark, root, date: dt.date = dt.date(2025, 12, 31), reload_flows: bool = True) -> DataFrame:
-    """A full store, then one day's sentiment row re-supplied after a flow reload."""
-    src = Extracts.read(_landed(spark, root))
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    jobs.full_build(src, wh)
-    return jobs.repair_sentiment(src, wh, date, reload_flows)
-
-
 # ---------------------------------------------------------------- streams
 
 

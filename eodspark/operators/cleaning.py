@@ -84,6 +84,12 @@ def dedupe_bars(landed: DataFrame) -> DataFrame:
     return clean.select("ts_code", "trade_date", *BAR_VALUES, "ingest_seq")
 
 
+def latest_bars_landed(landed: DataFrame) -> DataFrame:
+    """Per ``(ts_code, trade_date)`` the valid row landed last, as the vendor has corrected it."""
+    newest_first = valid_bars(landed).drop("landed_at").withColumn("ingest_seq", -F.col("ingest_seq"))
+    return first_landed(newest_first).select("ts_code", "trade_date", *BAR_VALUES)
+
+
 def late_bar_report(landed: DataFrame) -> DataFrame:
     """Valid rows that landed after a later session of the same instrument.
 

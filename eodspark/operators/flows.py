@@ -24,6 +24,12 @@ def backfill_flows(hsgt: DataFrame, end_date: dt.date, start: dt.date = FLOWS_ST
     return first_landed(rows, key=("trade_date",)).select(*FLOW_COLUMNS)
 
 
+def latest_flows(hsgt: DataFrame) -> DataFrame:
+    """One row per date from the extracts; the last restatement wins."""
+    rows = hsgt.select(parse_yyyymmdd("trade_date").alias("trade_date"), *FLOW_VALUES, (-F.col("ingest_seq")).alias("ingest_seq"))
+    return first_landed(rows.where(F.col("trade_date").isNotNull()), key=("trade_date",)).select(*FLOW_COLUMNS)
+
+
 def replace_dates(stored: DataFrame, reloaded: DataFrame, key: str = "trade_date") -> DataFrame:
     """Stored rows whose date was not reloaded, plus every reloaded row."""
     kept = stored.join(reloaded.select(key), key, "left_anti")

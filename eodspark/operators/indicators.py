@@ -16,10 +16,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from eodspark.functions import half_even_quotient, round_half_even
 from eodspark.operators.recurrences import RAW_COLUMNS, series_recurrences
+from eodspark.operators.series import MA_PERIODS, PRICE_UNITS, SeriesState
 from eodspark.operators.signals import (
     DEFAULT_BAND,
     direction_flags,
@@ -29,8 +30,7 @@ from eodspark.operators.signals import (
 )
 from eodspark.schemas import BAR_COLUMNS, INDICATOR_COLUMNS, SIGNAL_COLUMNS
 
-MA_PERIODS = (5, 20, 60, 120, 250)
-PRICE_UNITS = 10_000
+STATE_COLUMN = "series_state"
 
 
 def with_moving_averages(df: DataFrame, periods=MA_PERIODS) -> DataFrame:
@@ -59,20 +59,27 @@ def with_moving_averages(df: DataFrame, periods=MA_PERIODS) -> DataFrame:
     return averages.drop(*[f"_sum{n}" for n in periods])
 
 
-def _recurrence_schema(df: DataFrame) -> StructType:
-    return StructType(df.schema.fields + [StructField(c, DoubleType()) for c in RAW_COLUMNS])
+def with_recurrences(df: DataFrame, key: str = "ts_code", order: str = "trade_date", keep_state: bool = False) -> DataFrame:
+    """Add the raw (unrounded) EMA, MACD and RSI values with one grouped pandas pass.
 
-
-def with_recurrences(df: DataFrame, key: str = "ts_code", order: str = "trade_date") -> DataFrame:
-    """Add the raw (unrounded) EMA, MACD and RSI values with one grouped pandas pass."""
-    schema = _recurrence_schema(df)
+    With ``keep_state``, each series' latest bar also carries the state from
+    which :func:`next_indicators` goes on.
+    """
+    extra = [StructField(c, DoubleType()) for c in RAW_COLUMNS] + [StructField(STATE_COLUMN, StringType())] * keep_state
+    schema = StructType(df.schema.fields + extra)
     names = [f.name for f in schema.fields]
 
     def enrich(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
-        raw = series_recurrences(pdf["close"].tolist())
+        closes = pdf["close"].tolist()
+        raw, recurrences = series_recurrences(closes)
         values = pd.DataFrame(raw, columns=RAW_COLUMNS, dtype="float64")
-        return pd.concat([pdf, values], axis=1)[names]
+        out = pd.concat([pdf, values], axis=1)
+        if keep_state:
+            last = pdf.iloc[-1]
+            state = SeriesState.after(closes, last[order], int(last["rise_limit_count"]), int(last["fall_limit_count"]), recurrences)
+            out[STATE_COLUMN] = [None] * (len(out) - 1) + [state.dump()]
+        return out[names]
 
     return df.groupBy(key).applyInPandas(enrich, schema)
 
@@ -102,12 +109,13 @@ def index_indicators(bars: DataFrame) -> DataFrame:
     return enriched.select(*BAR_COLUMNS, *INDICATOR_COLUMNS)
 
 
-def stock_indicators(bars: DataFrame, band: float = DEFAULT_BAND, compat: bool = False) -> DataFrame:
+def stock_indicators(bars: DataFrame, band: float = DEFAULT_BAND, compat: bool = False, keep_state: bool = False) -> DataFrame:
     """Indicators, direction and limit flags, streaks and trend flags of every bar.
 
     ``compat=True`` reproduces the original pipeline: inverted limit tests,
     trend flags forced to 1 on series shorter than the average's period, and
-    every NULL stored as 0.
+    every NULL stored as 0. ``keep_state`` adds the column that
+    :func:`next_indicators` goes on from.
     """
     flagged = limit_flags(direction_flags(bars.select(*BAR_COLUMNS)), band=band, compat=compat)
     staged = with_moving_averages(flagged).drop("_cum")
@@ -119,18 +127,55 @@ def stock_indicators(bars: DataFrame, band: float = DEFAULT_BAND, compat: bool =
     )
     if compat:
         staged = staged.withColumn("_bars_total", F.count(F.lit(1)).over(Window.partitionBy("ts_code")))
-    enriched = finish_recurrences(with_recurrences(staged.drop("_bar")))
+    enriched = finish_recurrences(with_recurrences(staged.drop("_bar"), keep_state=keep_state))
+    out = _with_trend_flags(enriched, compat)
+    if compat:
+        out = fill_missing(out)
+    return out
+
+
+def _with_trend_flags(enriched: DataFrame, compat: bool = False) -> DataFrame:
+    """The stored columns, the trend flags among them."""
     close = F.col("close")
     ema24_up = F.when(close >= F.col("ema24"), F.lit(1)).otherwise(F.lit(0))
     ma120_up = F.when(close >= F.col("ma120"), F.lit(1)).otherwise(F.lit(0))
     if compat:
         ema24_up = F.when(F.col("_bars_total") < 24, F.lit(1)).otherwise(ema24_up)
         ma120_up = F.when(F.col("_bars_total") < 120, F.lit(1)).otherwise(ma120_up)
-    enriched = enriched.withColumns({"ema24_up": ema24_up.cast("int"), "ma120_up": ma120_up.cast("int")})
-    out = enriched.select(*BAR_COLUMNS, *INDICATOR_COLUMNS, *[n for n, _ in SIGNAL_COLUMNS])
-    if compat:
-        out = fill_missing(out)
-    return out
+    flagged = enriched.withColumns({"ema24_up": ema24_up.cast("int"), "ma120_up": ma120_up.cast("int")})
+    state = [STATE_COLUMN] if STATE_COLUMN in enriched.columns else []
+    return flagged.select(*BAR_COLUMNS, *INDICATOR_COLUMNS, *[n for n, _ in SIGNAL_COLUMNS], *state)
+
+
+def next_indicators(bars: DataFrame, states: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """:func:`stock_indicators` of bars that follow those of the stored states.
+
+    ``states`` has one row of ``ts_code`` and ``series_state`` for each series.
+    Only the given bars are read and returned; each series' latest one carries
+    the new state.
+    """
+    flagged = limit_flags(direction_flags(bars.select(*BAR_COLUMNS)), band=band)
+    added = [f"ma{n}" for n in MA_PERIODS] + RAW_COLUMNS
+    counts = ["rise_limit_count", "fall_limit_count"]
+    schema = StructType(
+        flagged.schema.fields
+        + [StructField(c, DoubleType()) for c in added]
+        + [StructField(c, LongType()) for c in counts]
+        + [StructField(STATE_COLUMN, StringType())]
+    )
+
+    def go_on(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=schema.names)
+        rows = rows.sort_values("trade_date", kind="stable").reset_index(drop=True)
+        state = SeriesState.load(stored[STATE_COLUMN].iloc[0] if len(stored) else None)
+        found = [state.accept(*bar) for bar in zip(rows["trade_date"], rows["close"], rows["rise_limit"], rows["fall_limit"], strict=True)]
+        values = pd.DataFrame(found, columns=added + counts).astype(dict.fromkeys(added, "float64"))
+        values[STATE_COLUMN] = [None] * (len(rows) - 1) + [state.dump()]
+        return pd.concat([rows, values], axis=1)[schema.names]
+
+    advanced = flagged.groupBy("ts_code").cogroup(states.groupBy("ts_code")).applyInPandas(go_on, schema)
+    return _with_trend_flags(finish_recurrences(advanced))
 
 
 def fill_missing(df: DataFrame) -> DataFrame:

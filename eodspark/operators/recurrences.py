@@ -130,8 +130,8 @@ class RecurrenceState:
 RAW_COLUMNS = [f"_ema{n}" for n in EMA_PERIODS] + ["_macd_d", "_macd_signal", "_rsi"]
 
 
-def series_recurrences(closes) -> list[tuple]:
-    """Raw recurrence outputs for one ordered series of closes."""
+def series_recurrences(closes) -> tuple[list[tuple], RecurrenceState]:
+    """Raw recurrence outputs for one ordered series of closes, and the state after it."""
     state = RecurrenceState()
     push = state.push
-    return [push(c) for c in closes]
+    return [push(c) for c in closes], state

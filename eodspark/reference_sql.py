@@ -10,7 +10,6 @@ compare every job with its query.
 from __future__ import annotations
 
 from eodspark.operators import calendar, cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
-from eodspark.plans import jobs
 from eodspark.sources import pages, sinks
 
 REFERENCE_SQL = {
@@ -72,8 +71,7 @@ REFERENCE_SQL = {
     "overlay_series": sentiment.OVERLAY_SERIES_SQL,
     "export_sentiment_report": sentiment.EXPORT_SENTIMENT_REPORT_SQL,
     "write_by_date": sinks.WRITE_BY_DATE_SQL,
-    "full_build": jobs.FULL_BUILD_SQL,
-    "daily_update": jobs.DAILY_UPDATE_SQL,
+    "full_build": sentiment.SENTIMENT_INDEX_SQL,
     "write_by_instrument": sinks.WRITE_BY_INSTRUMENT_SQL,
     "streak_history": signals.STREAK_HISTORY_SQL,
     "board_limit_flags": signals.BOARD_LIMIT_FLAGS_SQL,

@@ -87,6 +87,9 @@ CALENDAR = StructType(
 
 FLOWS = StructType([StructField("trade_date", DateType())] + _fields(FLOW_VALUES, DoubleType()))
 
+#: The stored flow table also tells rows built from scraped pages from the vendor's.
+STORED_FLOWS = StructType(FLOWS.fields + [StructField("scraped", BooleanType())])
+
 QUARANTINE = StructType(
     [
         StructField("ts_code", StringType()),
@@ -152,5 +155,10 @@ STREAM_INDICATORS = StructType(
     ]
 )
 
+# What the enrichment of each series' next bar goes on from.
+SERIES_STATES = StructType(
+    [StructField("ts_code", StringType()), StructField("trade_date", DateType()), StructField("series_state", StringType())]
+)
+
 # The earliest session that derived tables have yet to take up; null when they are complete.
 REFRESH_FROM = StructType([StructField("trade_date", DateType())])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -38,44 +38,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 MONTH_COLUMN = "trade_month"
 
 
-def _month(c="trade_date"):
-    return F.date_format(F.col(c), "yyyy-MM")
+def month_of(day: str) -> Column:
+    return F.date_format(F.col(day), "yyyy-MM")
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Rows with their month, dealt so that each month's files have a useful size.
+
+    Spark sizes the tasks once it knows how much each month holds. Unlike a range
+    partitioning this needs no sample, so what computes the rows runs once.
+    """
+    dealt = rows.withColumn(MONTH_COLUMN, month_of("trade_date")).hint("rebalance", F.col(MONTH_COLUMN))
+    return dealt.sortWithinPartitions(MONTH_COLUMN, "trade_date", "ts_code")
 
 
 def write_by_date(enriched: DataFrame, path: str) -> None:
     """Store per-day cross-sections, replacing exactly the days present in ``enriched``.
 
     Days are grouped into month partitions (``trade_month=yyyy-MM``) and
-    sorted by day inside each file; rows are range-partitioned on
-    ``(trade_date, ts_code)`` first, so each writer task covers a contiguous
-    stretch of days and even one very large day is split across tasks, so one day is read alone through
-    partition pruning plus Parquet row-group statistics, and files stay a
-    useful size instead of one small file per day. When some days of a month
-    are rewritten, the month's other stored days are carried over unchanged;
-    the merged months are staged in a new folder before they replace the
-    stored ones, because the job reads the table it overwrites.
+    sorted by day inside each file, so one day is read alone through partition
+    pruning plus Parquet row-group statistics, and files stay a useful size
+    instead of one small file per day. When some days of a month are rewritten,
+    the month's other stored days are carried over unchanged; the merged months
+    are staged in a new folder before they replace the stored ones, because the
+    job reads the table it overwrites.
     """
     spark = enriched.sparkSession
-    rows = enriched.withColumn(MONTH_COLUMN, _month())
+    rows = enriched
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         days = rows.select("trade_date").distinct()
-        months = rows.select(MONTH_COLUMN).distinct()
-        carried = (
-            stored.join(months, MONTH_COLUMN, "left_semi")
-            .join(days, "trade_date", "left_anti")
-            .select(*rows.columns)
-        )
+        months = rows.select(month_of("trade_date").alias(MONTH_COLUMN)).distinct()
+        carried = stored.join(months, MONTH_COLUMN, "left_semi").join(days, "trade_date", "left_anti").select(*rows.columns)
         staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
         rows.unionByName(carried).write.mode("overwrite").parquet(staging)
         rows = spark.read.schema(rows.schema).parquet(staging)
-    out = rows.repartitionByRange("trade_date", "ts_code").sortWithinPartitions("trade_date", "ts_code")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
-        .parquet(path)
-    )
+    by_month(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def read_cross_section(spark: SparkSession, path: str, day, schema: StructType | None = None) -> DataFrame:

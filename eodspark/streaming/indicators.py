@@ -25,18 +25,16 @@ Plan of one micro-batch (``foreachBatch`` over a file stream):
 3. Only the remaining candidates, at most one per instrument and session,
    are co-grouped with their instrument's state in one pandas pass, which
    bounds a group by the instrument's number of sessions.
-4. The batch's rows go to ``<sink>/batch=<id>`` and the complete state to
-   ``<state>/batch=<id>``; both are overwritten when a batch is replayed
-   after a failure, and the next batch reads the newest state before its
-   own id, so a restart neither loses nor repeats rows.
+4. The batch's rows go to ``<sink>/batch=<id>`` and the states that it changed
+   to ``<state>/copy=changed/batch=<id>``; every now and then a batch stores
+   all states instead, under ``copy=full``. Both are overwritten when a batch is
+   replayed after a failure, and the next batch reads the newest full copy
+   before its own id and what changed since, so a restart neither loses nor
+   repeats rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections import deque
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,19 +55,19 @@ from eodspark.sources.sinks import table_exists
 from eodspark.functions import round_half_even
 from eodspark.operators.appends import absent_rows
 from eodspark.operators.cleaning import valid_bars
-from eodspark.operators.indicators import MA_PERIODS, PRICE_UNITS
-from eodspark.operators.recurrences import RecurrenceState
+from eodspark.operators.series import SeriesState
 from eodspark.operators.signals import DEFAULT_BAND, limit_flags
 
 STATE_TABLE = StructType(
     [
         StructField("ts_code", StringType()),
         StructField("last_date", DateType()),
-        StructField("last_seq", LongType()),
         StructField("state", StringType()),
     ]
 )
 BATCH_COLUMN = "batch"
+#: Every so many batches all states are stored, so that reading them stays short.
+FULL_COPY_EVERY = 50
 ADVANCED = StructType(
     [
         StructField("kind", StringType()),
@@ -90,51 +88,6 @@ ADVANCED = StructType(
 )
 ROW_KIND = "row"
 STATE_KIND = "state"
-_WINDOW = max(MA_PERIODS)
-_CENTS = PRICE_UNITS // 100
-
-
-def exact_mean_cents(units_sum: int, n: int) -> int:
-    """``units_sum / n`` in cents, rounded half to even, in integer arithmetic."""
-    q, r = divmod(units_sum, n * _CENTS)
-    if 2 * r > n * _CENTS or (2 * r == n * _CENTS and q % 2 == 1):
-        q += 1
-    return q
-
-
-class InstrumentState:
-    """Streaming state of one instrument."""
-
-    def __init__(self, data: dict | None = None):
-        data = data or {}
-        self.last_date = dt.date.fromisoformat(data["last_date"]) if data.get("last_date") else None
-        self.last_seq = data.get("last_seq")
-        self.units = deque(data.get("units", []), maxlen=_WINDOW)
-        self.streak = data.get("streak", 0)
-        self.recurrences = (
-            RecurrenceState.from_dict(data["recurrences"]) if "recurrences" in data else RecurrenceState()
-        )
-
-    def dump(self) -> str:
-        return json.dumps(
-            {
-                "last_date": self.last_date.isoformat() if self.last_date else None,
-                "last_seq": self.last_seq,
-                "units": list(self.units),
-                "streak": self.streak,
-                "recurrences": self.recurrences.to_dict(),
-            }
-        )
-
-    def accept(self, close: float, rise_limit: int):
-        self.units.append(int(round(close * PRICE_UNITS)))
-        ma5 = None
-        if len(self.units) >= 5:
-            recent = list(self.units)[-5:]
-            ma5 = exact_mean_cents(sum(recent), 5) / 100
-        ema12, _ema24, _ema50, d, signal, rsi = self.recurrences.push(close)
-        self.streak = self.streak + 1 if rise_limit == 1 else 0
-        return ma5, ema12, d, signal, rsi, rise_limit, self.streak
 
 
 def _advance_batch(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
@@ -146,17 +99,15 @@ def _advance_batch(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     if rows.empty:
         return pd.DataFrame(columns=names)
     code = rows["ts_code"].iloc[0]
-    current = InstrumentState(json.loads(state["state"].iloc[0]) if not state.empty else None)
+    current = SeriesState.load(state["state"].iloc[0] if len(state) else None)
     rows = rows.sort_values("ingest_seq", kind="stable")
     out = []
-    for seq, day, close, flag in zip(rows["ingest_seq"], rows["trade_date"], rows["close"], rows["rise_limit"]):
+    for seq, day, close, up, down in zip(*(rows[c] for c in ("ingest_seq", "trade_date", "close", "rise_limit", "fall_limit")), strict=True):
         if current.last_date is None or day > current.last_date:
-            ma5, ema12, d, signal, rsi, flag, streak = current.accept(float(close), int(flag))
-            current.last_date = day
-            out.append((ROW_KIND, code, day, int(seq), False, float(close), ma5, ema12, d, signal, rsi, flag, streak, None))
+            ma5, *_, ema12, _ema24, _ema50, d, signal, rsi, rising, _ = current.accept(day, float(close), int(up), int(down))
+            out.append((ROW_KIND, code, day, int(seq), False, float(close), ma5, ema12, d, signal, rsi, int(up), rising, None))
         else:
             out.append((ROW_KIND, code, day, int(seq), True) + (None,) * 9)
-        current.last_seq = int(seq) if current.last_seq is None else max(current.last_seq, int(seq))
     out.append((STATE_KIND, code, current.last_date) + (None,) * 10 + (current.dump(),))
     frame = pd.DataFrame(out, columns=names)
     for name in ("rise_limit", "rise_limit_count", "ingest_seq"):
@@ -185,17 +136,23 @@ def _finish(raw: DataFrame) -> DataFrame:
 
 
 def previous_state(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
-    """The newest stored state written by a batch before ``batch_id``."""
+    """The newest state of every instrument written by a batch before ``batch_id``."""
     empty = spark.createDataFrame([], STATE_TABLE)
     if not table_exists(spark, state_root):
         return empty
-    versioned = StructType(STATE_TABLE.fields + [StructField(BATCH_COLUMN, LongType())])
-    versions = spark.read.schema(versioned).parquet(state_root)
-    earlier = versions.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
-    newest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return empty
-    return earlier.where(F.col(BATCH_COLUMN) == F.lit(newest)).select(*STATE_TABLE.fieldNames())
+    versioned = StructType(STATE_TABLE.fields + [StructField("copy", StringType()), StructField(BATCH_COLUMN, LongType())])
+    earlier = spark.read.schema(versioned).parquet(state_root).where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+    full = earlier.where("copy = 'full'").agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    newest = F.max_by(F.struct("last_date", "state"), BATCH_COLUMN).alias("newest")
+    return earlier.where(F.col(BATCH_COLUMN) >= F.lit(full)).groupBy("ts_code").agg(newest).select("ts_code", "newest.*")
+
+
+def store_state(changed: DataFrame, state: DataFrame, state_root: str, batch_id: int) -> None:
+    """Store the changed states, or now and then all of them."""
+    full = batch_id % FULL_COPY_EVERY == 0
+    if full:
+        changed = changed.unionByName(state.join(changed.select("ts_code"), "ts_code", "left_anti"))
+    changed.write.mode("overwrite").parquet(f"{state_root}/copy={'full' if full else 'changed'}/{BATCH_COLUMN}={batch_id}")
 
 
 def tag_batch(
@@ -207,7 +164,7 @@ def tag_batch(
     ``handled`` holds the ``ingest_seq`` of every row of earlier batches; only
     those very landings are left out, so files may arrive in any order."""
     listed = valid_bars(batch).join(instruments.select("ts_code"), "ts_code", "left_semi")
-    flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
+    flagged = limit_flags(listed, band=band).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit", "fall_limit")
     marks = state.select("ts_code", F.col("last_date").alias("_last_date"))
     distinct = flagged.dropDuplicates(["ingest_seq"])
     if handled is not None:
@@ -221,12 +178,12 @@ def tag_batch(
 
 
 def advance_tagged(tagged: DataFrame, state: DataFrame, work_path: str) -> tuple[DataFrame, DataFrame]:
-    """The enriched rows of a tagged batch and the complete next state.
+    """The enriched rows of a tagged batch and the states that it changed.
 
     The pandas pass is materialised once under ``work_path``, which both
     results read.
     """
-    candidates = tagged.where(F.col("_candidate")).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit")
+    candidates = tagged.where(F.col("_candidate")).select("ts_code", "trade_date", "ingest_seq", "close", "rise_limit", "fall_limit")
     touched = state.join(candidates.select("ts_code").distinct(), "ts_code", "left_semi")
     advanced = candidates.groupBy("ts_code").cogroup(touched.groupBy("ts_code")).applyInPandas(_advance_batch, ADVANCED)
     advanced.write.mode("overwrite").parquet(work_path)
@@ -241,21 +198,8 @@ def advance_tagged(tagged: DataFrame, state: DataFrame, work_path: str) -> tuple
     )
     rows = _finish(advanced.where(F.col("kind") == F.lit(ROW_KIND)).unionByName(surely_late, allowMissingColumns=True))
 
-    updated = advanced.where(F.col("kind") == F.lit(STATE_KIND)).select(
-        "ts_code", F.col("trade_date").alias("_new_date"), F.col("state").alias("_new_state")
-    )
-    seen = tagged.groupBy("ts_code").agg(F.max("ingest_seq").alias("_batch_seq"))
-    next_state = (
-        state.join(updated, "ts_code", "full")
-        .join(seen, "ts_code", "full")
-        .select(
-            "ts_code",
-            F.coalesce("_new_date", "last_date").alias("last_date"),
-            F.greatest("last_seq", "_batch_seq").alias("last_seq"),
-            F.coalesce("_new_state", "state").alias("state"),
-        )
-    )
-    return rows, next_state
+    changed = advanced.where(F.col("kind") == F.lit(STATE_KIND)).select("ts_code", F.col("trade_date").alias("last_date"), "state")
+    return rows, changed
 
 
 def process_batch(
@@ -269,8 +213,8 @@ def process_batch(
 ) -> None:
     """Enrich one micro-batch and store its rows and the next state under its id.
 
-    The tagged batch is cached because the pandas pass, the late rows and
-    the next state all read it; a lost cache block is recomputed from the
+    The tagged batch is cached because the pandas pass and the late rows
+    both read it; a lost cache block is recomputed from the
     batch's files.
     """
     spark = batch.sparkSession
@@ -281,9 +225,9 @@ def process_batch(
         handled = spark.read.schema(earlier).parquet(sink_path).where(F.col(BATCH_COLUMN) < F.lit(batch_id))
     tagged = tag_batch(batch, state, instruments, band, handled).persist()
     try:
-        rows, next_state = advance_tagged(tagged, state, f"{work_root}/{BATCH_COLUMN}={batch_id}")
+        rows, changed = advance_tagged(tagged, state, f"{work_root}/{BATCH_COLUMN}={batch_id}")
         rows.write.mode("overwrite").parquet(f"{sink_path}/{BATCH_COLUMN}={batch_id}")
-        next_state.write.mode("overwrite").parquet(f"{state_root}/{BATCH_COLUMN}={batch_id}")
+        store_state(changed, state, state_root, batch_id)
     finally:
         tagged.unpersist()
 

@@ -21,7 +21,7 @@ def _r2(x):
 
 
 def test_recurrences_match_the_literal_vector():
-    out = series_recurrences(series_closes())
+    out, _ = series_recurrences(series_closes())
     expected = {
         7: (None, None, None, None, 52.27),
         12: (13.88, None, None, None, 68.57),

@@ -45,7 +45,7 @@ def test_daily_run_stores_later_years_and_new_listings_and_can_be_repeated(spark
     assert wh.read("stock_bars").where(F.col("ts_code") == newcomer).count() > 1
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(jobs, "refresh_derived", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        stopped.setattr(jobs, "refresh_derived", lambda _: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             jobs.daily_update(feed, wh, dt.datetime(2026, 1, 9, 10))
     assert jobs.pending_refresh(wh) == dt.date(2026, 1, 5)
@@ -74,12 +74,16 @@ def test_rewrite_by_instrument_drops_instruments_that_are_gone(spark):
     assert [r.ts_code for r in spark.read.parquet(path).collect()] == ["600002.SH"]
 
 
-def test_reloaded_flows_replace_only_their_dates(spark):
+def test_repaired_flows_replace_only_their_dates(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-flows-"))
-    rows = lambda *days: spark.createDataFrame([(dt.date(2020, 1, d), *[float(v)] * 6) for d, v in days], schemas.FLOWS)
-    jobs.reload_flows(wh, rows((1, 1), (2, 1)))
-    found = jobs.reload_flows(wh, rows((2, 5), (3, 5))).collect()
-    assert {r.trade_date.day: r.hgt for r in found} == {1: 1.0, 2: 5.0, 3: 5.0}
+    day = lambda d: dt.date(2020, 1, d)
+    wh.write("flows", spark.createDataFrame([(day(d), *[1.0] * 6, True) for d in (1, 2, 9)], schemas.STORED_FLOWS))
+    landed = [(f"2020010{d}", None, *[v] * 5, seq) for d, v, seq in ((2, 5.0, 1), (2, 6.0, 4), (3, 5.0, 2), (8, 5.0, 3))]
+    hsgt = spark.createDataFrame(landed, schemas.LANDED_FLOWS)
+    for _ in range(2):
+        found = {r.trade_date.day: (r.ggt_ss, r.hgt, r.reloaded) for r in jobs.repair_flows(hsgt, wh, day(7)).collect()}
+        assert found == {1: (1.0, 1.0, False), 2: (None, 5.0, True), 3: (None, 5.0, True), 9: (1.0, 1.0, False)}
+    assert jobs.pending_refresh(wh) == day(2)
 
 
 def test_repair_replaces_only_its_own_sentiment_row(spark, small):
@@ -89,7 +93,7 @@ def test_repair_replaces_only_its_own_sentiment_row(spark, small):
     date = src.hsgt_flows.selectExpr("to_date(max(trade_date), 'yyyyMMdd')").first()[0]
     other = before[max(d for d in before if d < date)].trade_date
     lost = wh.read("sentiment_basic").withColumn("north_money", F.when(F.col("trade_date").isin(date, other), F.lit(-1.0)).otherwise(F.col("north_money")))
-    wh.replace("sentiment_basic", lost)
+    wh.write("sentiment_basic", lost)
     jobs.repair_sentiment(src, wh, date)
     after = {r.trade_date: r for r in wh.read("sentiment_basic").collect()}
     assert after[date] == before[date] and after[other].north_money == -1.0

@@ -111,14 +111,14 @@ def test_relanded_history_is_late_without_reaching_the_state_step(spark):
 
     tagged = stream_ind.tag_batch(landed_bars(spark, first + relanded + tail), state, instruments)
     assert tagged.where(F.col("_candidate")).count() == 6
-    rows, next_state = stream_ind.advance_tagged(tagged, state, f"{work}/1")
+    rows, changed = stream_ind.advance_tagged(tagged, state, f"{work}/1")
     got = {r["ingest_seq"]: (r["late"], r["close"], r["rise_limit_count"]) for r in rows.collect()}
     assert len(got) == 12 and rows.count() == 12
     assert [got[s][0] for s in range(1, 13)] == [False] * 5 + [True] * 5 + [False, True]
     assert [got[s][2] for s in (1, 2, 3, 4, 5, 11)] == [1, 2, 3, 0, 0, 1]
     assert got[12] == (True, None, None)
-    state = spark.createDataFrame(next_state.collect(), stream_ind.STATE_TABLE)
-    assert [(r["last_date"], r["last_seq"]) for r in state.collect()] == [(dt.date(2024, 1, 6), 12)]
+    state = spark.createDataFrame(changed.collect(), stream_ind.STATE_TABLE)
+    assert [r["last_date"] for r in state.collect()] == [dt.date(2024, 1, 6)]
 
     handled = spark.range(1, 13).toDF("ingest_seq")
     again = [_landing(code, d, 11.0, d + 13) for d in range(6)] + [_landing(code, 6, 11.0, 19), _landing(code, 0, 11.0, 3)]
@@ -129,3 +129,18 @@ def test_relanded_history_is_late_without_reaching_the_state_step(spark):
     assert sorted(got) == list(range(13, 20))
     assert all(got[s][0] for s in range(13, 19))
     assert got[19] == (False, 10.8, 2)
+
+
+def test_a_batch_stores_only_the_states_it_changed(spark, monkeypatch):
+    monkeypatch.setattr(stream_ind, "FULL_COPY_EVERY", 3)
+    root = tempfile.mkdtemp(prefix="run-states-") + "/states"
+    rows = lambda *codes, text: spark.createDataFrame([(c, dt.date(2024, 1, 1), text) for c in codes], stream_ind.STATE_TABLE)
+    expected = {}
+    for batch, codes in enumerate((("a", "b", "c"), ("b",), ("c",), ("a",), ("b",))):
+        stream_ind.store_state(rows(*codes, text=str(batch)), stream_ind.previous_state(spark, root, batch), root, batch)
+        expected |= dict.fromkeys(codes, str(batch))
+        assert {r.ts_code: r.state for r in stream_ind.previous_state(spark, root, batch + 1).collect()} == expected
+    written = {r.batch: r["count"] for r in spark.read.parquet(root).groupBy("batch").count().collect()}
+    assert written == {0: 3, 1: 1, 2: 1, 3: 3, 4: 1}
+    # A batch that is repeated after a failure still starts from the states before it.
+    assert {r.ts_code: r.state for r in stream_ind.previous_state(spark, root, 2).collect()} == {"a": "0", "b": "1", "c": "0"}
