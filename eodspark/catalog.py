@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eodspark import schemas
 from eodspark.functions import parse_yyyymmdd
 from eodspark.operators import calendar as cal
-from eodspark.operators import cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
+from eodspark.operators import cleaning, flows, gaps, indicators, ingest, performance, resample, screens, sectors, sentiment, signals, universe
 from eodspark.operators.appends import absent_rows
 from eodspark.plans import jobs
 from eodspark.plans.warehouse import Warehouse
@@ -277,6 +277,13 @@ def backfill_new_listings(spark, root, t: dt.datetime = DEFAULT_SPLIT) -> DataFr
     return history.join(listing, "ts_code").where(F.col("trade_date") >= F.col("list_date")).select(*BAR_COLUMNS)
 
 
+def missing_sessions(spark, root, end_date: dt.date = DEFAULT_END) -> DataFrame:
+    """Every stretch of open days on which a listed stock has no stored bar."""
+    landed = _landed(spark, root).daily_bars()
+    stored = ingest.backfill_stock_bars(landed, _instruments(spark, root), end_date)
+    return gaps.missing_sessions(stored, cal.open_days(_calendar(spark, root)), cleaning.quarantine_bars(landed), end_date)
+
+
 # ---------------------------------------------------------------- signals and indicators
 
 
@@ -429,6 +436,35 @@ def sector_breadth(spark, root, band: float = signals.DEFAULT_BAND) -> DataFrame
     return sectors.sector_breadth(flagged, _instruments(spark, root))
 
 
+# ---------------------------------------------------------------- performance
+
+
+def adjusted_bars(spark, root) -> DataFrame:
+    """Prices of every listed stock adjusted for dividends and splits."""
+    return performance.adjusted_bars(_clean_listed(spark, root), cleaning.quarantine_bars(_landed(spark, root).daily_bars()))
+
+
+def _benchmark_bars(spark, root) -> DataFrame:
+    return _index_bars(spark, root).where(F.col("ts_code") == F.lit(sentiment.BENCHMARK))
+
+
+def stock_risk_report(spark, root) -> DataFrame:
+    """Yearly return, volatility, worst drawdown and benchmark beta of every listed stock."""
+    return performance.risk_report(adjusted_bars(spark, root), _clean_listed(spark, root), _benchmark_bars(spark, root))
+
+
+def backtest_limit_screen(spark, root, n: int = 31, times: int = 5, hold: int = 20) -> DataFrame:
+    """Every trade of the limit-up streak screen; its yearly summary is stored beside the trades."""
+    out = fresh_dir(spark, "screen-backtest")
+    trades = performance.backtest_streak_screen(
+        _limit_runs(spark, root), adjusted_bars(spark, root), _benchmark_bars(spark, root), DEFAULT_END, n, times, hold
+    )
+    sinks.write_table(trades, f"{out}/trades")
+    trades = sinks.read_table(spark, f"{out}/trades", trades.schema)
+    sinks.write_table(performance.yearly_summary(trades), f"{out}/summary")
+    return trades
+
+
 # ---------------------------------------------------------------- sentiment
 
 

@@ -64,12 +64,12 @@ def ingest_raw(src: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END) ->
     calendar = wh.write(
         "calendar", cal.calendar_snapshot(cal.exchange_calendar(src.trade_calendar), end_date)
     )
-    wh.write("quarantine", cleaning.quarantine_bars(src.daily_bars))
-    wh.write("stock_bars", ingest.backfill_stock_bars(src.daily_bars, instruments, end_date))
+    wh.replace("quarantine", cleaning.quarantine_bars(src.daily_bars))
+    wh.replace("stock_bars", ingest.backfill_stock_bars(src.daily_bars, instruments, end_date))
     vendor = vendor_flows(src.hsgt_flows, end_date)
-    wh.write("flows", vendor.unionByName(absent_rows(vendor, page_flows(src.flow_pages), "trade_date")))
+    wh.replace("flows", vendor.unionByName(absent_rows(vendor, page_flows(src.flow_pages), "trade_date")))
     start = _scalar(cal.calendar_bounds(calendar).select("first_open"))
-    wh.write("index_bars", ingest.backfill_index_bars(src.index_daily, start, end_date))
+    wh.replace("index_bars", ingest.backfill_index_bars(src.index_daily, start, end_date))
 
 
 def _on_open_days(wh: Warehouse, rows: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def enrich_all(wh: Warehouse) -> None:
     """Enrich every stored stock bar; store the result, its states and its cross-sections."""
     state = indicators.STATE_COLUMN
     enriched = wh.write_with("stock_indicators", indicators.stock_indicators(_listed_bars(wh), keep_state=True), state)
-    wh.write("series_states", enriched.where(F.col(state).isNotNull()))
-    wh.write("cross_sections", _on_open_days(wh, wh.read("stock_indicators")))
+    wh.replace("series_states", enriched.where(F.col(state).isNotNull()))
+    wh.replace("cross_sections", _on_open_days(wh, enriched.drop(state)))
 
 
 def latest_states(wh: Warehouse) -> DataFrame:
@@ -147,14 +147,14 @@ def refresh_derived(wh: Warehouse) -> DataFrame:
     since = pending_refresh(wh)
     if since is None:
         return wh.read("sentiment_index")
-    wh.write("index_indicators", indicators.index_indicators(wh.read("index_bars")))
+    wh.replace("index_indicators", indicators.index_indicators(wh.read("index_bars")))
     if since == BEGINNING:
         enrich_all(wh)
-        wh.write("sentiment_basic", compute_sentiment_basic(wh))
+        wh.replace("sentiment_basic", compute_sentiment_basic(wh))
     else:
         enrich_new(wh, since)
         kept = wh.read("sentiment_basic").where(F.col("trade_date") < F.lit(since))
-        wh.write("sentiment_basic", kept.unionByName(compute_sentiment_basic(wh, since)))
+        wh.replace("sentiment_basic", kept.unionByName(compute_sentiment_basic(wh, since)))
     index = rescore(wh)
     _mark(wh, None)
     return index
@@ -182,7 +182,7 @@ def pending_refresh(wh: Warehouse) -> dt.date | None:
 
 
 def _mark(wh: Warehouse, since: dt.date | None) -> None:
-    wh.write("refresh_from", wh.spark.createDataFrame([(since,)], REFRESH_FROM))
+    wh.replace("refresh_from", wh.spark.createDataFrame([(since,)], REFRESH_FROM))
 
 
 def mark_refresh(wh: Warehouse, *days: dt.date | None) -> None:
@@ -204,12 +204,12 @@ def refresh_snapshots(feed: Extracts, wh: Warehouse, end_date: dt.date) -> None:
         moved = old.exceptAll(new).union(new.exceptAll(old))
         if moved.take(1) and wh.read("stock_bars").join(moved, "ts_code", "left_semi").take(1):
             mark_refresh(wh, BEGINNING)
-        wh.write("instruments", instruments)
+        wh.replace("instruments", instruments)
     calendar = cal.calendar_snapshot(cal.exchange_calendar(feed.trade_calendar), end_date)
     if calendar.take(1):
         old, new = (cal.open_days(df) for df in (wh.read("calendar"), calendar))
         mark_refresh(wh, _scalar(old.exceptAll(new).union(new.exceptAll(old)).agg(F.min("trade_date"))))
-        wh.write("calendar", calendar)
+        wh.replace("calendar", calendar)
 
 
 def append_feed(feed: Extracts, wh: Warehouse, end_date: dt.date, page_dates: Column | None = None) -> DataFrame:
@@ -315,7 +315,7 @@ def repair_flows(hsgt: DataFrame, wh: Warehouse, end_date: dt.date) -> DataFrame
     stored, reloaded = wh.read("flows"), vendor_flows(hsgt, end_date)
     changed = reloaded.exceptAll(stored)
     mark_refresh(wh, _scalar(changed.agg(F.min("trade_date"))))
-    wh.write("flows", flows.replace_dates(stored, reloaded))
+    wh.replace("flows", flows.replace_dates(stored, reloaded))
     dates = reloaded.select("trade_date", F.lit(True).alias("_reloaded"))
     return wh.read("flows").join(dates, "trade_date", "left").select(*FLOW_COLUMNS, F.coalesce("_reloaded", F.lit(False)).alias("reloaded"))
 
@@ -326,7 +326,7 @@ def repair_sentiment(src: Extracts, wh: Warehouse, date: dt.date, with_flows: bo
     if with_flows:
         repair_flows(src.hsgt_flows, wh, date)
     row = compute_sentiment_basic(wh, date).where(F.col("trade_date") == F.lit(date))
-    wh.write("sentiment_basic", flows.replace_dates(wh.read("sentiment_basic"), row))
+    wh.replace("sentiment_basic", flows.replace_dates(wh.read("sentiment_basic"), row))
     return rescore(wh).select("trade_date", "v", "v_5")
 
 
@@ -364,7 +364,7 @@ def apply_corrections(src: Extracts, wh: Warehouse) -> DataFrame:
             if table == "stock_bars":
                 wh.merge(table, new, key)
             else:
-                wh.write(table, stored.join(new.select(*key), key, "left_anti").unionByName(new))
+                wh.replace(table, stored.join(new.select(*key), key, "left_anti").unionByName(new))
     after = refresh_derived(wh).select("trade_date", F.col("v").alias("v_new"), F.col("v_5").alias("v_5_new"))
     both = before.join(after, "trade_date", "full")
     changed = ~(F.col("v_old").eqNullSafe(F.col("v_new")) & F.col("v_5_old").eqNullSafe(F.col("v_5_new")))

@@ -116,12 +116,13 @@ class Warehouse:
             write_table(rows.sortWithinPartitions("trade_date") if table in DATE_SORTED else rows, path)
         return path
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace all rows and return the table read back, which also cuts the lineage.
-
-        ``df`` may read the table itself.
-        """
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Replace all rows; ``df`` may read the table itself."""
         self._put(table, df, "all")
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """:meth:`replace`, and return the table read back, which also cuts the lineage."""
+        self.replace(table, df)
         return self.read(table)
 
     def write_with(self, table: str, df: DataFrame, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ compare every job with its query.
 
 from __future__ import annotations
 
-from eodspark.operators import calendar, cleaning, flows, indicators, ingest, resample, screens, sectors, sentiment, signals, universe
+from eodspark.operators import calendar, cleaning, flows, gaps, indicators, ingest, performance, resample, screens, sectors, sentiment, signals, universe
 from eodspark.sources import pages, sinks
 
 REFERENCE_SQL = {
@@ -73,6 +73,10 @@ REFERENCE_SQL = {
     "write_by_date": sinks.WRITE_BY_DATE_SQL,
     "full_build": sentiment.SENTIMENT_INDEX_SQL,
     "write_by_instrument": sinks.WRITE_BY_INSTRUMENT_SQL,
+    "adjusted_bars": performance.ADJUSTED_BARS_SQL,
+    "stock_risk_report": performance.RISK_REPORT_SQL,
+    "backtest_limit_screen": performance.BACKTEST_SQL,
+    "missing_sessions": gaps.MISSING_SESSIONS_SQL,
     "streak_history": signals.STREAK_HISTORY_SQL,
     "board_limit_flags": signals.BOARD_LIMIT_FLAGS_SQL,
     "sector_breadth": sectors.SECTOR_BREADTH_SQL,

@@ -28,6 +28,10 @@ ODD_CHECKED = [
     "streak_history",
     "sector_breadth",
     "board_limit_flags",
+    "adjusted_bars",
+    "stock_risk_report",
+    "backtest_limit_screen",
+    "missing_sessions",
 ]
 
 
