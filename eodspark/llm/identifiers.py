@@ -74,6 +74,8 @@ null eins zwei drei vier fünf sechs sieben acht neun
 zéro un deux trois quatre cinq six sept huit neuf
 cero uno dos tres cuatro cinco seis siete ocho nueve
 """.split()
+#: Letters that a pattern which ignores case takes for s, i, i and k.
+_CASES = str.maketrans("ſıİ\u212a", "siik")
 _DIGIT_OF = {word: str(i % 10) for i, word in reversed(list(enumerate(DIGIT_WORDS)))}
 AT_WORDS = ("at", "arroba", "arobase")
 DOT_WORDS = ("dot", "punkt", "point", "punto")
@@ -119,7 +121,8 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
 
     def put(new: str, start: int, end: int, changed: bool) -> None:
         nonlocal at
-        if new:
+        # What was deleted leaves an empty piece, so that text around it counts as changed.
+        if new or changed:
             parts.append(new)
             pieces.append((at, start, end, changed))
             at += len(new)
@@ -128,7 +131,7 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
         put(text[done : m.start()], done, m.start(), False)
         done = m.end()
         if m["digit"]:
-            put(_DIGIT_OF[m["digit"].lower()], m.start(), m.end("digit"), True)
+            put(_DIGIT_OF[m["digit"].translate(_CASES).lower()], m.start(), m.end("digit"), True)
         elif m["foreign"]:
             put(new := _plain(m[0]), m.start(), done, new != m[0])
         else:

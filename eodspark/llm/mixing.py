@@ -76,6 +76,22 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return edge.select(*kept, (F.shiftleft(F.col("bucket") + takes_edge, HASH_BITS - bits)).alias("threshold"))
 
 
+def _hash(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS)
+
+
+def _copies(hashed: str) -> Column:
+    """How often a row is taken, from its source's limits and its own hash."""
+    return F.col("copies") + (F.col(hashed) < F.col("threshold")).cast("long")
+
+
+def _sized_and_limits(documents: DataFrame, key: str, source: str, text: str, **rule) -> tuple[DataFrame, DataFrame]:
+    """Key, source, size and hash of every document, and one row of limits a source."""
+    sized = stored(documents.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), _hash(key).alias("hash")), "mix-sizes")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return sized, _thresholds(sized, source_targets(sizes, **rule))
+
+
 def with_takes(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **rule) -> DataFrame:
     """How many times the mix takes each document.
 
@@ -85,15 +101,25 @@ def with_takes(documents: DataFrame, key: str = "doc_id", source: str = "source"
     null source is a source of its own, and an empty table gives an empty one.
     Every run takes the same documents.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS)
-    sized = stored(documents.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), hashed.alias("hash")), "mix-sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    limits = _thresholds(sized, source_targets(sizes, **rule))
+    sized, limits = _sized_and_limits(documents, key, source, text, **rule)
     return sized.join(limits, sized.source.eqNullSafe(limits.source)).select(
-        F.col("key").alias(key), "size", sized.source, "source_size", "target", (F.col("copies") + (F.col("hash") < F.col("threshold")).cast("long")).alias("copies")
+        F.col("key").alias(key), "size", sized.source, "source_size", "target", _copies("hash").alias("copies")
     )
 
 
+def mixed(documents: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **rule) -> DataFrame:
+    """The mix itself: every document as often as :func:`with_takes` says, with its own columns.
+
+    This is a filter. Documents meet only the limits of their source, one row
+    each, so no text is shuffled.
+    """
+    _, limits = _sized_and_limits(documents, key, source, text, **rule)
+    limits = limits.select(F.col("source").alias("__source"), "copies", "threshold")
+    rows = documents.select(F.struct("*").alias("__row"), F.col(source).alias("__of"), _hash(key).alias("__hash"))
+    taken = rows.join(limits, F.col("__of").eqNullSafe(F.col("__source"))).withColumn("__times", _copies("__hash").cast("int"))
+    return taken.where("__times > 0").select("__row", F.explode(F.sequence(F.lit(1), "__times"))).select("__row.*")
+
+
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the standard mix takes from every document."""
     return with_takes(corpus_table(spark, folder, "documents")).select(

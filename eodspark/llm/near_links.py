@@ -190,32 +190,40 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([x.astype({"crowd": "Int64"}) for x in (pairs[pairs.a != pairs.b].assign(crowd=pd.NA), crowd)])[["crowd", "a", "b"]]
 
 
-def _outsiders(crowd: pd.DataFrame) -> pd.DataFrame:
+def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     """Pairs of a crowd from different components whose histograms allow a link.
 
-    Of two blocks, only pairs across them count. Those outside its largest component are each compared with all after them,
-    so a crowd that is nearly one component costs little.
+    With ``nearest``, each member outside the largest component names only the
+    pair that looks most alike. Otherwise it names all, but each only in the
+    first of the crowds (``crowds``) that its two members share. Of two blocks,
+    only pairs across them count. Members of the largest component are never
+    compared with each other, so a crowd that is nearly one component costs little.
     """
     crowd = crowd.drop_duplicates("node").sort_values("n")
     most = crowd.component.mode().iloc[0]
     crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
-    node, group, n = crowd.node.to_numpy(), crowd.component.to_numpy(), crowd.n.to_numpy()
+    node, group, n, block = (crowd[c].to_numpy() for c in ("node", "component", "n", "block"))
     cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
-    block = crowd.block.to_numpy()
-    alone = block.min() == block.max()
-    outside = np.count_nonzero(group != most)
+    alone, outside, here = block.min() == block.max(), np.count_nonzero(group != most), crowd.crowd.iloc[0]
+    # The crowds of each member that come before this one, as rows of equal length.
+    before = [np.asarray(x)[np.asarray(x) < here] for x in crowd.crowds] if not nearest else []
+    earlier = np.full((len(before), max(map(len, before), default=0)), here)
+    for row, ids in zip(earlier, before, strict=True):
+        row[: len(ids)] = ids
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
-    first, second = [], []
+    pairs = [np.empty((0, 2), np.int64)]
     for i in range(outside):
-        for start, stop in ((i + 1, above[i]), (least[i], last[i])):
-            if start < stop:
-                apart = np.abs(cells[start:stop] - cells[i]).sum(axis=1, dtype=np.int32)
-                meet = (group[start:stop] != group[i]) & (alone | (block[start:stop] != block[i]))
-                near = np.flatnonzero((7 * apart <= n[start:stop] + n[i]) & meet) + start
-                first.append(np.minimum(node[i], node[near]))
-                second.append(np.maximum(node[i], node[near]))
-    return pd.DataFrame({"a": np.concatenate([np.empty(0, np.int64), *first]), "b": np.concatenate([np.empty(0, np.int64), *second])})
+        others = np.r_[i + 1 : above[i], least[i] : last[i]]
+        apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int32)
+        allowed = (7 * apart <= n[others] + n[i]) & (group[others] != group[i]) & (alone | (block[others] != block[i]))
+        others, apart = others[allowed], apart[allowed]
+        if nearest:
+            others = others[np.argsort(apart, kind="stable")[:1]]
+        elif len(before[i]):
+            others = others[~np.isin(earlier[others], before[i]).any(axis=1)]
+        pairs.append(np.sort(np.column_stack([np.full(len(others), node[i]), node[others]]), axis=1))
+    return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
 
 
 @F.pandas_udf(BooleanType())
@@ -279,6 +287,26 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
     return sides.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
+def _mixed(crowds: DataFrame, joined: DataFrame) -> DataFrame:
+    """The crowds whose members are in several components; of those with the same members one."""
+    placed = crowds.join(joined, "node", "left").select("crowd", "node", F.coalesce("component", "node").alias("component"))
+    members = [F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    seen = placed.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most"), *members, F.count("*").alias("size"))
+    differ = seen.where("least < most").groupBy("sum_1", "sum_2", "size").agg(F.min("crowd").alias("crowd"))
+    return stored(placed.join(differ.select("crowd", "size"), "crowd"), "crowd-members")
+
+
+def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
+    """The pairs that :func:`_outsiders` names, with large crowds dealt to workers as pairs of blocks."""
+    blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
+    dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    if not nearest:
+        dealt = dealt.join(crowds.groupBy("node").agg(F.collect_list("crowd").alias("crowds")), "node")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    return dealt.groupBy("crowd", "first", "second").applyInPandas(lambda crowd: _outsiders(crowd, nearest), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -312,21 +340,14 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     pairs = stored(pairs, "candidate-pairs")
     joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
 
-    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(of, "key").join(joined, "node", "left")
-    crowds = crowds.select("crowd", "node", F.coalesce("component", "node").alias("component"))
-    mixed = crowds.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("crowd")
-    crowds = stored(crowds.join(mixed, "crowd").distinct(), "crowd-members")
-    members = [F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
-    differ = crowds.groupBy("crowd").agg(*members, F.count("*").alias("size")).groupBy("sum_1", "sum_2", "size").agg(F.min("crowd").alias("crowd"))
+    crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(of, "key").select("crowd", "node").distinct()
     sized = classed.where("key = node").select("node", "n", "few")
-    differ = differ.select("crowd", F.ceil(F.col("size") / MEMBERS).cast("int").alias("blocks"))
-    dealt = crowds.join(differ, "crowd").join(sized, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    apart = dealt.groupBy("crowd", "first", "second").applyInPandas(_outsiders, "a long, b long")
-    left = stored(_apart(pairs, joined).union(apart).distinct(), "pairs-apart")
-    if left.take(1):
-        joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))
+    for nearest in (True, False):
+        crowds = _mixed(crowds.select("crowd", "node"), joined)
+        apart = _crowd_pairs(crowds, sized, nearest)
+        left = stored(apart.distinct() if nearest else _apart(pairs, joined).union(apart).distinct(), "pairs-apart")
+        if left.take(1):
+            joined = components(joined.toDF("a", "b").union(_links(left, nodes, documents)))
 
     found = classed.select("key", "node").join(joined, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
     return sets.join(found.distinct(), "key", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component"))

@@ -89,9 +89,9 @@ def test_no_worker_holds_a_whole_crowd(spark, monkeypatch):
         assert bucket.bucket.iloc[0] < 0 and len(bucket) == 1 or np.unique(signs, return_counts=True)[1].max() <= 30
         return meetings(bucket)
 
-    def small_outsiders(crowd):
+    def small_outsiders(crowd, nearest):
         assert len(crowd) < 60
-        return outsiders(crowd)
+        return outsiders(crowd, nearest)
 
     for name, value in {"HOT": 30, "ONE_IN": 1, "MEMBERS": 10, "_meetings": small_meetings, "_outsiders": small_outsiders}.items():
         monkeypatch.setattr(near_links, name, value, raising=False)
@@ -236,3 +236,46 @@ def test_whole_findings_and_all_documents_count(spark):
     assert secrets.features(long, frozenset())[2] == 0.5
     df = spark.createDataFrame([(i, f"{WORDS[i]} common", "s") for i in range(60)], "doc_id long, text string, source string")
     assert secrets.train(df, sampled=1).dictionary == {*WORDS[:60], "common"}
+
+
+@pytest.mark.parametrize("text", ["Karte ſechs eins eins eins", "call fıve five FİVE five", "4111\u200b1111\u00ad11111111", "ann@ma\u200bil.org"])
+def test_odd_letters_and_invisible_signs_are_read(text):
+    assert identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text)) is not None
+    new, _ = identifiers.normalised(text)
+    assert new.isascii()
+
+
+def test_identifiers_split_by_invisible_signs_are_found():
+    for text, kind in (("pay 4111\u200b1111\u00ad1111\u20601111 now", "card"), ("call +49\u200b1701234567!", "phone"), ("mail ann@ma\u00adil.org.", "email")):
+        spans = identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text))
+        assert any(k == kind and text[a:b] in text for a, b, k in spans), text
+
+
+def _plainly(text: str) -> list:
+    """The plain rules as patterns, without care for speed."""
+    found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(*m.span(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()]
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+        found += [(*m.span(), "card")] * (14 <= len(digits) <= 19 and sum(doubled) % 10 == 0)
+    found += [(*m.span(), "phone") for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 10 <= len(re.findall("[0-9]", m[0])) <= 15]
+    return found
+
+
+def test_plain_rules_match_their_patterns_in_many_scripts():
+    pick = random.Random(11)
+    parts = ["a", "Z9", "@", ".", "-", " ", "+", "4", "11", "255", "256", "(", ")", "é", "ſ", "ı", "ж", "中", "٣", "\u200b", "4111111111111111", "a@b.c", "1.2.3.4", "+49 170", "\n"]
+    for _ in range(4000):
+        text = "".join(pick.choices(parts, k=pick.randrange(1, 25)))
+        plain = identifiers.plain_identifiers(text)
+        assert sorted(plain) == sorted(_plainly(text)), text
+        identifiers.disguised_identifiers(text, plain)
+
+
+def test_the_mix_takes_each_document_as_often_as_counted(documents):
+    takes = {r.doc_id: r.copies for r in mixing.with_takes(documents).collect()}
+    taken = mixing.mixed(documents)
+    assert taken.columns == documents.columns
+    counts = {r.doc_id: r["count"] for r in taken.groupBy("doc_id").count().collect()}
+    assert counts == {k: n for k, n in takes.items() if n}
