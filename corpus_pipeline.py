@@ -28,8 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     groups = near_links.near_duplicates(keyed, "__row")
-    kept = common.stored(groups.where(F.col("component") == F.col("__row")).select("__row").distinct(), "kept-rows")
-    return keyed.join(kept, "__row").dropDuplicates(["__row"]).select(*docs.columns)
+    extra = common.stored(groups.where(F.col("component") != F.col("__row")).select("__row").distinct(), "extra-rows")
+    repeated = common.stored(keyed.groupBy("__row").agg(F.count("*").alias("n")).where("n > 1").select("__row"), "repeated-rows")
+    kept = keyed.join(extra, "__row", "left_anti")
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its target."""
     keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
-    takes = mixing.with_takes(keyed, "__row").select("__row", "copies").distinct().where("copies > 0")
-    mixed = keyed.join(takes, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return mixed.select(*docs.columns)
+    return mixing.mixed(keyed, "__row").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
