@@ -13,9 +13,11 @@ are still in different components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -28,7 +30,9 @@ WORDS = 5
 #: Signatures that one bucket holds on average.
 BUCKET = 250_000
 #: Signatures a worker gathers before it hands them on.
-HELD = 1_000_000
+HELD = 300_000
+#: Documents that a worker describes at a time.
+ROWS = 1000
 #: Up to this many documents with one signature are paired at once; larger crowds go the longer way.
 CROWD = 16
 #: A signature of more documents than this is hot: no worker gathers all of them.
@@ -43,9 +47,9 @@ FEW_CELLS = 128
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: bytes) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles; all its words are one if there are fewer than five."""
-    words = word_hashes((text or "").encode("utf-8", "replace"))[0]
+    words = word_hashes(text)[0]
     if not len(words):
         return words
     width = min(WORDS, len(words))
@@ -86,23 +90,33 @@ def _digest(hashes: np.ndarray) -> tuple[int, int]:
         return int(hashes.sum().astype(np.int64)), int(mix(hashes + _TIMES).sum().astype(np.int64))
 
 
+def _keyed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Key and shingles of each document, read one by one from the bytes of its batch."""
+    for batch in batches:
+        for key, text in zip(batch["key"].to_pylist(), batch["text"], strict=True):
+            yield key, shingles(text.as_buffer().to_pybytes() if text.is_valid else b"")
+
+
 def _described(documents: DataFrame) -> DataFrame:
     """Size, digest, histogram and needed partitions of every document's set."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    names = ["key", "n", "high", "low", "cells", "few", "needed"]
+    schema = pa.schema(zip(names, [*[pa.int64()] * 4, *[pa.binary()] * 2, pa.int32()], strict=True))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _keyed_sets(batches)
+        while some := list(islice(sets, ROWS)):
             rows = []
-            for key, text in zip(batch.key, batch.text, strict=True):
-                found = shingles(text)
+            for key, found in some:
                 if len(found):
                     cells = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=CELLS)
                     few = cells.reshape(FEW_CELLS, -1).sum(axis=1)
                     rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), _needed(found)))
                 else:
                     rows.append((key, 0, 0, 0, b"", b"", 0))
-            yield pd.DataFrame(rows, columns=["key", "n", "high", "low", "cells", "few", "needed"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
-    return documents.mapInPandas(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
+    return documents.mapInArrow(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
 
 
 def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
@@ -112,7 +126,7 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int,
     Sets that a task has met before are left out; their copies are linked anyway.
     """
 
-    def pack(signs: list[np.ndarray], keys: list[np.ndarray], guests: list[np.ndarray]) -> pd.DataFrame:
+    def pack(signs: list[np.ndarray], keys: list[np.ndarray], guests: list[np.ndarray]) -> pa.RecordBatch:
         sign, key, guest = map(np.concatenate, (signs, keys, guests))
         bucket = ((sign >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         if len(hot):
@@ -121,33 +135,31 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int,
         order = np.argsort(bucket, kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])]
-        return pd.DataFrame({"bucket": found, "signs": cut(sign.astype(np.uint32)), "keys": cut(key), "guests": cut(guest)})
+        return pa.RecordBatch.from_pydict({"bucket": found, "signs": cut(sign.astype(np.uint32)), "keys": cut(key), "guests": cut(guest)})
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[tuple[int, int]] = set()
         signs, keys, guests, held = [], [], [], 0
-        for batch in batches:
-            for key, text in zip(batch.key, batch.text, strict=True):
-                found = shingles(text)
-                if not len(found) or (digest := _digest(found)) in met:
-                    continue
-                met.add(digest)
-                own = _band(len(found))
-                for band in (own, own + 1) if 4 * len(found) >= 3 << (own + 1) else (own,):
-                    if band in partitions:
-                        part = _partition(found, partitions[band])
-                        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-                        signs.append(mix(np.add.reduceat(found, starts) + np.uint64(band)))
-                        keys.append(np.full(len(starts), key, np.int64))
-                        guests.append(np.full(len(starts), band > own))
-                        held += len(starts)
-                if held >= HELD:
-                    yield pack(signs, keys, guests)
-                    signs, keys, guests, held = [], [], [], 0
+        for key, found in _keyed_sets(batches):
+            if not len(found) or (digest := _digest(found)) in met:
+                continue
+            met.add(digest)
+            own = _band(len(found))
+            for band in (own, own + 1) if 4 * len(found) >= 3 << (own + 1) else (own,):
+                if band in partitions:
+                    part = _partition(found, partitions[band])
+                    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+                    signs.append(mix(np.add.reduceat(found, starts) + np.uint64(band)))
+                    keys.append(np.full(len(starts), key, np.int64))
+                    guests.append(np.full(len(starts), band > own))
+                    held += len(starts)
+            if held >= HELD:
+                yield pack(signs, keys, guests)
+                signs, keys, guests, held = [], [], [], 0
         if held:
             yield pack(signs, keys, guests)
 
-    return documents.mapInPandas(sign, "bucket long, signs binary, keys binary, guests binary")
+    return documents.mapInArrow(sign, "bucket long, signs binary, keys binary, guests binary")
 
 
 def _hot(documents: DataFrame, partitions: dict[int, int], buckets: int) -> np.ndarray:
@@ -239,8 +251,8 @@ def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
     found, last, known = [], None, None
     for a, b in zip(left, right, strict=True):
         if a != last:
-            last, known = a, shingles(a)
-        other = shingles(b)
+            last, known = a, shingles(a.encode("utf-8", "replace"))
+        other = shingles(b.encode("utf-8", "replace"))
         common = len(np.intersect1d(known, other, assume_unique=True))
         found.append(100 * common >= 75 * (len(known) + len(other) - common))
     return pd.Series(found, dtype=bool)
