@@ -206,9 +206,8 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     """Pairs of a crowd from different components whose histograms allow a link.
 
     With ``nearest``, each member outside the largest component names only the
-    pair that looks most alike. Otherwise it names all, but each only in the
-    first of the crowds (``crowds``) that its two members share. Of two blocks,
-    only pairs across them count. Members of the largest component are never
+    pair that looks most alike; once those are checked and joined, few are left to
+    name all their pairs. Of two blocks, only pairs across them count. Members of the largest component are never
     compared with each other, so a crowd that is nearly one component costs little.
     """
     crowd = crowd.drop_duplicates("node").sort_values("n")
@@ -216,12 +215,7 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
     node, group, n, block = (crowd[c].to_numpy() for c in ("node", "component", "n", "block"))
     cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
-    alone, outside, here = block.min() == block.max(), np.count_nonzero(group != most), crowd.crowd.iloc[0]
-    # The crowds of each member that come before this one, as rows of equal length.
-    before = [np.asarray(x)[np.asarray(x) < here] for x in crowd.crowds] if not nearest else []
-    earlier = np.full((len(before), max(map(len, before), default=0)), here)
-    for row, ids in zip(earlier, before, strict=True):
-        row[: len(ids)] = ids
+    alone, outside = block.min() == block.max(), np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
     pairs = [np.empty((0, 2), np.int64)]
@@ -232,8 +226,6 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
         others, apart = others[allowed], apart[allowed]
         if nearest:
             others = others[np.argsort(apart, kind="stable")[:1]]
-        elif len(before[i]):
-            others = others[~np.isin(earlier[others], before[i]).any(axis=1)]
         pairs.append(np.sort(np.column_stack([np.full(len(others), node[i]), node[others]]), axis=1))
     return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
 
@@ -312,8 +304,6 @@ def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFram
     """The pairs that :func:`_outsiders` names, with large crowds dealt to workers as pairs of blocks."""
     blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
     dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    if not nearest:
-        dealt = dealt.join(crowds.groupBy("node").agg(F.collect_list("crowd").alias("crowds")), "node")
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     return dealt.groupBy("crowd", "first", "second").applyInPandas(lambda crowd: _outsiders(crowd, nearest), "a long, b long")
