@@ -237,17 +237,18 @@ def _may_link(left: pd.Series, right: pd.Series, n: pd.Series) -> pd.Series:
     return pd.Series(7 * np.abs(cells[0] - cells[1]).sum(axis=1, dtype=np.int64) <= n.to_numpy())
 
 
-@F.pandas_udf(BooleanType())
-def _linked(left: pd.Series, right: pd.Series) -> pd.Series:
+@F.arrow_udf(BooleanType())
+def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether 100 times the common shingles reach 75 times all of them."""
     found, last, known = [], None, None
     for a, b in zip(left, right, strict=True):
-        if a != last:
-            last, known = a, shingles(a.encode("utf-8", "replace"))
-        other = shingles(b.encode("utf-8", "replace"))
+        text = a.as_buffer().to_pybytes()
+        if text != last:
+            last, known = text, shingles(text)
+        other = shingles(b.as_buffer().to_pybytes())
         common = len(np.intersect1d(known, other, assume_unique=True))
         found.append(100 * common >= 75 * (len(known) + len(other) - common))
-    return pd.Series(found, dtype=bool)
+    return pa.array(found, pa.bool_())
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
