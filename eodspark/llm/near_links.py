@@ -1,13 +1,19 @@
 """Near-duplicate links by an exact Jaccard join with PartEnum signatures.
 
 A document is its set of five-word shingles. Sets are put into bands of similar
-size, and for each band the domain of shingle hashes is cut into partitions.
-Two sets with a Jaccard similarity of 0.75 differ in so few shingles that at
-least one partition in which the larger one has shingles is the same in both:
-they share its signature. The number of partitions is set by what the data
-needs for that to hold for every single document. Pairs with a common signature
-are checked on their whole texts: first one for each document, then those that
-are still in different components.
+size, and for each band the domain of shingle hashes is cut into partitions, and
+each of these into three. A signature is what a set holds in two of the three.
+Two sets with a Jaccard similarity of 0.75 differ in so few shingles that in at
+least one partition two of the three parts are the same in both: they share that
+signature.
+
+A passage that many documents share would make them all share signatures. So
+the domain leaves out frequent shingles wherever a set withstands the loss. Sets
+made mostly of frequent ones, such as those of a large group of near copies, are
+signed on the whole domain as well, where they meet only each other. No pair is
+lost: if either set withstands the loss they meet on the rare shingles, otherwise
+on all. Pairs with a common signature are checked on their whole texts: first
+one for each document, then those that are still in different components.
 """
 
 from __future__ import annotations
@@ -44,6 +50,16 @@ MEMBERS = 10_000
 #: Cells of the histogram that rules out pairs, and of the small one that crowds carry.
 CELLS = 512
 FEW_CELLS = 128
+#: About so many documents show which shingles are frequent: those in at least ``OFTEN`` of them.
+#: This only decides where sets meet, never which links are found.
+SHOWN = 10_000
+OFTEN = 4
+#: Bits of a shingle's hash that tell whether it is frequent.
+FREQUENT_BITS = 24
+#: By the parts of a partition that a set fills (a bit each): the differing shingles it takes to spoil all its signatures,
+_SPOILED_BY = np.array([min(2, filled.bit_count()) for filled in range(8)])
+#: and whether leaving out part 0, 1 or 2 gives a signature that is neither empty nor there already.
+_SIGNED = np.array([[(filled & ~(1 << j)) not in (0, *(filled & ~(1 << i) for i in range(j))) for filled in range(8)] for j in range(3)])
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -74,17 +90,56 @@ def _partition(hashes: np.ndarray, count: int) -> np.ndarray:
     return np.where(half < np.uint64(2 * (count - equal)), half, half | np.uint64(1))
 
 
+def _parts(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each filled partition starts, the part (0 to 2) of each hash, and the parts that each partition fills."""
+    partition = _partition(hashes, count)
+    starts = np.flatnonzero(np.concatenate(([True], partition[1:] != partition[:-1])))
+    part = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(3) >> np.uint64(32)).astype(np.uint8)
+    return starts, part, np.bitwise_or.reduceat(np.uint8(1) << part, starts)
+
+
+def _withstands(hashes: np.ndarray, count: int) -> int:
+    """A set that differs in fewer shingles than this shares a signature; finer partitions never lower it."""
+    return int(_SPOILED_BY[_parts(hashes, count)[2]].sum()) if len(hashes) else 0
+
+
+def _projections(hashes: np.ndarray, count: int) -> np.ndarray:
+    """The sums of what the set holds in every two parts of each partition."""
+    if not len(hashes):
+        return hashes
+    starts, part, filled = _parts(hashes, count)
+    return np.concatenate([np.add.reduceat(np.where(part == j, np.uint64(0), hashes), starts)[_SIGNED[j][filled]] for j in range(3)])
+
+
+def _rare_count(band: int) -> int:
+    """The partitions of the rare shingles: few enough for telling signatures, and a set may lose two fifths of its shingles."""
+    return max(5, (7 << band) // 16)
+
+
 def _needed(hashes: np.ndarray) -> int:
-    """The partitions this set's band must have for more than 2/7 of its size to be filled.
+    """The partitions this set's band must have for the set to share a signature with all similar ones that are no larger.
 
     Similar sets of sizes a and b differ in at most (a + b) / 7 shingles.
     """
-    count = 5 << max(0, _band(len(hashes)) - 3)
-    while 7 * (1 + np.count_nonzero(np.diff(_partition(hashes, count)))) <= 2 * len(hashes):
+    count = max(5, (5 << _band(len(hashes))) // 16)
+    while 7 * _withstands(hashes, count) <= 2 * len(hashes):
         count += 1 + count // 20
     return count
 
 
+def _rare(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    cell = hashes & np.uint64((1 << FREQUENT_BITS) - 1)
+    return hashes[frequent[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 0]
+
+
+def _meets_on_rare(rare: np.ndarray, n: int, band: int) -> bool:
+    """Whether a set of ``n`` shingles shares a rare signature of the band with every similar set, smaller or larger.
+
+    The larger of two similar sets has at most 4/3 the size of the other, so they differ in at most n / 3.
+    """
+    return 3 * _withstands(rare, _rare_count(band)) > n
+
+
 def _digest(hashes: np.ndarray) -> tuple[int, int]:
     with np.errstate(over="ignore"):
         return int(hashes.sum().astype(np.int64)), int(mix(hashes + _TIMES).sum().astype(np.int64))
@@ -97,8 +152,25 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nda
             yield key, shingles(text.as_buffer().to_pybytes() if text.is_valid else b"")
 
 
-def _described(documents: DataFrame) -> DataFrame:
-    """Size, digest, histogram and needed partitions of every document's set."""
+def _frequent(documents: DataFrame) -> np.ndarray:
+    """A bit for each value of the lowest hash bits: whether shingles with it are frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _keyed_sets(batches)
+        while some := [found for _, found in islice(sets, ROWS)]:
+            cells, n = np.unique(np.concatenate(some) & np.uint64((1 << FREQUENT_BITS) - 1), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int32), "n": n.astype(np.int64)})
+
+    one_in = max(1, documents.count() // SHOWN)
+    some = documents.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0)
+    cells = some.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= OFTEN).select("cell").toPandas()
+    marked = np.zeros(1 << FREQUENT_BITS, bool)
+    marked[cells.cell.to_numpy(np.int64)] = True
+    return np.packbits(marked, bitorder="little")
+
+
+def _described(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Size, digest, histogram and needed partitions of every document's set; none are needed where the rare shingles do."""
 
     names = ["key", "n", "high", "low", "cells", "few", "needed"]
     schema = pa.schema(zip(names, [*[pa.int64()] * 4, *[pa.binary()] * 2, pa.int32()], strict=True))
@@ -111,7 +183,8 @@ def _described(documents: DataFrame) -> DataFrame:
                 if len(found):
                     cells = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=CELLS)
                     few = cells.reshape(FEW_CELLS, -1).sum(axis=1)
-                    rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), _needed(found)))
+                    needed = 0 if _meets_on_rare(_rare(found, frequent), len(found), _band(len(found))) else _needed(found)
+                    rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), needed))
                 else:
                     rows.append((key, 0, 0, 0, b"", b"", 0))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
@@ -119,7 +192,7 @@ def _described(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
 
 
-def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
+def _signatures(documents: DataFrame, frequent: np.ndarray, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
     """The signatures of all documents, packed by bucket; each hot one has a negative bucket of its own.
 
     A set enters its own band and, if a similar one may be there, the next.
@@ -144,15 +217,16 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int,
             if not len(found) or (digest := _digest(found)) in met:
                 continue
             met.add(digest)
-            own = _band(len(found))
+            own, rare = _band(len(found)), _rare(found, frequent)
             for band in (own, own + 1) if 4 * len(found) >= 3 << (own + 1) else (own,):
                 if band in partitions:
-                    part = _partition(found, partitions[band])
-                    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-                    signs.append(mix(np.add.reduceat(found, starts) + np.uint64(band)))
-                    keys.append(np.full(len(starts), key, np.int64))
-                    guests.append(np.full(len(starts), band > own))
-                    held += len(starts)
+                    sums = _projections(rare, _rare_count(band))
+                    if partitions[band] and not _meets_on_rare(rare, len(found), band):
+                        sums = np.concatenate([sums, _projections(found, partitions[band])])
+                    signs.append(mix(sums + np.uint64(band)))
+                    keys.append(np.full(len(sums), key, np.int64))
+                    guests.append(np.full(len(sums), band > own))
+                    held += len(sums)
             if held >= HELD:
                 yield pack(signs, keys, guests)
                 signs, keys, guests, held = [], [], [], 0
@@ -162,7 +236,7 @@ def _signatures(documents: DataFrame, partitions: dict[int, int], buckets: int,
     return documents.mapInArrow(sign, "bucket long, signs binary, keys binary, guests binary")
 
 
-def _hot(documents: DataFrame, partitions: dict[int, int], buckets: int) -> np.ndarray:
+def _hot(documents: DataFrame, frequent: np.ndarray, partitions: dict[int, int], buckets: int) -> np.ndarray:
     """The hot signatures, each with its bucket in the upper half, estimated from a part of the documents."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +246,7 @@ def _hot(documents: DataFrame, partitions: dict[int, int], buckets: int) -> np.n
             yield pd.DataFrame(dict(zip(("sign", "n"), np.unique(names, return_counts=True), strict=True)))
 
     some = documents.where(F.pmod(F.xxhash64("key"), F.lit(ONE_IN)) == 0)
-    counts = _signatures(some, partitions, buckets, np.empty(0, np.int64)).mapInPandas(count, "sign long, n long").groupBy("sign").agg(F.sum("n").alias("n"))
+    counts = _signatures(some, frequent, partitions, buckets, np.empty(0, np.int64)).mapInPandas(count, "sign long, n long").groupBy("sign").agg(F.sum("n").alias("n"))
     return np.array(sorted(r.sign for r in counts.where(F.col("n") * ONE_IN > HOT).collect()), np.int64)
 
 
@@ -202,7 +276,7 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([x.astype({"crowd": "Int64"}) for x in (pairs[pairs.a != pairs.b].assign(crowd=pd.NA), crowd)])[["crowd", "a", "b"]]
 
 
-def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
+def _outsiders(crowd: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame]:
     """Pairs of a crowd from different components whose histograms allow a link.
 
     With ``nearest``, each member outside the largest component names only the
@@ -218,7 +292,7 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
     alone, outside = block.min() == block.max(), np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
-    pairs = [np.empty((0, 2), np.int64)]
+    pairs, held = [np.empty((0, 2), np.int64)], 0
     for i in range(outside):
         others = np.r_[i + 1 : above[i], least[i] : last[i]]
         apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int32)
@@ -227,7 +301,10 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> pd.DataFrame:
         if nearest:
             others = others[np.argsort(apart, kind="stable")[:1]]
         pairs.append(np.sort(np.column_stack([np.full(len(others), node[i]), node[others]]), axis=1))
-    return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+        held += len(others)
+        if held >= HELD or i == outside - 1:
+            yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
+            pairs, held = [], 0
 
 
 @F.pandas_udf(BooleanType())
@@ -307,7 +384,11 @@ def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFram
     dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    return dealt.groupBy("crowd", "first", "second").applyInPandas(lambda crowd: _outsiders(crowd, nearest), "a long, b long")
+
+    def pair(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _outsiders(pd.concat(parts), nearest)
+
+    return dealt.groupBy("crowd", "first", "second").applyInPandas(pair, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -321,12 +402,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     ship_package(documents.sparkSession)
     documents = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    sets = stored(_described(documents), "shingle-sets")
+    frequent = _frequent(documents)
+    sets = stored(_described(documents, frequent), "shingle-sets")
     bands = sets.where("n > 0").groupBy(F.floor(F.log2("n") + 1e-12).cast("int").alias("band")).agg(F.max("needed").alias("count"), F.sum("n").alias("n"), F.count("*").alias("sets")).collect()
     buckets = max(1, round(0.65 * sum(r.n for r in bands) / BUCKET))
     partitions = {r.band: r["count"] for r in bands}
-    hot = _hot(documents, partitions, buckets) if sum(r.sets for r in bands) > HOT else np.empty(0, np.int64)
-    packed = _signatures(documents, partitions, buckets, hot).withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
+    hot = _hot(documents, frequent, partitions, buckets) if sum(r.sets for r in bands) > HOT else np.empty(0, np.int64)
+    packed = _signatures(documents, frequent, partitions, buckets, hot).withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
     met = stored(packed.groupBy("bucket", "part").applyInPandas(_meetings, "crowd long, a long, b long"), "meetings")
 
     same = ["high", "low", "n"]

@@ -52,7 +52,20 @@ def test_every_set_has_enough_partitions():
     for n in (1, 2, 5, 17, 64, 590):
         hashes = np.sort(np.random.default_rng(n).integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
         count = near_links._needed(hashes)
-        assert len(np.unique(near_links._partition(hashes, count))) > 2 * n / 7
+        assert near_links._withstands(hashes, count) > 2 * n / 7
+
+
+def test_signatures_withstand_differences():
+    """However the differing shingles fall, a signature stays common while there are fewer than the set withstands."""
+    rng = np.random.default_rng(3)
+    draw = lambda n: rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
+    for n in (1, 2, 6, 9, 40, 300):
+        for _ in range(100):
+            hashes, count = np.unique(draw(n)), int(rng.integers(5, 60))
+            differ = near_links._withstands(hashes, count) - 1
+            lost = int(rng.integers(0, differ + 1))
+            other = np.unique(np.concatenate([rng.permutation(hashes)[lost:], draw(differ - lost)]))
+            assert np.intersect1d(near_links._projections(hashes, count), near_links._projections(other, count)).size
 
 
 def test_more_partitions_never_fill_fewer():
@@ -61,6 +74,8 @@ def test_more_partitions_never_fill_fewer():
         hashes = np.sort((np.array(places) * 2.0**64).astype(np.uint64))
         filled = [len(np.unique(near_links._partition(hashes, count))) for count in range(5, 400)]
         assert filled == sorted(filled) and filled[-1] > filled[0]
+        withstood = [near_links._withstands(hashes, count) for count in range(5, 400)]
+        assert withstood == sorted(withstood)
 
 
 def test_crowds_lose_no_link(spark):
