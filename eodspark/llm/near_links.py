@@ -276,35 +276,32 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([x.astype({"crowd": "Int64"}) for x in (pairs[pairs.a != pairs.b].assign(crowd=pd.NA), crowd)])[["crowd", "a", "b"]]
 
 
-def _outsiders(crowd: pd.DataFrame, nearest: bool) -> Iterator[pd.DataFrame]:
-    """Pairs of a crowd from different components whose histograms allow a link.
+def _outsiders(crowd: pd.DataFrame, nearest: bool) -> Iterator[np.ndarray]:
+    """Pairs of a crowd from different components whose histograms allow a link, for one member after another.
 
     With ``nearest``, each member outside the largest component names only the
     pair that looks most alike; once those are checked and joined, few are left to
     name all their pairs. Of two blocks, only pairs across them count. Members of the largest component are never
     compared with each other, so a crowd that is nearly one component costs little.
     """
-    crowd = crowd.drop_duplicates("node").sort_values("n")
-    most = crowd.component.mode().iloc[0]
-    crowd = pd.concat([crowd[crowd.component != most], crowd[crowd.component == most]])
-    node, group, n, block = (crowd[c].to_numpy() for c in ("node", "component", "n", "block"))
-    cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS).astype(np.int16)
+    group = crowd.component.to_numpy()
+    found, counts = np.unique(group, return_counts=True)
+    most = found[counts.argmax()]
+    order = np.lexsort((crowd.n.to_numpy(), group == most))
+    node, group, n, block = (crowd[c].to_numpy()[order] for c in ("node", "component", "n", "block"))
+    cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS)[order].astype(np.int16)
     alone, outside = block.min() == block.max(), np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
-    pairs, held = [np.empty((0, 2), np.int64)], 0
     for i in range(outside):
         others = np.r_[i + 1 : above[i], least[i] : last[i]]
+        others = others[(group[others] != group[i]) & (alone | (block[others] != block[i]))]
         apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int32)
-        allowed = (7 * apart <= n[others] + n[i]) & (group[others] != group[i]) & (alone | (block[others] != block[i]))
+        allowed = 7 * apart <= n[others] + n[i]
         others, apart = others[allowed], apart[allowed]
         if nearest:
             others = others[np.argsort(apart, kind="stable")[:1]]
-        pairs.append(np.sort(np.column_stack([np.full(len(others), node[i]), node[others]]), axis=1))
-        held += len(others)
-        if held >= HELD or i == outside - 1:
-            yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
-            pairs, held = [], 0
+        yield np.sort(np.column_stack([np.full(len(others), node[i]), node[others]]), axis=1)
 
 
 @F.pandas_udf(BooleanType())
@@ -379,16 +376,30 @@ def _mixed(crowds: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
-    """The pairs that :func:`_outsiders` names, with large crowds dealt to workers as pairs of blocks."""
+    """The pairs that :func:`_outsiders` names.
+
+    Large crowds are dealt to workers as pairs of blocks. Small ones share a
+    worker's group, which names a pair once however many crowds it is in.
+    """
     blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
     dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    shared = F.pmod(F.xxhash64("crowd"), F.lit(1 + crowds.count() // MEMBERS))
+    dealt = dealt.withColumns({"alone": F.col("blocks") > 1, "dealt": F.when(F.col("blocks") > 1, F.col("crowd")).otherwise(shared)})
 
     def pair(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _outsiders(pd.concat(parts), nearest)
+        pairs, held = [np.empty((0, 2), np.int64)], 0
+        for _, crowd in pd.concat(parts).groupby("crowd"):
+            for some in _outsiders(crowd, nearest):
+                pairs.append(some)
+                held += len(some)
+                if held >= HELD:
+                    yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
+                    pairs, held = [np.empty((0, 2), np.int64)], 0
+        yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
 
-    return dealt.groupBy("crowd", "first", "second").applyInPandas(pair, "a long, b long")
+    return dealt.groupBy("alone", "dealt", "first", "second").applyInPandas(pair, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -405,7 +416,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     frequent = _frequent(documents)
     sets = stored(_described(documents, frequent), "shingle-sets")
     bands = sets.where("n > 0").groupBy(F.floor(F.log2("n") + 1e-12).cast("int").alias("band")).agg(F.max("needed").alias("count"), F.sum("n").alias("n"), F.count("*").alias("sets")).collect()
-    buckets = max(1, round(0.65 * sum(r.n for r in bands) / BUCKET))
+    buckets = max(1, round(sum(r.n for r in bands) / BUCKET))
     partitions = {r.band: r["count"] for r in bands}
     hot = _hot(documents, frequent, partitions, buckets) if sum(r.sets for r in bands) > HOT else np.empty(0, np.int64)
     packed = _signatures(documents, frequent, partitions, buckets, hot).withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
