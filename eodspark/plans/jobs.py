@@ -30,6 +30,7 @@ from eodspark.operators import cleaning, flows, indicators, ingest, sentiment, u
 from eodspark.operators.appends import absent_rows
 from eodspark.plans.warehouse import Warehouse
 from eodspark.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, FLOW_COLUMNS, REFRESH_FROM
+from eodspark.sources.csv_store import csv_store_bars
 from eodspark.sources.extracts import Extracts
 from eodspark.sources.pages import extract_flow_pages
 
@@ -72,6 +73,20 @@ def ingest_raw(src: Extracts, wh: Warehouse, end_date: dt.date = DEFAULT_END) ->
     wh.replace("index_bars", ingest.backfill_index_bars(src.index_daily, start, end_date))
 
 
+def import_csv_store(wh: Warehouse, stocks: str, indices: str) -> DataFrame:
+    """Move a store of one CSV file per instrument into the raw bar tables.
+
+    ``stocks`` and ``indices`` are the folders of the files. Both tables are
+    replaced, so an import that stopped can simply run again. Returns the stored
+    rows with their ``kind``, 'stock' or 'index'.
+    """
+    stored = [
+        wh.write(table, csv_store_bars(wh.spark, folder)).select(F.lit(kind).alias("kind"), *BAR_COLUMNS)
+        for kind, table, folder in (("stock", "stock_bars", stocks), ("index", "index_bars", indices))
+    ]
+    return stored[0].unionByName(stored[1])
+
+
 def _on_open_days(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.join(cal.open_days(wh.read("calendar")), "trade_date", "left_semi")
 
