@@ -24,6 +24,9 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 #: Characters whose n-gram vectors are formed together; bounds a worker's memory.
 BLOCK = 400_000
+#: Texts, and distinct trigrams, in one table of counts; they bound it for short texts and large alphabets.
+TEXTS = 1000
+GRAMS = 8192
 #: Unit profiles are summed as whole numbers of this size, so that the sum does not depend on its order.
 UNIT = 1 << 24
 
@@ -68,12 +71,14 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     for i, text in enumerate(texts):
         block.append(_ngrams(text or ""))
         held += len(text or "")
-        if held >= BLOCK or i == len(texts) - 1:
+        if held >= BLOCK or len(block) == TEXTS or i == len(texts) - 1:
             grams, at = np.unique(np.concatenate([g for g, _ in block]), return_inverse=True)
-            if len(grams):
-                counts = np.zeros((len(block), len(grams)), np.float32)
-                counts[np.repeat(np.arange(len(block)), [len(g) for g, _ in block]), at] = np.concatenate([n for _, n in block])
-                found[start : i + 1] = counts @ _bound(grams)
+            row, count = np.repeat(np.arange(len(block)), [len(g) for g, _ in block]), np.concatenate([n for _, n in block])
+            for low in range(0, len(grams), GRAMS):
+                some, inside = grams[low : low + GRAMS], (at >= low) & (at < low + GRAMS)
+                counts = np.zeros((len(block), len(some)), np.float32)
+                counts[row[inside], at[inside] - low] = count[inside]
+                found[start : i + 1] += counts @ _bound(some)
             start, held, block = i + 1, 0, []
     length = np.linalg.norm(found, axis=1, keepdims=True)
     return found / np.where(length > 0, length, 1)

@@ -95,16 +95,35 @@ def features(finding: Finding, dictionary: frozenset[str]) -> list[float]:
 def settled_label(finding: Finding) -> int | None:
     """1 or 0 where the context leaves no doubt, else None.
 
-    A mixed string assigned to the name of a credential is a secret. Strings of
-    letters or digits alone that nothing is assigned to are none.
+    A mixed string assigned to the name of a credential is a secret. Strings that
+    follow a word like "commit" or "checksum" are none, nor are letters or digits
+    alone that are not assigned to anything.
     """
     named = _ASSIGNED.search(finding.before) and _WORDS.findall(finding.before)[-1:]
     mixed = any(map(str.isdigit, finding.value)) and any(map(str.isalpha, finding.value))
     if named and mixed and named[0].lower() in CREDENTIAL_WORDS:
         return 1
+    if any(w.lower() in HARMLESS_WORDS for w in _WORDS.findall(finding.before)[-1:]):
+        return 0
     return None if named or mixed else 0
 
 
+def harmless_twins(finding: Finding, words: list[str]) -> list[Finding]:
+    """A secret's look-alikes: the same string as a hash, named in a sentence and assigned, and a file path.
+
+    Few corpora have as many of these as of secrets; without them a forest takes
+    every mixed string for a secret. ``words`` make up the path; all choices
+    follow from the finding.
+    """
+    rng = np.random.default_rng(list(blake2b(finding.value.encode("utf-8", "replace"), digest_size=8).digest()))
+    name = sorted(HARMLESS_WORDS)[rng.integers(len(HARMLESS_WORDS))]
+    twins = [Finding(finding.value, f"{name}{sign}", "", finding.path) for sign in (" ", " = ")]
+    if words:
+        parts = [words[i] for i in rng.integers(len(words), size=rng.integers(4, 8))]
+        twins.append(Finding("/".join([*parts, f"{parts[0]}_{rng.integers(100)}"]), "in ", "", finding.path))
+    return twins
+
+
 @dataclass(frozen=True)
 class Forest:
     """Decision trees as nested (feature, limit, below, above); a leaf is its share of secrets."""
@@ -152,7 +171,8 @@ def fit(labelled: list[tuple[list[float], int]], dictionary: frozenset[str], tre
 
 
 def train(documents: DataFrame, text: str = "text", path: str = "source", sampled: int = 20_000, words: int = 5000) -> Forest:
-    """Fit on the settled findings of about ``sampled`` documents, chosen by a hash of their text.
+    """Fit on the settled findings of about ``sampled`` documents, chosen by a hash of their text,
+    and on the harmless twins of their secrets.
 
     The dictionary holds the ``words`` words of four letters or more that most
     of all documents use.
@@ -166,6 +186,7 @@ def train(documents: DataFrame, text: str = "text", path: str = "source", sample
     counted = common.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(words).collect()
 
     dictionary = frozenset(r.word for r in counted)
+    ordered = sorted(dictionary)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,9 +194,13 @@ def train(documents: DataFrame, text: str = "text", path: str = "source", sample
             for whole, source in zip(batch.text, batch.path, strict=True):
                 for match in FINDING.finditer(whole):
                     found = Finding.within(whole, match, source)
-                    if (label := settled_label(found)) is not None:
-                        name = "\0".join((found.value, found.before, found.after, found.path)).encode("utf-8", "replace")
-                        rows.append((blake2b(name, digest_size=16).hexdigest(), features(found, dictionary), label))
+                    label = settled_label(found)
+                    labelled = [] if label is None else [(found, label)]
+                    if label:
+                        labelled += [(twin, 0) for twin in harmless_twins(found, ordered)]
+                    for one, verdict in labelled:
+                        name = "\0".join((one.value, one.before, one.after, one.path)).encode("utf-8", "replace")
+                        rows.append((blake2b(name, digest_size=16).hexdigest(), features(one, dictionary), verdict))
             yield pd.DataFrame(rows, columns=["name", "features", "label"])
 
     settled = stored(sample.mapInPandas(settle, "name string, features array<double>, label int").dropDuplicates(["name"]), "settled-findings")

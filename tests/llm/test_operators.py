@@ -294,3 +294,26 @@ def test_the_mix_takes_each_document_as_often_as_counted(documents):
     assert taken.columns == documents.columns
     counts = {r.doc_id: r["count"] for r in taken.groupBy("doc_id").count().collect()}
     assert counts == {k: n for k, n in takes.items() if n}
+
+
+def test_hashes_and_paths_are_no_secrets(spark):
+    """A forest trained on assigned credentials alone; all credentials and hashes are made up for the test."""
+    rng = np.random.default_rng(11)
+    string = lambda letters, n: "".join(rng.choice(list(letters), n))
+    mixed, hexadecimal = "abcdefghijkmnpqrstuvwxyzABCDEFGHJK23456789", "0123456789abcdef"
+    rows = [(i, f'{prose(i, 30)} token = "{string(mixed if i % 2 else hexadecimal, 32)}" {prose(i + 500, 10)}', "s", "") for i in range(60)]
+    forest = secrets.train(spark.createDataFrame(rows, DOCUMENT))
+    score = lambda before, value: forest.score(secrets.Finding(value, before, "", "s"))
+    for _ in range(10):
+        found = string(hexadecimal, 40)
+        assert score("fixed in commit ", found) < 0.5 and score("checksum = ", found) < 0.5
+        assert score("password: ", found) >= 0.5 and score("API_KEY=", string(mixed, 24)) >= 0.5
+    assert score("see the file ", "src/main/java/service/AccountTest2") < 0.5
+
+
+def test_profiles_do_not_depend_on_the_tables_that_count_them(monkeypatch):
+    texts = [prose(i, 40) for i in range(30)] + ["", None, "一丁七万丈三上下不与丐丑", "a"]
+    whole = languages.profiles(texts)
+    monkeypatch.setattr(languages, "TEXTS", 7)
+    monkeypatch.setattr(languages, "GRAMS", 50)
+    assert np.array_equal(languages.profiles(texts), whole)
