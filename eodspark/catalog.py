@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eodspark import schemas
 from eodspark.functions import parse_yyyymmdd
 from eodspark.operators import calendar as cal
-from eodspark.operators import cleaning, flows, gaps, indicators, ingest, performance, resample, screens, sectors, sentiment, signals, universe
+from eodspark.operators import cleaning, flows, forecast, gaps, indicators, ingest, performance, resample, screens, sectors, sentiment, signals, universe
 from eodspark.operators.appends import absent_rows
 from eodspark.plans import jobs
 from eodspark.plans.warehouse import Warehouse
@@ -465,6 +466,19 @@ def backtest_limit_screen(spark, root, n: int = 31, times: int = 5, hold: int =
     return trades
 
 
+def limit_up_forecast(spark, root, split: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """How likely each stock is to close limit-up at its next bar, from ``split`` on.
+
+    Learned on earlier bars; the model is stored and read back for the scores.
+    """
+    base = fresh_dir(spark, "limit-up-forecast")
+    labelled = forecast.labelled_bars(_enriched(spark, root))
+    sinks.write_table(labelled, f"{base}/bars")
+    stored = sinks.read_table(spark, f"{base}/bars", labelled.schema)
+    forecast.learn(stored, split).save(f"{base}/model")
+    return forecast.score(PipelineModel.load(f"{base}/model"), stored, split)
+
+
 # ---------------------------------------------------------------- sentiment
 
 
