@@ -24,7 +24,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -47,9 +47,12 @@ HOT = 250_000
 ONE_IN = 100
 #: Members of a crowd in one block; a worker compares two blocks at a time.
 MEMBERS = 10_000
-#: Cells of the histogram that rules out pairs, and of the small one that crowds carry.
+#: Rows of small crowds that go to one worker at once.
+GATHERED = 100_000
+#: Cells of the histogram that rules out pairs.
 CELLS = 512
-FEW_CELLS = 128
+#: The fewest cells whose parity crowds carry; larger sets have two to four for each shingle.
+PARITIES = 1024
 #: About so many documents show which shingles are frequent: those in at least ``OFTEN`` of them.
 #: This only decides where sets meet, never which links are found.
 SHOWN = 10_000
@@ -140,6 +143,22 @@ def _meets_on_rare(rare: np.ndarray, n: int, band: int) -> bool:
     return 3 * _withstands(rare, _rare_count(band)) > n
 
 
+def _parities(hashes: np.ndarray) -> bytes:
+    """A bit for each value of the lowest hash bits: whether the set has an odd number of shingles with it.
+
+    Two sets differ in at least as many shingles as bits. The two halves of a
+    long row, combined by exclusive or, are the row of half the length.
+    """
+    cells = max(PARITIES, 4 << _band(len(hashes)))
+    odd = np.bincount((hashes & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _folded(parities: bytes, length: int) -> np.ndarray:
+    """The parities of fewer cells, in ``length`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(parities, np.uint64).reshape(-1, length // 8), axis=0)
+
+
 def _digest(hashes: np.ndarray) -> tuple[int, int]:
     with np.errstate(over="ignore"):
         return int(hashes.sum().astype(np.int64)), int(mix(hashes + _TIMES).sum().astype(np.int64))
@@ -170,9 +189,9 @@ def _frequent(documents: DataFrame) -> np.ndarray:
 
 
 def _described(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Size, digest, histogram and needed partitions of every document's set; none are needed where the rare shingles do."""
+    """Size, digest, histogram, parities and needed partitions of every document's set; none are needed where the rare shingles do."""
 
-    names = ["key", "n", "high", "low", "cells", "few", "needed"]
+    names = ["key", "n", "high", "low", "cells", "odd", "needed"]
     schema = pa.schema(zip(names, [*[pa.int64()] * 4, *[pa.binary()] * 2, pa.int32()], strict=True))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,14 +201,13 @@ def _described(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             for key, found in some:
                 if len(found):
                     cells = np.bincount((found >> np.uint64(55)).astype(np.int64), minlength=CELLS)
-                    few = cells.reshape(FEW_CELLS, -1).sum(axis=1)
                     needed = 0 if _meets_on_rare(_rare(found, frequent), len(found), _band(len(found))) else _needed(found)
-                    rows.append((key, len(found), *_digest(found), *(np.minimum(x, 255).astype(np.uint8).tobytes() for x in (cells, few)), needed))
+                    rows.append((key, len(found), *_digest(found), np.minimum(cells, 255).astype(np.uint8).tobytes(), _parities(found), needed))
                 else:
                     rows.append((key, 0, 0, 0, b"", b"", 0))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
-    return documents.mapInArrow(describe, "key long, n long, high long, low long, cells binary, few binary, needed int")
+    return documents.mapInArrow(describe, "key long, n long, high long, low long, cells binary, odd binary, needed int")
 
 
 def _signatures(documents: DataFrame, frequent: np.ndarray, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
@@ -277,7 +295,7 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
 
 
 def _outsiders(crowd: pd.DataFrame, nearest: bool) -> Iterator[np.ndarray]:
-    """Pairs of a crowd from different components whose histograms allow a link, for one member after another.
+    """Pairs of a crowd from different components whose parities allow a link, for one member after another.
 
     With ``nearest``, each member outside the largest component names only the
     pair that looks most alike; once those are checked and joined, few are left to
@@ -289,14 +307,20 @@ def _outsiders(crowd: pd.DataFrame, nearest: bool) -> Iterator[np.ndarray]:
     most = found[counts.argmax()]
     order = np.lexsort((crowd.n.to_numpy(), group == most))
     node, group, n, block = (crowd[c].to_numpy()[order] for c in ("node", "component", "n", "block"))
-    cells = np.frombuffer(b"".join(crowd.few), np.uint8).reshape(-1, FEW_CELLS)[order].astype(np.int16)
+    odd = crowd.odd.to_numpy()[order]
+    length = np.array([len(x) for x in odd])
+    coarse, long = np.stack([_folded(x, length.min()) for x in odd]), length == length.max()
+    fine, at = (np.stack([_folded(x, length.max()) for x in odd[long]]), np.cumsum(long) - 1) if not long.all() else (coarse, None)
     alone, outside = block.min() == block.max(), np.count_nonzero(group != most)
     above = np.searchsorted(n[:outside], n[:outside] * 4 // 3, "right")
     least, last = (np.searchsorted(n[outside:], x, side) + outside for x, side in ((-(-n[:outside] * 3 // 4), "left"), (n[:outside] * 4 // 3, "right")))
     for i in range(outside):
         others = np.r_[i + 1 : above[i], least[i] : last[i]]
         others = others[(group[others] != group[i]) & (alone | (block[others] != block[i]))]
-        apart = np.abs(cells[others] - cells[i]).sum(axis=1, dtype=np.int32)
+        apart = np.bitwise_count(coarse[others] ^ coarse[i]).sum(axis=1, dtype=np.int64)
+        if at is not None and long[i]:
+            both = long[others]
+            apart[both] = np.bitwise_count(fine[at[others[both]]] ^ fine[at[i]]).sum(axis=1, dtype=np.int64)
         allowed = 7 * apart <= n[others] + n[i]
         others, apart = others[allowed], apart[allowed]
         if nearest:
@@ -367,25 +391,35 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
 
 
 def _mixed(crowds: DataFrame, joined: DataFrame) -> DataFrame:
-    """The crowds whose members are in several components; of those with the same members one."""
+    """The crowds whose members are in several components; of those with the same members one.
+
+    Crowds that share most members mostly have the same ``kind``, the least hash of a member.
+    """
     placed = crowds.join(joined, "node", "left").select("crowd", "node", F.coalesce("component", "node").alias("component"))
     members = [F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
-    seen = placed.groupBy("crowd").agg(F.min("component").alias("least"), F.max("component").alias("most"), *members, F.count("*").alias("size"))
-    differ = seen.where("least < most").groupBy("sum_1", "sum_2", "size").agg(F.min("crowd").alias("crowd"))
-    return stored(placed.join(differ.select("crowd", "size"), "crowd"), "crowd-members")
+    seen = placed.groupBy("crowd").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), *members, F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("kind")
+    )
+    differ = seen.where("least < most").groupBy("sum_1", "sum_2", "size", "kind").agg(F.min("crowd").alias("crowd"))
+    return stored(placed.join(differ.select("crowd", "size", "kind"), "crowd"), "crowd-members")
 
 
 def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
     """The pairs that :func:`_outsiders` names.
 
-    Large crowds are dealt to workers as pairs of blocks. Small ones share a
-    worker's group, which names a pair once however many crowds it is in.
+    Large crowds are dealt to workers as pairs of blocks. Small ones of one kind
+    share a worker's group, which names a pair once however many crowds it is in.
+    All crowds of a kind have a member in common, so they are no more than its signatures.
     """
     blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
     dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    shared = F.pmod(F.xxhash64("crowd"), F.lit(1 + crowds.count() // MEMBERS))
+    before = Window.partitionBy("kind").orderBy("crowd").rowsBetween(Window.unboundedPreceding, -1)
+    small = crowds.where(F.col("size") <= MEMBERS).select("crowd", "size", "kind").distinct()
+    turns = small.select("crowd", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / GATHERED).alias("turn"))
+    dealt = dealt.join(turns, "crowd", "left")
+    shared = F.pmod(F.xxhash64("kind", "turn"), F.lit(1 + crowds.count() // MEMBERS))
     dealt = dealt.withColumns({"alone": F.col("blocks") > 1, "dealt": F.when(F.col("blocks") > 1, F.col("crowd")).otherwise(shared)})
 
     def pair(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -424,7 +458,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     same = ["high", "low", "n"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("key").alias("node")), "set-classes")
-    classed = stored(sets.where("n > 0").join(classes, same).select("key", "node", "n", "cells", "few"), "set-nodes")
+    classed = stored(sets.where("n > 0").join(classes, same).select("key", "node", "n", "cells", "odd"), "set-nodes")
     nodes = classed.where("key = node").select("node", "n", "cells")
     of = classed.select("key", "node")
     pairs = met.where("crowd is null").select("a", "b")
@@ -437,7 +471,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     joined = components(_links(pairs.groupBy("b").agg(F.min("a").alias("a")), nodes, documents))
 
     crowds = met.where("crowd is not null").select("crowd", F.col("a").alias("key")).join(of, "key").select("crowd", "node").distinct()
-    sized = classed.where("key = node").select("node", "n", "few")
+    sized = classed.where("key = node").select("node", "n", "odd")
     for nearest in (True, False):
         crowds = _mixed(crowds.select("crowd", "node"), joined)
         apart = _crowd_pairs(crowds, sized, nearest)

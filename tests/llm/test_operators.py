@@ -78,6 +78,17 @@ def test_more_partitions_never_fill_fewer():
         assert withstood == sorted(withstood)
 
 
+def test_parities_never_exceed_the_differing_shingles():
+    """Also between sets whose rows of bits differ in length, once the longer one is folded."""
+    draw = np.random.default_rng(5)
+    for n in (3, 500, 1000, 3000):
+        whole = np.unique(draw.integers(0, 2**64, n, np.uint64))
+        part = whole[draw.random(len(whole)) < 0.8]
+        bits = [near_links._parities(x) for x in (whole, part)]
+        left, right = (near_links._folded(x, min(map(len, bits))) for x in bits)
+        assert np.bitwise_count(left ^ right).sum() <= len(whole) - len(part)
+
+
 def test_crowds_lose_no_link(spark):
     """Texts that share one passage, among them pairs that are alike in the rest too."""
     passage = prose(5, 60)
