@@ -2,7 +2,6 @@
 
 from eodspark.functions.dates import format_yyyymmdd, parse_yyyymmdd
 from eodspark.functions.numeric import (
-    half_even_quotient,
     nan_to_null,
     positive_number,
     round_half_even,
@@ -11,7 +10,6 @@ from eodspark.functions.numeric import (
 
 __all__ = [
     "format_yyyymmdd",
-    "half_even_quotient",
     "nan_to_null",
     "parse_yyyymmdd",
     "positive_number",
