@@ -29,6 +29,7 @@ def test_averages_of_high_prices_are_exact(spark):
 
 JOBS = [
     "above_trend_flags",
+    "append_sentiment_basic",
 ]
 
 
