@@ -31,6 +31,7 @@ JOBS = [
     "above_trend_flags",
     "append_sentiment_basic",
     "full_build",
+    "hot_days",
 ]
 
 
