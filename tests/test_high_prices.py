@@ -30,6 +30,7 @@ def test_averages_of_high_prices_are_exact(spark):
 JOBS = [
     "above_trend_flags",
     "append_sentiment_basic",
+    "export_sentiment_report",
     "full_build",
     "hot_days",
 ]
