@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from decimal import Decimal
 
@@ -40,3 +41,8 @@ JOBS = [
 def test_jobs_take_high_prices(spark, soaring, name):
     found = getattr(catalog, name)(spark, soaring).toPandas()
     assert frames_match(found, duckdb_over(soaring).execute(REFERENCE_SQL[name]).df()) == []
+
+
+def test_forecast_takes_high_prices(spark, soaring):
+    scores = catalog.limit_up_forecast(spark, soaring, split=dt.date(2025, 12, 1)).toPandas()
+    assert set(scores["ts_code"]) == {"600001.SH", "600002.SH"}
