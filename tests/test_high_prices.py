@@ -34,6 +34,7 @@ JOBS = [
     "export_sentiment_report",
     "full_build",
     "hot_days",
+    "market_breadth",
 ]
 
 
