@@ -35,6 +35,7 @@ JOBS = [
     "full_build",
     "hot_days",
     "market_breadth",
+    "moving_averages",
     "overlay_series",
 ]
 
