@@ -37,6 +37,7 @@ JOBS = [
     "market_breadth",
     "moving_averages",
     "overlay_series",
+    "sentiment_basic",
 ]
 
 
