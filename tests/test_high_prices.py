@@ -38,6 +38,7 @@ JOBS = [
     "moving_averages",
     "overlay_series",
     "sentiment_basic",
+    "sentiment_index",
 ]
 
 
