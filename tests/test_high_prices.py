@@ -39,6 +39,7 @@ JOBS = [
     "overlay_series",
     "sentiment_basic",
     "sentiment_index",
+    "sentiment_index_compat",
 ]
 
 
