@@ -40,6 +40,7 @@ JOBS = [
     "sentiment_basic",
     "sentiment_index",
     "sentiment_index_compat",
+    "stock_indicators",
 ]
 
 
