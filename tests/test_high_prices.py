@@ -43,6 +43,7 @@ JOBS = [
     "sentiment_trailing_means",
     "stock_indicators",
     "stock_indicators_compat",
+    "write_by_date",
 ]
 
 
