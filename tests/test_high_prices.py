@@ -44,6 +44,7 @@ JOBS = [
     "stock_indicators",
     "stock_indicators_compat",
     "write_by_date",
+    "write_by_instrument",
 ]
 
 
