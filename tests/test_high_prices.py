@@ -10,7 +10,11 @@ import pytest
 
 from eodspark import catalog
 from eodspark.operators import indicators
+from eodspark.plans import jobs
+from eodspark.plans.warehouse import Warehouse
 from eodspark.reference_sql import REFERENCE_SQL
+from eodspark.sources.extracts import Extracts
+from eodspark.sources.landed import Landed
 from tests.builders import bars
 from tests.compare import duckdb_over, frames_match
 from tests.soaring import write_soaring_extracts
@@ -57,3 +61,20 @@ def test_jobs_take_high_prices(spark, soaring, name):
 def test_forecast_takes_high_prices(spark, soaring):
     scores = catalog.limit_up_forecast(spark, soaring, split=dt.date(2025, 12, 1)).toPandas()
     assert set(scores["ts_code"]) == {"600001.SH", "600002.SH"}
+
+
+FIRST = dt.date(2025, 12, 1)
+STORE_JOBS = {
+    "replay_range": lambda src, wh: jobs.replay_range(src, wh, FIRST, dt.date(2025, 12, 31)),
+}
+
+
+@pytest.mark.parametrize("name", STORE_JOBS)
+def test_store_jobs_take_high_prices(spark, soaring, name):
+    src = Extracts.read(Landed(spark, soaring))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-high-"))
+    jobs.full_build(src if name == "apply_corrections" else src.landed_before(dt.datetime(2025, 12, 1)), wh)
+    assert STORE_JOBS[name](src, wh).count() > 0
+    stored = wh.read("stock_indicators")
+    whole = indicators.stock_indicators(wh.read("stock_bars")).select(*stored.columns)
+    assert frames_match(stored.toPandas(), whole.toPandas(), rtol=1e-12) == []
