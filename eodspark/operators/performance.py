@@ -29,9 +29,11 @@ def adjusted_bars(bars: DataFrame, quarantined: DataFrame) -> DataFrame:
     ``pre_close`` equals the close before changes no earlier row.
     """
     marks = quarantined.select("ts_code", parse_yyyymmdd("trade_date").alias("trade_date")).where("trade_date is not null").distinct()
-    marks = marks.join(bars.select("ts_code"), "ts_code", "left_semi").join(bars.select("ts_code", "trade_date"), ["ts_code", "trade_date"], "left_anti")
     rows = bars.select("ts_code", "trade_date", *PRICES, "pre_close").unionByName(marks, allowMissingColumns=True)
-    after = F.lead("pre_close").over(series_window())
+    # A mark dated like a bar comes right behind it and lies between no two bars.
+    w = Window.partitionBy("ts_code").orderBy("trade_date", F.col("close").isNull())
+    marked = F.lead("trade_date").over(w) == F.col("trade_date")
+    after = F.when(marked, F.lead("pre_close", 2).over(w)).otherwise(F.lead("pre_close").over(w))
     stepped = rows.withColumn("_step", F.coalesce(after / F.col("close"), F.lit(1.0)))
     back = Window.partitionBy("ts_code").orderBy(F.col("trade_date").desc()).rowsBetween(Window.unboundedPreceding, 0)
     adjusted = stepped.withColumn("factor", F.product("_step").over(back)).where("close is not null")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eodspark import schemas
-from eodspark.operators import flows, sectors, signals
+from eodspark.operators import flows, performance, sectors, signals
 from eodspark.sources.pages import channel_flows
 from tests.builders import bars
 
@@ -107,3 +107,10 @@ def test_board_limit_flags_use_each_boards_band(spark):
         ("300001.SZ", _day(2)): (0.2, 1, 0),
         ("300001.SZ", _day(3)): (0.2, 0, 1),
     }
+
+
+def test_adjusted_prices_take_the_bars_once(spark):
+    rows = bars(spark, [(10.0, 9.0)] * 3)
+    marks = spark.createDataFrame([], "ts_code string, trade_date string")
+    plan = performance.adjusted_bars(rows, marks)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
