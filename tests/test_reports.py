@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eodspark import schemas
@@ -109,6 +110,16 @@ def test_board_limit_flags_use_each_boards_band(spark):
     }
 
 
+def test_adjusted_prices_heed_only_quarantined_days_between_bars(spark):
+    # Each close is 10.00 and each later pre_close 9.00; bars on days 0, 1, 3 and 4.
+    rows = bars(spark, [(10.0, 9.0)] * 5).where(F.col("trade_date") != F.lit(_day(2)))
+    days = [_day(1), _day(2), _day(2), _day(4), _day(6)]
+    marks = spark.createDataFrame([("600001.SH", d.strftime("%Y%m%d")) for d in days] + [("600009.SH", "20200101")], "ts_code string, trade_date string")
+    adjusted = performance.adjusted_bars(rows, marks)
+    found = {r["trade_date"]: round(r["factor"], 6) for r in adjusted.collect()}
+    assert found == {_day(0): 0.81, _day(1): 0.9, _day(3): 0.9, _day(4): 1.0}
+
+
 def test_adjusted_prices_take_the_bars_once(spark):
     rows = bars(spark, [(10.0, 9.0)] * 3)
     marks = spark.createDataFrame([], "ts_code string, trade_date string")
