@@ -65,6 +65,7 @@ def test_forecast_takes_high_prices(spark, soaring):
 
 FIRST = dt.date(2025, 12, 1)
 STORE_JOBS = {
+    "apply_corrections": lambda src, wh: jobs.apply_corrections(src, wh),
     "replay_range": lambda src, wh: jobs.replay_range(src, wh, FIRST, dt.date(2025, 12, 31)),
 }
 
