@@ -66,6 +66,7 @@ def test_forecast_takes_high_prices(spark, soaring):
 FIRST = dt.date(2025, 12, 1)
 STORE_JOBS = {
     "apply_corrections": lambda src, wh: jobs.apply_corrections(src, wh),
+    "daily_update": lambda src, wh: jobs.daily_update(src, wh, dt.datetime(2025, 12, 31, 18)),
     "replay_range": lambda src, wh: jobs.replay_range(src, wh, FIRST, dt.date(2025, 12, 31)),
 }
 
