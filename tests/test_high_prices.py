@@ -67,6 +67,7 @@ FIRST = dt.date(2025, 12, 1)
 STORE_JOBS = {
     "apply_corrections": lambda src, wh: jobs.apply_corrections(src, wh),
     "daily_update": lambda src, wh: jobs.daily_update(src, wh, dt.datetime(2025, 12, 31, 18)),
+    "repair_sentiment": lambda src, wh: jobs.repair_sentiment(src, wh, dt.date(2025, 11, 28)),
     "replay_day": lambda src, wh: jobs.replay_day(src, wh, FIRST),
     "replay_range": lambda src, wh: jobs.replay_range(src, wh, FIRST, dt.date(2025, 12, 31)),
 }
