@@ -32,7 +32,7 @@ def write_soaring_extracts(folder: str) -> str:
     wave = 10 + i * i % 7 + i / 4
     soaring = _bars(days, "600001.SH", 10 * 1.11**i, 1)
     steady = _bars(days, "600002.SH", wave, 10_000)
-    resent = steady.tail(3).assign(close=lambda rows: rows["close"] + 1, ingest_seq=[20_000, 20_001, 20_002])
+    resent = steady.tail(3).assign(close=lambda rows: rows["pre_close"] * 0.95, pct_chg=-5.0, ingest_seq=[20_000, 20_001, 20_002])
     index = _bars(days, "000001.SH", 3000 + wave, 1)
     stock = lambda code: {"ts_code": code, "symbol": code[:6], "name": code, "market": "主板", "list_status": "L", "list_date": "20200101"}
     tables = {
