@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NONE = np.int64(1) << 62
 #: Pieces remembered by a worker before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Pieces of texts held at once while their new ones are merged.
+HELD = 300_000
+#: Texts decoded at a time.
+DECODED = 500
 #: Tree nodes held at once while a batch of pieces is merged.
 NODES = 1 << 21
 
@@ -173,28 +177,33 @@ class PairMerger:
                 names, data = zip(*same[i : i + step], strict=True)
                 self.known.update(zip(names, self._merge(list(data), width), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[list[bytes]]:
         """Token ids of each text as little-endian unsigned 32-bit integers.
 
-        New pieces of many texts are merged together, some hundred thousand
-        pieces at a time.
+        New pieces of many texts are merged together. The texts are taken one by
+        one and their ids handed on block by block, so that only one block is held.
         """
-        found: list[bytes] = []
         block: list[list[str]] = []
         new: set[str] = set()
         held = 0
-        for last, text in enumerate(texts, 1 - len(texts)):
+
+        def finished() -> list[bytes]:
+            self.learn(new)
+            found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in block]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            return found
+
+        for text in texts:
             pieces = self.split.findall(text)
             new.update(set(pieces).difference(self.known))
             block.append(pieces)
             held += len(pieces)
-            if held > 500_000 or not last:
-                self.learn(new)
-                found += [b"".join(map(self.known.__getitem__, pieces)) for pieces in block]
+            if held > HELD:
+                yield finished()
                 block, new, held = [], set(), 0
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-        return found
+        if block:
+            yield finished()
 
 
 def unpack(ids: bytes, vocabulary: list[bytes]) -> bytes:
@@ -211,11 +220,12 @@ def with_token_ids(documents: DataFrame, vocabulary: list[bytes], text: str = "t
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merger = PairMerger(shared.value)
         for batch in batches:
-            yield pd.Series(merger.encode(batch.fillna("").tolist()), dtype=object)
+            for found in merger.encode(text.as_py() or "" for text in batch):
+                yield pa.array(found, pa.binary())
 
     return documents.withColumn(ids, encode(F.col(text)))
 
@@ -226,10 +236,11 @@ def with_decoded(encoded: DataFrame, vocabulary: list[bytes], ids: str = "token_
     ship_package(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([unpack(ids or b"", shared.value) for ids in batch], dtype=object)
+            for i in range(0, len(batch), DECODED):
+                yield pa.array([unpack(ids.as_py() or b"", shared.value) for ids in batch[i : i + DECODED]], pa.binary())
 
     return encoded.withColumn(decoded, decode(F.col(ids)))
 

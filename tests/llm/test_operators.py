@@ -200,6 +200,17 @@ def test_identifiers_base_rules_match_plain_patterns():
         assert [s[:2] for s in identifiers.plain_identifiers(text) if s[2] == "email"] == [m.span() for m in pattern.finditer(text)]
 
 
+def test_encoder_hands_on_ids_before_it_has_taken_all_texts(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "HELD", 10)
+    merger = byte_pairs.PairMerger(byte_pairs.default_vocabulary())
+    texts = [f"text {i} of many, and some more words" for i in range(20)]
+    left = iter(texts)
+    blocks = merger.encode(left)
+    first = next(blocks)
+    assert len(list(left)) == len(texts) - len(first) > 0
+    assert [ids for block in merger.encode(texts) for ids in block][: len(first)] == first
+
+
 def test_token_ids_equal_the_public_encoder(spark):
     tiktoken = pytest.importorskip("tiktoken")
     vocabulary = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
