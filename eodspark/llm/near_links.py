@@ -18,7 +18,7 @@ one for each document, then those that are still in different components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -49,6 +49,8 @@ ONE_IN = 100
 MEMBERS = 10_000
 #: Rows of small crowds that go to one worker at once.
 GATHERED = 100_000
+#: What tells the worker's groups apart in which members of crowds are compared.
+GROUP = ("alone", "dealt", "first", "second")
 #: Cells of the histogram that rules out pairs.
 CELLS = 512
 #: The fewest cells whose parity crowds carry; larger sets have two to four for each shingle.
@@ -210,8 +212,8 @@ def _described(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     return documents.mapInArrow(describe, "key long, n long, high long, low long, cells binary, odd binary, needed int")
 
 
-def _signatures(documents: DataFrame, frequent: np.ndarray, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> DataFrame:
-    """The signatures of all documents, packed by bucket; each hot one has a negative bucket of its own.
+def _signer(frequent: np.ndarray, partitions: dict[int, int], buckets: int, hot: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives the signatures of all documents, packed by bucket; each hot one has a negative bucket of its own.
 
     A set enters its own band and, if a similar one may be there, the next.
     Sets that a task has met before are left out; their copies are linked anyway.
@@ -251,20 +253,24 @@ def _signatures(documents: DataFrame, frequent: np.ndarray, partitions: dict[int
         if held:
             yield pack(signs, keys, guests)
 
-    return documents.mapInArrow(sign, "bucket long, signs binary, keys binary, guests binary")
+    return sign
 
 
 def _hot(documents: DataFrame, frequent: np.ndarray, partitions: dict[int, int], buckets: int) -> np.ndarray:
-    """The hot signatures, each with its bucket in the upper half, estimated from a part of the documents."""
+    """The hot signatures, each with its bucket in the upper half, estimated from a part of the documents.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            signs = np.frombuffer(b"".join(batch.signs), np.uint32).astype(np.int64)
-            names = np.repeat(batch.bucket.to_numpy(), [len(x) // 4 for x in batch.signs]) << 32 | signs
-            yield pd.DataFrame(dict(zip(("sign", "n"), np.unique(names, return_counts=True), strict=True)))
+    They are signed and counted in one step, so that a task needs only one Python worker.
+    """
+    sign = _signer(frequent, partitions, buckets, np.empty(0, np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in sign(batches):
+            signs = [np.frombuffer(x, np.uint32).astype(np.int64) for x in packed["signs"].to_pylist()]
+            names = np.repeat(packed["bucket"].to_numpy(), [len(x) for x in signs]) << 32 | np.concatenate(signs)
+            yield pa.RecordBatch.from_pydict(dict(zip(("sign", "n"), np.unique(names, return_counts=True), strict=True)))
 
     some = documents.where(F.pmod(F.xxhash64("key"), F.lit(ONE_IN)) == 0)
-    counts = _signatures(some, frequent, partitions, buckets, np.empty(0, np.int64)).mapInPandas(count, "sign long, n long").groupBy("sign").agg(F.sum("n").alias("n"))
+    counts = some.mapInArrow(count, "sign long, n long").groupBy("sign").agg(F.sum("n").alias("n"))
     return np.array(sorted(r.sign for r in counts.where(F.col("n") * ONE_IN > HOT).collect()), np.int64)
 
 
@@ -404,15 +410,17 @@ def _mixed(crowds: DataFrame, joined: DataFrame) -> DataFrame:
     return stored(placed.join(differ.select("crowd", "size", "kind"), "crowd"), "crowd-members")
 
 
-def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
-    """The pairs that :func:`_outsiders` names.
+def _dealt(crowds: DataFrame, sized: DataFrame) -> DataFrame:
+    """The members of all crowds by the worker's group that compares them.
 
     Large crowds are dealt to workers as pairs of blocks. Small ones of one kind
     share a worker's group, which names a pair once however many crowds it is in.
     All crowds of a kind have a member in common, so they are no more than its signatures.
+    A group gets each member once, with the list of its ``crowds`` there: crowds of
+    a kind have mostly the same members, whose parities are long.
     """
     blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
-    dealt = crowds.join(sized, "node").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = crowds.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     before = Window.partitionBy("kind").orderBy("crowd").rowsBetween(Window.unboundedPreceding, -1)
@@ -421,11 +429,20 @@ def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFram
     dealt = dealt.join(turns, "crowd", "left")
     shared = F.pmod(F.xxhash64("kind", "turn"), F.lit(1 + crowds.count() // MEMBERS))
     dealt = dealt.withColumns({"alone": F.col("blocks") > 1, "dealt": F.when(F.col("blocks") > 1, F.col("crowd")).otherwise(shared)})
+    return dealt.groupBy(*GROUP, "block", "node", "component").agg(F.collect_list("crowd").alias("crowds")).join(sized, "node")
+
+
+def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
+    """The pairs that :func:`_outsiders` names."""
 
     def pair(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        members = pd.concat(parts, ignore_index=True)
+        lists = members.pop("crowds")
+        crowd, member = np.concatenate(lists.to_numpy()), np.repeat(np.arange(len(members)), lists.map(len))
+        order = np.argsort(crowd, kind="stable")
         pairs, held = [np.empty((0, 2), np.int64)], 0
-        for _, crowd in pd.concat(parts).groupby("crowd"):
-            for some in _outsiders(crowd, nearest):
+        for rows in np.split(member[order], np.flatnonzero(np.diff(crowd[order])) + 1):
+            for some in _outsiders(members.iloc[rows], nearest):
                 pairs.append(some)
                 held += len(some)
                 if held >= HELD:
@@ -433,7 +450,7 @@ def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFram
                     pairs, held = [np.empty((0, 2), np.int64)], 0
         yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
 
-    return dealt.groupBy("alone", "dealt", "first", "second").applyInPandas(pair, "a long, b long")
+    return _dealt(crowds, sized).groupBy(*GROUP).applyInPandas(pair, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -453,7 +470,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     buckets = max(1, round(sum(r.n for r in bands) / BUCKET))
     partitions = {r.band: r["count"] for r in bands}
     hot = _hot(documents, frequent, partitions, buckets) if sum(r.sets for r in bands) > HOT else np.empty(0, np.int64)
-    packed = _signatures(documents, frequent, partitions, buckets, hot).withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
+    packed = documents.mapInArrow(_signer(frequent, partitions, buckets, hot), "bucket long, signs binary, keys binary, guests binary")
+    packed = packed.withColumn("part", F.when(F.col("bucket") < 0, F.xxhash64("keys")).otherwise(0))
     met = stored(packed.groupBy("bucket", "part").applyInPandas(_meetings, "crowd long, a long, b long"), "meetings")
 
     same = ["high", "low", "n"]

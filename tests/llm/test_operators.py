@@ -106,6 +106,26 @@ def test_crowds_of_copies_lose_no_link(spark):
     assert {r.doc_id: r.component for r in found} == {r[0]: r[0] % 1000 // 2 * 2 for r in rows}
 
 
+def test_a_group_gets_a_member_once_for_all_its_crowds(spark):
+    """Parities are long, and crowds of one kind have mostly the same members."""
+    members = [(crowd, node, node, 20, 7) for crowd in range(50) for node in range(20 + crowd % 2)]
+    crowds = spark.createDataFrame(members, "crowd long, node long, component long, size long, kind long")
+    sized = spark.createDataFrame([(node, 9, b"x") for node in range(21)], "node long, n long, odd binary")
+    dealt = near_links._dealt(crowds, sized).collect()
+    assert sorted(r.node for r in dealt) == list(range(21))
+    assert sorted((crowd, r.node) for r in dealt for crowd in r.crowds) == sorted(m[:2] for m in members)
+
+
+def test_hot_signatures_are_counted_in_one_python_step(spark, monkeypatch):
+    """A second step would double the Python workers, which stay and hold memory."""
+    monkeypatch.setattr(near_links, "ONE_IN", 1)
+    monkeypatch.setattr(near_links, "HOT", 10)
+    monkeypatch.setattr(type(spark.range(1)), "mapInPandas", None)
+    texts = spark.createDataFrame([(i, f"one passage of eight words for all texts end{i}") for i in range(12)], "key long, text string")
+    none_frequent = np.zeros(1 << near_links.FREQUENT_BITS - 3, np.uint8)
+    assert len(near_links._hot(texts, none_frequent, {2: 5}, 4)) > 0
+
+
 def test_no_worker_holds_a_whole_crowd(spark, monkeypatch):
     """With low limits, groups stay small and the links are the same."""
     meetings, outsiders = near_links._meetings, near_links._outsiders
