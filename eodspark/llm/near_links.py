@@ -416,8 +416,8 @@ def _dealt(crowds: DataFrame, sized: DataFrame) -> DataFrame:
     Large crowds are dealt to workers as pairs of blocks. Small ones of one kind
     share a worker's group, which names a pair once however many crowds it is in.
     All crowds of a kind have a member in common, so they are no more than its signatures.
-    A group gets each member once, with the list of its ``crowds`` there: crowds of
-    a kind have mostly the same members, whose parities are long.
+    A group gets each member of a kind once, with the list of its ``crowds`` there:
+    crowds of a kind have mostly the same members, whose parities are long.
     """
     blocks = F.ceil(F.col("size") / MEMBERS).cast("int")
     dealt = crowds.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -429,25 +429,34 @@ def _dealt(crowds: DataFrame, sized: DataFrame) -> DataFrame:
     dealt = dealt.join(turns, "crowd", "left")
     shared = F.pmod(F.xxhash64("kind", "turn"), F.lit(1 + crowds.count() // MEMBERS))
     dealt = dealt.withColumns({"alone": F.col("blocks") > 1, "dealt": F.when(F.col("blocks") > 1, F.col("crowd")).otherwise(shared)})
-    return dealt.groupBy(*GROUP, "block", "node", "component").agg(F.collect_list("crowd").alias("crowds")).join(sized, "node")
+    return dealt.groupBy(*GROUP, "kind", "block", "node", "component").agg(F.collect_list("crowd").alias("crowds")).join(sized, "node")
+
+
+def _compared(members: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The crowds of one kind: all as a single one if that makes no more pairs, else one by one."""
+    crowd = np.concatenate(members.crowds.to_numpy())
+    size = np.unique(crowd, return_counts=True)[1]
+    if len(members) ** 2 <= (size**2).sum():
+        yield members
+        return
+    member = np.repeat(np.arange(len(members)), members.crowds.map(len))[np.argsort(crowd, kind="stable")]
+    for rows in np.split(member, np.cumsum(size)[:-1]):
+        yield members.iloc[rows]
 
 
 def _crowd_pairs(crowds: DataFrame, sized: DataFrame, nearest: bool) -> DataFrame:
     """The pairs that :func:`_outsiders` names."""
 
     def pair(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        members = pd.concat(parts, ignore_index=True)
-        lists = members.pop("crowds")
-        crowd, member = np.concatenate(lists.to_numpy()), np.repeat(np.arange(len(members)), lists.map(len))
-        order = np.argsort(crowd, kind="stable")
         pairs, held = [np.empty((0, 2), np.int64)], 0
-        for rows in np.split(member[order], np.flatnonzero(np.diff(crowd[order])) + 1):
-            for some in _outsiders(members.iloc[rows], nearest):
-                pairs.append(some)
-                held += len(some)
-                if held >= HELD:
-                    yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
-                    pairs, held = [np.empty((0, 2), np.int64)], 0
+        for _, members in pd.concat(parts).groupby("kind"):
+            for crowd in _compared(members):
+                for some in _outsiders(crowd, nearest):
+                    pairs.append(some)
+                    held += len(some)
+                    if held >= HELD:
+                        yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
+                        pairs, held = [np.empty((0, 2), np.int64)], 0
         yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
 
     return _dealt(crowds, sized).groupBy(*GROUP).applyInPandas(pair, "a long, b long")

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,14 @@ def test_a_group_gets_a_member_once_for_all_its_crowds(spark):
     assert sorted((crowd, r.node) for r in dealt for crowd in r.crowds) == sorted(m[:2] for m in members)
 
 
+def test_crowds_with_the_same_members_are_compared_once():
+    """Crowds with few common members are still compared one by one."""
+    same = pd.DataFrame({"node": range(20), "crowds": [np.arange(50)] * 20})
+    assert [list(x.node) for x in near_links._compared(same)] == [list(range(20))]
+    apart = pd.DataFrame({"node": range(9), "crowds": [np.array([1, 2])] + [np.array([1 + i % 2]) for i in range(8)]})
+    assert [list(x.node) for x in near_links._compared(apart)] == [[0, 1, 3, 5, 7], [0, 2, 4, 6, 8]]
+
+
 def test_hot_signatures_are_counted_in_one_python_step(spark, monkeypatch):
     """A second step would double the Python workers, which stay and hold memory."""
     monkeypatch.setattr(near_links, "ONE_IN", 1)
